@@ -119,3 +119,69 @@ def user_function_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines, xp_levels_of, "file_path string, line_no int, name string, point int, level int",
         columns=["file_path", "line_no", "name", "point", "xp"],
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+LANDED_CTE = """
+lf_split AS (SELECT file_path, line_no, file_modified, string_split(value, ',') AS f FROM line_files),
+landed AS (
+  SELECT file_path, line_no, file_modified, f[1] AS name,
+         TRY_CAST(f[2] AS INTEGER) AS point, TRY_CAST(f[3] AS INTEGER) AS xp
+  FROM lf_split
+  WHERE len(f) >= 3
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+)"""
+
+LATE_LANDED_FILES_SQL = """WITH files AS (
+  SELECT file_path, MAX(file_modified) AS file_modified, COUNT(*) AS lines,
+         TRY_CAST(regexp_extract(file_path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS path_date
+  FROM line_files GROUP BY file_path
+)
+SELECT file_path, path_date, file_modified,
+       CAST(CAST(timezone('UTC', file_modified) AS DATE) - path_date AS INTEGER) AS days_late, lines
+FROM files WHERE path_date IS NOT NULL AND CAST(timezone('UTC', file_modified) AS DATE) > path_date"""
+
+COPIED_LANDED_FILES_SQL = """WITH files AS (
+  SELECT file_path, MAX(file_modified) AS file_modified, COUNT(*) AS lines,
+         string_agg(value, chr(10) ORDER BY line_no) AS content
+  FROM line_files GROUP BY file_path
+), ranked AS (
+  SELECT *, first_value(file_path) OVER w AS original_path, first_value(file_modified) OVER w AS original_modified
+  FROM files WINDOW w AS (PARTITION BY lines, content ORDER BY file_modified, file_path)
+)
+SELECT file_path, original_path, CAST(lines AS INTEGER) AS lines,
+       epoch_us(file_modified) - epoch_us(original_modified) AS delay_us
+FROM ranked WHERE file_path <> original_path"""
+
+COMBINE_FILE_PARTIALS_SQL = f"""WITH {LANDED_CTE}
+SELECT name, CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp,
+       COUNT(*) AS lines, COUNT(DISTINCT file_path) AS files
+FROM landed GROUP BY name"""
+
+SQL_TOTALS_OVER_FILES_SQL = f"""WITH {LANDED_CTE}
+SELECT name, CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp FROM landed GROUP BY name"""
+
+USER_FUNCTION_MAP_SQL = f"""WITH {LANDED_CTE}
+SELECT file_path, line_no, name, CAST(point AS BIGINT) * xp AS total_score FROM landed"""
+
+USER_FUNCTION_FAN_OUT_SQL = f"""WITH {LANDED_CTE}
+SELECT file_path, line_no, name, point, CAST(k AS INTEGER) AS level
+FROM landed, range(1, CAST(floor(xp / 25) AS BIGINT) + 1) r(k) WHERE xp >= 25"""
+
+UNION_SOURCE_TOTALS_SQL = f"""WITH {LANDED_CTE},
+tp_text AS (SELECT try(decode(value)) AS s FROM topic_records WHERE topic = 'player-lines'),
+tp_split AS (SELECT string_split(s, ',') AS f FROM tp_text WHERE s IS NOT NULL),
+tp AS (
+  SELECT f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS point, TRY_CAST(f[3] AS INTEGER) AS xp FROM tp_split
+  WHERE len(f) >= 3
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+), both_ AS (
+  SELECT name, point, xp, 1 AS t FROM tp UNION ALL SELECT name, point, xp, 0 AS t FROM landed
+)
+SELECT name, CAST(SUM(t) AS BIGINT) AS topic_lines, CAST(SUM(1 - t) AS BIGINT) AS file_lines,
+       CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
+FROM both_ GROUP BY name"""

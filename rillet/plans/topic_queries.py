@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rillet.functions.json_messages import decode_point_message
 from rillet.functions.lines import decode_utf8, is_utf8
@@ -268,7 +269,7 @@ def approx_heavy_players(spark: SparkSession, tables_dir: str, min_share: float
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     import unicodedata
 
@@ -347,3 +348,226 @@ def names_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names-topic records with a payload, decoded (invalid UTF-8 as U+FFFD)."""
     records = topic(spark, tables_dir, [NAMES_TOPIC]).where(F.col("value").isNotNull())
     return records.select("partition", "offset", decode_utf8(F.col("value")).alias("name"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return, over the tables
+# registered as views under their own names.  Tests compare each job with its
+# statement.
+
+def _lines_cte(topics: tuple[str, ...], ints: tuple[str, str] = ("point", "xp"), cte: str = "lines") -> str:
+    topic_list = ", ".join(f"'{t}'" for t in topics)
+    a, b = ints
+    return f"""
+{cte}_text AS (
+  SELECT topic, "partition", "offset", "timestamp", try(decode(value)) AS s
+  FROM topic_records WHERE topic IN ({topic_list})
+), {cte}_split AS (
+  SELECT *, string_split(s, ',') AS f FROM {cte}_text WHERE s IS NOT NULL
+), {cte} AS (
+  SELECT topic, "partition", "offset", "timestamp", f[1] AS name,
+         TRY_CAST(f[2] AS INTEGER) AS {a}, TRY_CAST(f[3] AS INTEGER) AS {b}
+  FROM {cte}_split
+  WHERE len(f) >= 3
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+)"""
+
+
+PLAYER = _lines_cte(("player-lines",))
+UTC_DAY = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
+
+PARSE_PLAYER_LINES_SQL = f"""WITH {PLAYER}
+SELECT "partition", "offset", "timestamp", name, point, xp FROM lines"""
+
+FILTER_PLAYER_LINES_SQL = f"""WITH {PLAYER}
+SELECT "partition", "offset", name, point, xp FROM lines WHERE point >= 500 AND xp < 50"""
+
+PLAYER_LINES_WITH_AGE_SQL = f"""WITH {PLAYER}
+SELECT l."partition", l."offset", l.name, l.point, l.xp, COALESCE(p.age, 0) AS age
+FROM lines l JOIN people p ON l.name = p.name"""
+
+PLAYERS_WITHOUT_AGE_SQL = f"""WITH {PLAYER}
+SELECT name, COUNT(*) AS lines FROM lines
+WHERE name NOT IN (SELECT name FROM people WHERE name IS NOT NULL)
+GROUP BY name"""
+
+TOTAL_SCORE_PER_NAME_SQL = f"""WITH {PLAYER}
+SELECT name, COUNT(*) AS lines, CAST(SUM(CAST(point AS BIGINT) * xp) AS BIGINT) AS total_score
+FROM lines GROUP BY name"""
+
+DAILY_PLAYER_TOTALS_SQL = f"""WITH {PLAYER}
+SELECT {UTC_DAY} AS day, name, COUNT(*) AS lines,
+       CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
+FROM lines GROUP BY 1, 2"""
+
+TOP_PLAYERS_BY_POINTS_SQL = f"""WITH {PLAYER}, totals AS (
+  SELECT name, CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
+  FROM lines GROUP BY name
+), ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY sum_point DESC, sum_xp DESC, name COLLATE C ASC) AS INTEGER) AS rank,
+         name, sum_point, sum_xp FROM totals
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+TOP_PLAYERS_PER_DAY_SQL = f"""WITH {PLAYER}, totals AS (
+  SELECT {UTC_DAY} AS day, name, CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
+  FROM lines GROUP BY 1, 2
+), ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY sum_point DESC, sum_xp DESC, name COLLATE C ASC) AS INTEGER) AS rank,
+         name, sum_point, sum_xp FROM totals
+)
+SELECT * FROM ranked WHERE rank <= 3"""
+
+POINT_HISTOGRAM_PER_NAME_SQL = f"""WITH {PLAYER}
+SELECT name, CAST(floor(point / 100) AS INTEGER) AS bucket, COUNT(*) AS lines FROM lines GROUP BY 1, 2"""
+
+WEIGHTED_POINT_PER_NAME_SQL = f"""WITH {PLAYER}
+SELECT name, CASE WHEN SUM(xp) = 0 THEN NULL
+                  ELSE CAST(SUM(CAST(point AS BIGINT) * xp) AS DOUBLE) / CAST(SUM(xp) AS DOUBLE) END AS weighted_point
+FROM lines GROUP BY name"""
+
+PLAYER_FIRST_LAST_SEEN_SQL = f"""WITH {PLAYER}, uniq AS (SELECT DISTINCT "partition", "offset", name, "timestamp" FROM lines)
+SELECT name, MIN("timestamp") AS first_seen, MAX("timestamp") AS last_seen, COUNT(*) AS records
+FROM uniq GROUP BY name"""
+
+PLAYER_TOTALS_CHANGELOG_SQL = f"""WITH {PLAYER}, run AS (
+  SELECT *, row_number() OVER w AS n, SUM(point) OVER w AS p, SUM(xp) OVER w AS x
+  FROM lines WINDOW w AS (PARTITION BY name ORDER BY "timestamp", "partition", "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT "partition", "offset", k.op, name,
+       CAST(p - k.back * point AS BIGINT) AS sum_point, CAST(x - k.back * xp AS BIGINT) AS sum_xp
+FROM run, (VALUES ('+I', 0), ('-U', 1), ('+U', 0)) k(op, back)
+WHERE (n = 1 AND k.op = '+I') OR (n > 1 AND k.op <> '+I' AND (point <> 0 OR xp <> 0))"""
+
+RESHAPE_PLAYER_RECORDS_SQL = f"""WITH {PLAYER}
+SELECT name AS _1, point AS _2, xp AS _3 FROM lines"""
+
+EXPORT_PLAYER_LINES_CSV_SQL = f"""WITH {PLAYER}
+SELECT name || ',' || CAST(point AS VARCHAR) || ',' || CAST(xp AS VARCHAR) AS value FROM lines"""
+
+SCORE = _lines_cte(("score-lines",), ("score", "level"))
+
+SCORE_LINES_TOTAL_SCORE_SQL = f"""WITH {SCORE}
+SELECT "partition", "offset", name, CAST(score AS BIGINT) * level AS total_score FROM lines"""
+
+SCORE_LEVEL_TOTALS_SQL = f"""WITH {SCORE}
+SELECT name, COUNT(*) AS lines, CAST(SUM(score) AS BIGINT) AS sum_score, CAST(SUM(level) AS BIGINT) AS sum_level,
+       CAST(SUM(CAST(score AS BIGINT) * level) AS BIGINT) AS sum_total_score
+FROM lines GROUP BY name"""
+
+NAME_NUMBERS_CTE = """
+num_text AS (
+  SELECT "partition", "offset", try(decode(value)) AS s FROM topic_records WHERE topic = 'name-numbers'
+), num_split AS (
+  SELECT *, string_split(s, ',') AS f FROM num_text WHERE s IS NOT NULL
+), nums AS (
+  SELECT "partition", "offset", f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS number FROM num_split
+  WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+)"""
+
+PARSE_NAME_NUMBERS_SQL = f"""WITH {NAME_NUMBERS_CTE}
+SELECT "partition", "offset", name, number FROM nums"""
+
+NAME_NUMBER_STATS_SQL = f"""WITH {NAME_NUMBERS_CTE}
+SELECT name, COUNT(*) AS lines, MIN(number) AS min_number, MAX(number) AS max_number,
+       CAST(SUM(CAST(number AS BIGINT)) AS BIGINT) AS sum_number, COUNT(*) FILTER (WHERE number < 0) AS negatives
+FROM nums GROUP BY name"""
+
+POINTS_CTE = """
+pt_text AS (
+  SELECT "partition", "offset", try(decode(value)) AS s FROM topic_records WHERE topic = 'points'
+), pts AS (
+  SELECT "partition", "offset", json_extract_string(s, '$.name') AS name,
+         TRY_CAST(json_extract(s, '$.point') AS INTEGER) AS point
+  FROM pt_text
+  WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT'
+    AND json_type(s, '$.name') = 'VARCHAR' AND json_type(s, '$.point') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(json_extract(s, '$.point') AS INTEGER) IS NOT NULL
+)"""
+
+POINTS_JSON_DECODE_SQL = f"""WITH {POINTS_CTE}
+SELECT "partition", "offset", name, point FROM pts"""
+
+POINTS_TOTALS_PER_NAME_SQL = f"""WITH {POINTS_CTE}, uniq AS (SELECT DISTINCT "partition", "offset", name, point FROM pts)
+SELECT name, COUNT(*) AS messages, CAST(SUM(point) AS BIGINT) AS sum_point FROM uniq GROUP BY name"""
+
+DISTINCT_PLAYERS_PER_DAY_SQL = f"""WITH {_lines_cte(("player-lines", "score-lines"))}, named AS (
+  SELECT topic, "timestamp", name FROM lines
+  UNION ALL
+  SELECT topic, "timestamp", try(decode(value)) AS name FROM topic_records
+  WHERE topic = 'names' AND try(decode(value)) IS NOT NULL
+)
+SELECT topic, {UTC_DAY} AS day, COUNT(DISTINCT name) AS players, COUNT(*) AS lines FROM named GROUP BY 1, 2"""
+
+REJECTS_CTE = """
+rj_text AS (
+  SELECT topic, "partition", "offset", value, try(decode(value)) AS s
+  FROM topic_records WHERE topic IN ('player-lines', 'score-lines')
+), rj_split AS (
+  SELECT *, string_split(s, ',') AS f, string_split(regexp_replace(s, ',+$', ''), ',') AS kept FROM rj_text
+), rj AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN s IS NULL THEN 'bad_utf8'
+              WHEN s = '' OR len(kept) < 3 THEN 'too_few_fields'
+              WHEN NOT (regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')) THEN 'not_integer'
+              WHEN TRY_CAST(f[2] AS INTEGER) IS NULL OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'out_of_range'
+         END AS reason
+  FROM rj_split
+)"""
+
+REJECT_REASON_COUNTS_SQL = f"""WITH {REJECTS_CTE}, counts AS (
+  SELECT topic, reason, COUNT(*) AS rejects FROM rj GROUP BY 1, 2
+)
+SELECT topic, reason, rejects, rejects / SUM(rejects) OVER (PARTITION BY topic) AS share
+FROM counts QUALIFY reason IS NOT NULL"""
+
+DEDUPE_TOPIC_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", "timestampType" FROM topic_records"""
+
+TOPIC_COMPACTION_LATEST_PER_KEY_SQL = """WITH uniq AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM topic_records WHERE key IS NOT NULL
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn FROM uniq
+)
+SELECT topic, "partition", key, "offset", value, "timestamp" FROM latest WHERE rn = 1 AND value IS NOT NULL"""
+
+LATE_CTE = """
+uniq AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value IS NULL AS is_null FROM topic_records),
+marked AS (
+  SELECT *, MAX("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts
+  FROM uniq
+)"""
+
+LATE_RECORDS_SQL = f"""WITH {LATE_CTE}
+SELECT topic, "partition", "offset", "timestamp", high_ts, epoch_us(high_ts) - epoch_us("timestamp") AS lateness_us
+FROM marked WHERE "timestamp" < high_ts"""
+
+TOPIC_PARTITION_SUMMARY_SQL = f"""WITH {LATE_CTE}, deliveries AS (
+  SELECT topic, "partition", COUNT(*) AS records FROM topic_records GROUP BY 1, 2
+), per AS (
+  SELECT topic, "partition", COUNT(*) AS distinct_offsets, MIN("offset") AS min_offset, MAX("offset") AS max_offset,
+         MIN("timestamp") AS min_ts, MAX("timestamp") AS max_ts,
+         COUNT(*) FILTER (WHERE "timestamp" < high_ts) AS late, COUNT(*) FILTER (WHERE is_null) AS null_values
+  FROM marked GROUP BY 1, 2
+)
+SELECT d.topic, d."partition", d.records, p.distinct_offsets, d.records - p.distinct_offsets AS repeats,
+       p.min_offset, p.max_offset, p.max_offset - p.min_offset + 1 - p.distinct_offsets AS missing_offsets,
+       p.min_ts, p.max_ts, p.late, p.null_values
+FROM deliveries d JOIN per p USING (topic, "partition")"""
+
+HOURLY_TOPIC_VOLUME_SQL = """WITH uniq AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM topic_records)
+SELECT topic, date_trunc('hour', "timestamp") AS hour, COUNT(*) AS records,
+       CAST(COALESCE(SUM(octet_length(value)), 0) AS BIGINT) AS bytes,
+       COUNT(*) FILTER (WHERE value IS NULL) AS null_values
+FROM uniq GROUP BY 1, 2"""
+
+VALUE_SIZE_SUMMARY_SQL = """WITH uniq AS (SELECT DISTINCT topic, "partition", "offset", value FROM topic_records)
+SELECT topic, COUNT(*) AS records, COUNT(*) FILTER (WHERE value IS NULL) AS null_values,
+       COUNT(*) FILTER (WHERE octet_length(value) = 0) AS empty,
+       CAST(MIN(octet_length(value)) AS INTEGER) AS min_size, CAST(MAX(octet_length(value)) AS INTEGER) AS max_size,
+       AVG(octet_length(value)) AS mean_size, COUNT(*) FILTER (WHERE octet_length(value) > 1024) AS over_1kb
+FROM uniq GROUP BY topic"""
