@@ -152,3 +152,43 @@ def generated_points_to_topic(spark: SparkSession, tables_dir: str, seed: int =
     topic_sink.publish(messages, out, POINTS_TARGET_TOPIC, key=None)
     published = topic_sink.read_folder_topic(spark, out)
     return published.select("topic", "key", F.col("value").cast("string").alias("value"))
+
+
+def parsed_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player lines parsed on a stream and exposed as a table (name, point,
+    xp): the stream appends to a Parquet table that batch queries read."""
+    work = new_work_dir(spark, "lines-table")
+    records = read_topic_records(spark, topic_source(tables_dir), [PLAYER_TOPIC], streaming=True)
+    parsed = rec.parse_lines(records, rec.PLAYER_FIELDS)
+    query = (
+        parsed.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True).start(f"{work}/table")
+    )
+    run_to_end([query])
+    return spark.read.parquet(f"{work}/table")
+
+
+def score_lines_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'(name,total_score)' lines of valid score lines, written by the
+    streaming job and read back."""
+    work = new_work_dir(spark, "score-text")
+    run_to_end(jobs.score_lines_to_text(spark, topic_source(tables_dir), f"{work}/text", f"{work}/rejects",
+                                        f"{work}/checkpoint", once=True))
+    return spark.read.text(f"{work}/text")
+
+
+DEDUPLICATED_PLAYER_TOTALS_SQL = """WITH t AS (
+  SELECT DISTINCT "partition", "offset", try(decode(value)) AS s FROM topic_records WHERE topic = 'player-lines'
+), sp AS (SELECT string_split(s, ',') AS f FROM t WHERE s IS NOT NULL
+), v AS (
+  SELECT f[1] AS name, TRY_CAST(f[2] AS INTEGER) AS point, TRY_CAST(f[3] AS INTEGER) AS xp FROM sp
+  WHERE len(f) >= 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+)
+SELECT name, COUNT(*) AS lines, CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
+FROM v GROUP BY name"""
+
+TOPIC_TO_LANDING_FOLDER_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", "timestampType",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM topic_records"""

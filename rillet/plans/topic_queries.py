@@ -571,3 +571,25 @@ SELECT topic, COUNT(*) AS records, COUNT(*) FILTER (WHERE value IS NULL) AS null
        CAST(MIN(octet_length(value)) AS INTEGER) AS min_size, CAST(MAX(octet_length(value)) AS INTEGER) AS max_size,
        AVG(octet_length(value)) AS mean_size, COUNT(*) FILTER (WHERE octet_length(value) > 1024) AS over_1kb
 FROM uniq GROUP BY topic"""
+
+
+def player_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current point and xp totals per name (partial, then final aggregate)."""
+    return group_sums(player_lines(spark, tables_dir, keep=()))
+
+
+def player_lines_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid player lines rendered as JSON objects {name, point, xp}."""
+    return rec.encode_json(player_lines(spark, tables_dir, keep=()), ["name", "point", "xp"])
+
+
+def player_names_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid player lines with columns chosen and renamed: player, score."""
+    return rec.select_alias(player_lines(spark, tables_dir, keep=()), {"name": "player", "point": "score"})
+
+
+PLAYER_TOTALS_SQL = f"""WITH {PLAYER}
+SELECT name, CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp FROM lines GROUP BY name"""
+
+PLAYER_NAMES_RENAMED_SQL = f"""WITH {PLAYER}
+SELECT name AS player, point AS score FROM lines"""

@@ -267,3 +267,109 @@ def totals_changelog_stream(
     )
     writer = changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, once, None).start(output)
+
+
+def score_lines_to_text(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    rejects_path: str,
+    checkpoint: str,
+    topic: str = "score-lines",
+    once: bool = False,
+) -> list[StreamingQuery]:
+    """``(name,total_score)`` text lines for each valid score line, where
+    total_score = score x level in 64 bits; invalid lines are quarantined."""
+    def stream():
+        return read_topic_records(spark, source, [topic], streaming=True)
+
+    quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
+    scored = rec.multiply(rec.parse_lines(stream(), rec.SCORE_FIELDS), "score", "level", "total_score")
+    lines = rec.encode_tuple_text(scored, ["name", "total_score"])
+    writer = lines.writeStream.format("text").option("checkpointLocation", f"{checkpoint}/text")
+    return [quarantine, _trigger(writer, once, None).start(output)]
+
+
+def names_fan_out_to_text(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    checkpoint: str,
+    seed: int,
+    topic: str = "names",
+    once: bool = False,
+) -> StreamingQuery:
+    """For each names-topic record, one to five seeded ``(name,point,xp)``
+    text lines; draws depend on (seed, partition, offset, i) only."""
+    records = read_topic_records(spark, source, [topic], streaming=True).where(F.col("value").isNotNull())
+    names = records.select("partition", "offset", decode_utf8(F.col("value")).alias("name"))
+    fanned = rec.fan_out_seeded(names, ["partition", "offset"], seed)
+    lines = rec.encode_tuple_text(fanned, ["name", "point", "xp"])
+    writer = lines.writeStream.format("text").option("checkpointLocation", checkpoint)
+    return _trigger(writer, once, None).start(output)
+
+
+def points_to_database(
+    spark: SparkSession,
+    source: TopicSource,
+    db,
+    table: str,
+    rejects_path: str,
+    checkpoint: str,
+    topic: str = "points",
+    once: bool = False,
+) -> list[StreamingQuery]:
+    """Append each decodable JSON point message as (name, point) to an
+    existing table by position, in JDBC batches of at most 1,000 rows with
+    retries; undecodable messages go to a quarantine table with their
+    position and raw text."""
+    from rillet.functions.json_messages import decode_point_message
+    from rillet.sinks.database import append_by_position, target_columns
+
+    target_columns(spark, db, table)
+
+    def stream():
+        return read_topic_records(spark, source, [topic], streaming=True)
+
+    bad_records = stream()
+    bad_msg = decode_point_message(F.col("value"))
+    bad = bad_records.where(~bad_msg.ok).select(
+        "topic", "partition", "offset", decode_utf8(F.col("value")).alias("raw")
+    )
+    quarantine = _trigger(
+        bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects"), once, None
+    ).start(rejects_path)
+    records = stream()
+    msg = decode_point_message(F.col("value"))
+    rows = records.where(msg.ok).select(msg.name.alias("name"), msg.point.alias("point"))
+    writer = (
+        rows.writeStream.option("checkpointLocation", f"{checkpoint}/rows")
+        .foreachBatch(lambda batch, _id: append_by_position(batch, db, table))
+    )
+    return [quarantine, _trigger(writer, once, "200 milliseconds").start()]
+
+
+def totals_to_database(
+    spark: SparkSession,
+    source: TopicSource,
+    db,
+    table: str,
+    checkpoint: str,
+    topic: str = PLAYER_TOPIC,
+    once: bool = False,
+) -> StreamingQuery:
+    """Upsert running totals per name into an existing table keyed by name.
+
+    Each micro-batch merges its changed totals (absolute values) into the
+    table, so a replayed batch leaves the table unchanged.
+    """
+    from rillet.sinks.database import target_columns, upsert_by_key
+
+    target_columns(spark, db, table)
+    records = read_topic_records(spark, source, [topic], streaming=True)
+    totals = group_sums(rec.parse_lines(records, rec.PLAYER_FIELDS))
+    writer = (
+        totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _id: upsert_by_key(batch, db, table, ["name"], staging=f"{table}_staging"))
+    )
+    return _trigger(writer, once, None).start()
