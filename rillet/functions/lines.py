@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 # the field (\z, so a trailing line break does not match).
 INT_TEXT = r"^[+-]?[0-9]+\z"
 
+
+def line_shape(n_ints: int) -> str:
+    """One regular expression for the whole line: a comma-free name, then
+    ``n_ints`` integer fields, then optionally more fields.  Checking the
+    shape in one pass is cheaper than testing each split field in a filter."""
+    return r"(?s)^[^,]*" + r",[+-]?[0-9]+" * n_ints + r"(,.*)?\z"
+
+
 # Reasons a line is rejected, in the order they are checked.
 REJECT_REASONS = ("null_value", "bad_utf8", "too_few_fields", "not_integer", "out_of_range")
 
@@ -61,11 +69,11 @@ def split_line(text: Column, n_ints: int = 2, is_text_valid: Column | None = Non
     typed = [f.try_cast("int") for f in raw]
     n_needed = n_ints + 1
 
-    valid = F.size(fields) >= n_needed
-    for s, t in zip(shaped, typed):
-        valid = valid & s & t.isNotNull()
+    valid = text.rlike(line_shape(n_ints))
     if is_text_valid is not None:
-        valid = valid & is_text_valid
+        valid = is_text_valid & valid
+    for t in typed:
+        valid = valid & t.isNotNull()
     valid = F.coalesce(valid, F.lit(False))
 
     kept_fields = F.size(F.split(F.regexp_replace(text, ",+$", ""), ",", -1))

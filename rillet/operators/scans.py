@@ -143,3 +143,25 @@ def prior_max(
     earlier = F.max(value).over(inside)
     joined = rows.join(carry, [*keys, b])
     return joined.select(*df.columns, F.greatest(earlier, F.col("_carry")).alias(out))
+
+
+# Rows of one key that may share a task in a bucketed scan, and the share of
+# all rows one key is assumed to hold at worst.
+BUCKET_ROWS = 2_000_000
+HOT_SHARE = 1 / 3
+
+
+def auto_bucket_seconds(df: DataFrame, ts: str, bucket_rows: int = BUCKET_ROWS, hot_share: float = HOT_SHARE) -> int:
+    """A time-bucket width that keeps a key's rows per bucket near
+    ``bucket_rows`` even if that key holds ``hot_share`` of all rows.
+
+    One aggregate (row count and time span) is computed first; only its
+    three numbers reach the driver.
+    """
+    stats = df.agg(F.count(F.lit(1)), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    rows, lo, hi = stats[0], stats[1], stats[2]
+    if not rows or lo is None:
+        return 1
+    span_seconds = (hi - lo) / 1e6 + 1
+    hot_rows = max(rows * hot_share, 1.0)
+    return max(1, int(span_seconds * bucket_rows / hot_rows))

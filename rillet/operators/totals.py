@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scans import running_sums, time_bucket
+from rillet.operators.scans import auto_bucket_seconds, running_sums, time_bucket
 
 PLAYER_SUMS = {"sum_point": "point", "sum_xp": "xp"}
 
@@ -39,12 +39,13 @@ def totals_changelog(
     order: Sequence[str] = ("timestamp", "partition", "offset"),
     values: Mapping[str, str] = PLAYER_SUMS,
     carry: Sequence[str] = ("partition", "offset"),
-    bucket_seconds: int = 60,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """The per-record changelog of running totals, as a batch job.
 
     Rows are applied per ``key`` in ``order``; ``order[0]`` is a timestamp
-    used to bucket the scan (see :mod:`rillet.operators.scans`).  A key's
+    used to bucket the scan (see :mod:`rillet.operators.scans`); by default
+    the width is sized from the data with :func:`auto_bucket_seconds`.  A key's
     first row gives ``+I`` with the totals after it; each later row that
     changes a total gives ``-U`` with the totals before it and ``+U`` with the
     totals after it; a row that changes nothing gives no row.  Output columns:
@@ -52,6 +53,8 @@ def totals_changelog(
     """
     outs = list(values)
     ins = [values[o] for o in outs]
+    if bucket_seconds is None:
+        bucket_seconds = auto_bucket_seconds(df, order[0])
     scanned = running_sums(df, [key], time_bucket(F.col(order[0]), bucket_seconds), order, ins)
     after = [F.col(f"run_{v}") for v in ins]
     before = [F.col(f"run_{v}") - F.col(v).cast("long") for v in ins]
