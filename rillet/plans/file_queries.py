@@ -95,8 +95,16 @@ def total_score_of(batch: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def user_function_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid landed lines through a one-to-one user function."""
+def quarantine_landed_lines(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
+    """Write the invalid landed lines with path, line number and reason."""
+    rejects = rec.line_rejects(landed_lines(spark, tables_dir), 2, keep=LINE_KEEP)
+    rejects.write.mode("overwrite").parquet(f"{work_dir}/rejects")
+
+
+def user_function_map(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Valid landed lines through a one-to-one user function; invalid lines
+    are quarantined."""
+    quarantine_landed_lines(spark, tables_dir, work_dir or new_work_dir(spark, "user-map"))
     lines = parsed_landed_lines(spark, tables_dir)
     return map_batches(lines, total_score_of, "file_path string, line_no int, name string, total_score bigint")
 
@@ -112,8 +120,10 @@ def xp_levels_of(batch: pd.DataFrame, step: int = 25) -> pd.DataFrame:
     return out
 
 
-def user_function_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid landed lines through a fan-out user function: one row per level."""
+def user_function_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Valid landed lines through a fan-out user function: one row per level;
+    invalid lines are quarantined."""
+    quarantine_landed_lines(spark, tables_dir, work_dir or new_work_dir(spark, "user-fan-out"))
     lines = parsed_landed_lines(spark, tables_dir)
     return flat_map_batches(
         lines, xp_levels_of, "file_path string, line_no int, name string, point int, level int",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import changelogs as cl
-from rillet.plans.tables import table
+from rillet.plans.tables import store, table
+from rillet.session import new_work_dir
 
 
 def latest_totals_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,10 +25,19 @@ def snapshots_to_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.snapshots_to_changelog(table(spark, tables_dir, "total_snapshots"))
 
 
-def apply_total_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored changelog applied to an empty current-totals table."""
+def apply_total_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The stored changelog upserted into a current-totals table.
+
+    The table starts empty, is stored after the changelog is applied, and
+    the same changelog is applied to the stored table once more, which
+    leaves it unchanged; the rows that exist are returned.
+    """
+    work_dir = work_dir or new_work_dir(spark, "current-totals")
+    changes = table(spark, tables_dir, "total_changes")
     empty = spark.createDataFrame([], cl.CURRENT_SCHEMA)
-    return cl.live_totals(cl.apply_changes(empty, table(spark, tables_dir, "total_changes")))
+    first = store(cl.apply_changes(empty, changes), f"{work_dir}/v1")
+    again = store(cl.apply_changes(first, changes), f"{work_dir}/v2")
+    return cl.live_totals(again)
 
 
 def check_total_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

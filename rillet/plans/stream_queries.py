@@ -114,13 +114,27 @@ def player_lines_json_to_topic(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def names_fan_out(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One to five seeded (point, xp) rows per names-topic record."""
+    """One to five seeded (point, xp) rows per names-topic record; the
+    streaming job also writes them as '(name,point,xp)' text lines."""
+    work = new_work_dir(spark, "names-fan-out")
+    run_to_end([jobs.names_fan_out_to_text(spark, topic_source(tables_dir), f"{work}/text", f"{work}/checkpoint",
+                                           seed, once=True)])
     records = topic(spark, tables_dir, [NAMES_TOPIC]).where(F.col("value").isNotNull())
     names = records.select("partition", "offset", decode_utf8(F.col("value")).alias("name"))
     fanned = rec.fan_out_seeded(names, ["partition", "offset"], seed)
     return fanned.select("partition", "offset", "i", "name", "point", "xp")
 
 
+def dedupe_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records once per (topic, partition, offset), deduplicated by a
+    stream with checkpointed state and appended to a table, read back."""
+    work = new_work_dir(spark, "dedupe-topic")
+    run_to_end([jobs.dedupe_topic_to_table(spark, topic_source(tables_dir), f"{work}/table", f"{work}/checkpoint",
+                                           once=True)])
+    unique = spark.read.parquet(f"{work}/table")
+    return unique.select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+
+
 def _load_size(spark: SparkSession, tables_dir: str, topic_name: str | None = None) -> int:
     """Row count for a load-test generator: as many rows as the topic holds."""
     return topic(spark, tables_dir, [topic_name] if topic_name else None).count()

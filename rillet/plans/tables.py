@@ -26,3 +26,13 @@ def topic_source(tables_dir: str) -> RecordFolder:
 
 def topic(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
     return read_topic_records(spark, topic_source(tables_dir), topics)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and return the stored table.
+
+    Reading the stored table back cuts the lineage: later steps start from
+    the files, not from a recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -19,9 +19,11 @@ from rillet.plans.tables import (
     PLAYER_TOPIC,
     POINTS_TOPIC,
     SCORE_TOPIC,
+    store,
     table,
     topic,
 )
+from rillet.session import new_work_dir
 
 POSITION = ("partition", "offset")
 
@@ -31,9 +33,16 @@ def player_lines(spark: SparkSession, tables_dir: str, keep=("partition", "offse
     return rec.parse_lines(topic(spark, tables_dir, [PLAYER_TOPIC]), rec.PLAYER_FIELDS, keep=keep)
 
 
-def parse_player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed (name, point, xp) rows with the record position and time."""
-    return player_lines(spark, tables_dir)
+def parse_player_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Typed (name, point, xp) rows with the record position and time.
+
+    The parsed rows are written to a table and the invalid lines to a
+    quarantine table beside it; the stored parsed table is returned.
+    """
+    work_dir = work_dir or new_work_dir(spark, "parsed-player-lines")
+    records = topic(spark, tables_dir, [PLAYER_TOPIC])
+    store(rec.line_rejects(records, 2, keep=("topic", "partition", "offset")), f"{work_dir}/rejects")
+    return store(player_lines(spark, tables_dir), f"{work_dir}/parsed")
 
 
 def filter_player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +180,12 @@ def name_numbers(spark: SparkSession, tables_dir: str, keep=POSITION) -> DataFra
     return rec.parse_lines(topic(spark, tables_dir, [NUMBERS_TOPIC]), ["number"], keep=keep)
 
 
-def parse_name_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed (name, number) rows of the name-numbers topic."""
+def parse_name_numbers(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Typed (name, number) rows of the name-numbers topic; invalid lines
+    go to a quarantine table."""
+    work_dir = work_dir or new_work_dir(spark, "name-numbers")
+    records = topic(spark, tables_dir, [NUMBERS_TOPIC])
+    store(rec.line_rejects(records, 1, keep=("topic", "partition", "offset")), f"{work_dir}/rejects")
     return name_numbers(spark, tables_dir)
 
 
@@ -194,8 +207,18 @@ def decoded_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.where(msg.ok).select("partition", "offset", msg.name.alias("name"), msg.point.alias("point"))
 
 
-def points_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable point messages as typed (name, point) rows."""
+def undecodable_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point messages that do not decode, with position and raw text."""
+    records = topic(spark, tables_dir, [POINTS_TOPIC])
+    msg = decode_point_message(F.col("value"))
+    return records.where(~msg.ok).select("topic", "partition", "offset", decode_utf8(F.col("value")).alias("raw"))
+
+
+def points_json_decode(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Decodable point messages as typed (name, point) rows; the others go
+    to a quarantine table with their position and raw text."""
+    work_dir = work_dir or new_work_dir(spark, "points-decode")
+    store(undecodable_points(spark, tables_dir), f"{work_dir}/rejects")
     return decoded_points(spark, tables_dir)
 
 
@@ -291,10 +314,13 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
-def player_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invalid player or score line with the first rule it breaks."""
+def player_line_rejects(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every invalid player or score line with the first rule it breaks,
+    written to a quarantine table beside the parsed lines."""
+    work_dir = work_dir or new_work_dir(spark, "line-rejects")
     records = topic(spark, tables_dir, [PLAYER_TOPIC, SCORE_TOPIC])
-    return rec.line_rejects(records, 2, keep=("topic", "partition", "offset"))
+    store(rec.parse_lines(records, rec.PLAYER_FIELDS, keep=("topic", "partition", "offset")), f"{work_dir}/parsed")
+    return store(rec.line_rejects(records, 2, keep=("topic", "partition", "offset")), f"{work_dir}/rejects")
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,11 +365,18 @@ def value_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.value_sizes(topic(spark, tables_dir))
 
 
-def export_player_lines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_lines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid player lines rendered back as canonical ``name,point,xp`` text."""
     return rec.encode_csv(player_lines(spark, tables_dir, keep=()), ["name", "point", "xp"])
 
 
+def export_player_lines_csv(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Canonical ``name,point,xp`` lines written to a text folder, read back."""
+    work_dir = work_dir or new_work_dir(spark, "player-lines-csv")
+    player_lines_csv(spark, tables_dir).write.mode("overwrite").text(f"{work_dir}/text")
+    return spark.read.text(f"{work_dir}/text")
+
+
 def names_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names-topic records with a payload, decoded (invalid UTF-8 as U+FFFD)."""
     records = topic(spark, tables_dir, [NAMES_TOPIC]).where(F.col("value").isNotNull())

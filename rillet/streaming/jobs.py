@@ -136,6 +136,23 @@ def land_topic(
     return _trigger(writer, once, None).start(output)
 
 
+def dedupe_topic_to_table(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    checkpoint: str,
+    once: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append each (topic, partition, offset) once to a Parquet table, all
+    seven record columns unchanged; seen positions stay in checkpointed
+    state across restarts."""
+    records = read_topic_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    unique = records.dropDuplicates(["topic", "partition", "offset"])
+    writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _trigger(writer, once, None).start(output)
+
+
 def topic_values_to_text(
     spark: SparkSession,
     source: TopicSource,
