@@ -45,3 +45,23 @@ def flat_map_batches(
 
     source = df.select(*columns) if columns else df
     return source.mapInPandas(run, schema)
+
+
+def register_row_generator(spark, name: str, fn: Callable[..., Iterator[tuple]], schema: str):
+    """Register a per-row generator as a SQL table function ``name``.
+
+    ``fn(*args)`` yields output tuples for one input row (zero or more).  The
+    function runs as an Arrow-batched Python UDTF, usable from SQL with a
+    ``LATERAL`` join, on tables and on streaming views alike::
+
+        SELECT l.file_path, t.* FROM lines l, LATERAL name(l.xp) t
+    """
+    from pyspark.sql.functions import udtf
+
+    class _Generator:
+        def eval(self, *args):
+            yield from fn(*args)
+
+    table_function = udtf(_Generator, returnType=schema, useArrow=True)
+    spark.udtf.register(name, table_function)
+    return table_function

@@ -30,6 +30,17 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer
 
 
+def dedupe_positions_of(records: DataFrame, identity: list[str], horizon: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a record stream.
+
+    Without ``horizon`` every seen identity stays in state; with it, state is
+    bounded by an event-time watermark on ``timestamp``.
+    """
+    if horizon:
+        return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(identity)
+    return records.dropDuplicates(identity)
+
+
 def quarantine_topic_lines(
     records: DataFrame, path: str, checkpoint: str, n_ints: int = 2, once: bool = False
 ) -> StreamingQuery:
@@ -52,6 +63,7 @@ def player_totals(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    redelivery_horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Running point and xp totals per name over a topic, from its earliest
     offset.
@@ -61,7 +73,11 @@ def player_totals(
     current totals with :func:`rillet.sinks.batches.latest_per_key`.  Invalid
     lines go to ``rejects_path``.  With ``dedupe_positions`` a redelivered
     (partition, offset) counts once, also across batches and restarts, and
-    the totals carry a ``lines`` count.
+    the totals carry a ``lines`` count.  Exact deduplication remembers every
+    position; ``redelivery_horizon`` (for example ``"2 hours"``) bounds that
+    state to positions whose record time is within the horizon of the
+    latest record time seen, for topics whose redeliveries are known to come
+    within it.
     """
     def stream():
         return read_topic_records(
@@ -72,7 +88,7 @@ def player_totals(
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
     records = stream()
     if dedupe_positions:
-        records = records.dropDuplicates(["partition", "offset"])
+        records = dedupe_positions_of(records, ["partition", "offset"], redelivery_horizon)
     parsed = rec.parse_lines(records, rec.PLAYER_FIELDS)
     totals = group_sums(parsed, count_as="lines" if dedupe_positions else None)
 
@@ -128,7 +144,8 @@ def land_topic(
     log makes each batch land exactly once.
     """
     records = read_topic_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    unique = records.dropDuplicates(["topic", "partition", "offset"]).withColumn("day", utc_date(F.col("timestamp")))
+    unique = dedupe_positions_of(records, ["topic", "partition", "offset"]).withColumn(
+        "day", utc_date(F.col("timestamp")))
     writer = (
         unique.writeStream.format("parquet").partitionBy("topic", "day")
         .option("checkpointLocation", checkpoint)
