@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.scans import prior_value, range_bucket
 from rillet.operators.totals import INSERT, RETRACT, UPDATE
+from rillet.session import materialize
 
 KNOWN_OPS = (INSERT, RETRACT, UPDATE)
 
@@ -54,7 +55,8 @@ def repeated_batches(snapshots: DataFrame) -> DataFrame:
 def snapshots_to_changelog(snapshots: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """Changelog of per-batch totals: ``+I`` for a name's first batch, then a
     ``-U``/``+U`` pair whenever its totals change."""
-    unique = snapshots.select("batch_id", "name", "sum_point", "sum_xp").dropDuplicates(["batch_id", "name"])
+    unique = materialize(
+        snapshots.select("batch_id", "name", "sum_point", "sum_xp").dropDuplicates(["batch_id", "name"]))
     totals = F.struct("sum_point", "sum_xp")
     marked = prior_value(
         unique, ["name"], range_bucket(F.col("batch_id"), bucket_width), [F.col("batch_id")], totals, out="prev"
@@ -129,7 +131,7 @@ def check_changes(changes: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFra
     ``stale_retract`` and ``op_unknown`` (see the module docstring for the
     order of rows).  Rows identical in all columns count once.
     """
-    rows = changes.select("seq", "op", "name", "sum_point", "sum_xp").distinct()
+    rows = materialize(changes.select("seq", "op", "name", "sum_point", "sum_xp").distinct())
     rank = op_rank(F.col("op"))
     order = [F.col("seq"), rank, F.col("op")]
     is_set = F.col("op").isin(INSERT, UPDATE)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.time import micros_between, utc_hour
 from rillet.operators.scans import prior_max, range_bucket
+from rillet.session import materialize
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -52,7 +53,7 @@ def with_high_watermark(records: DataFrame, bucket_width: int = OFFSET_BUCKET) -
 
 def late_records(records: DataFrame) -> DataFrame:
     """Records older than a record at a lower offset, with how late."""
-    unique = dedupe_records(records.select("topic", "partition", "offset", "timestamp"))
+    unique = materialize(dedupe_records(records.select("topic", "partition", "offset", "timestamp")))
     marked = with_high_watermark(unique)
     return marked.where(F.col("timestamp") < F.col("high_ts")).select(
         "topic", "partition", "offset", "timestamp", "high_ts",
@@ -63,11 +64,11 @@ def late_records(records: DataFrame) -> DataFrame:
 def partition_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: deliveries, repeats, offset range and gaps, time
     range, late records and NULL payloads."""
-    per_record = records.groupBy(*POSITION).agg(
+    per_record = materialize(records.groupBy(*POSITION).agg(
         F.count(F.lit(1)).alias("_deliveries"),
         F.first("timestamp").alias("timestamp"),
         F.max(F.col("value").isNull().cast("int")).alias("_null"),
-    )
+    ))
     marked = with_high_watermark(per_record)
     summary = marked.groupBy("topic", "partition").agg(
         F.sum("_deliveries").alias("records"),

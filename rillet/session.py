@@ -69,3 +69,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the checkpoint folder.
+
+    Used where a shuffled intermediate (for example de-duplicated records)
+    feeds several later steps: each step then reads the stored result
+    instead of repeating the shuffle, and a lost executor does not force a
+    recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
