@@ -1,21 +1,16 @@
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from rillet.session import build_session  # noqa: E402
-
 
 def tables_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{scale}"
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session():
+    from rillet.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="rillet-tests-")
     session = build_session(
         app_name="rillet-tests",
@@ -27,6 +22,12 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_session()
     yield session
     session.stop()
 

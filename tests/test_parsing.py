@@ -8,7 +8,8 @@ from pyspark.sql import Row
 
 from rillet.operators import records as rec
 
-# (line, expected parse or None, expected reject reason)
+# Lines made up for the test, many deliberately malformed or corrupted:
+# (line, expected parse or None, expected reject reason).
 CASES = [
     (b"Mina,10,3", ("Mina", 10, 3), None),
     (b"Mina,+5,-2", ("Mina", 5, -2), None),

@@ -115,6 +115,7 @@ def test_stream_changelog_equals_batch_when_batches_arrive_in_time_order(spark,
 
 
 def test_landed_files_stream_skips_processed_files_after_restart(spark, scratch):
+    # Landed files made up for the test; "bad line" is deliberately malformed.
     root = f"{scratch}/landing"
     os.makedirs(f"{root}/dt=2026-03-01")
     with open(f"{root}/dt=2026-03-01/a.csv", "w") as f:

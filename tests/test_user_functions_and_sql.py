@@ -46,6 +46,7 @@ def test_row_generator_in_sql(spark, lines):
 
 
 def test_sql_totals_on_a_stream_equal_the_table(spark, scratch):
+    # Lines made up for the test; the last one is deliberately malformed.
     rows = [(f"n{i % 7},{i},{i % 13}",) for i in range(500)] + [("bad line",)]
     src = f"{scratch}/lines"
     for k in range(3):
