@@ -122,13 +122,18 @@ def read_topic_records(
 
 
 def _after_latest(spark, source: RecordFolder, topics, records: DataFrame) -> DataFrame:
-    """Keep records past the highest offset present per topic and partition.
+    """Keep records past the highest offset present per topic and partition
+    when the query is defined.
 
-    The offsets table has one row per topic partition, so broadcasting it is
-    bounded by the partition count, not by the data.
+    The start offsets are computed once and checkpointed, so later
+    micro-batches compare against the same offsets.  The table has one row
+    per topic partition, so broadcasting it is bounded by the partition
+    count, not by the data.
     """
+    from rillet.session import materialize
+
     present = read_topic_records(spark, source, topics)
-    latest = present.groupBy("topic", "partition").agg(F.max("offset").alias("_start"))
+    latest = materialize(present.groupBy("topic", "partition").agg(F.max("offset").alias("_start")))
     joined = records.join(F.broadcast(latest), ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).select(
         *RECORD_COLUMNS
