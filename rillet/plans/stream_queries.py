@@ -18,7 +18,7 @@ from rillet.plans.tables import NAMES_TOPIC, PLAYER_TOPIC, POINTS_TOPIC, table,
 from rillet.session import new_work_dir
 from rillet.sinks import topics as topic_sink
 from rillet.sinks.batches import latest_per_key, read_batches
-from rillet.sinks.text import write_lines
+from rillet.sinks.text import read_lines, write_lines
 from rillet.sources import generators
 from rillet.sources.topics import RecordFolder, read_topic_records
 from rillet.streaming import jobs
@@ -65,12 +65,8 @@ def totals_json_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     back as the latest message per key."""
     work = new_work_dir(spark, "totals-topic")
     out = RecordFolder(f"{work}/topic")
-    query = jobs.totals_to_topic(
-        spark, topic_source(tables_dir),
-        lambda messages, batch_id: topic_sink.write_folder_batch(
-            topic_sink.as_messages(messages, "player-totals", "key", "value"), out, batch_id),
-        f"{work}/checkpoint", once=True,
-    )
+    query = jobs.totals_to_topic(spark, topic_source(tables_dir), topic_sink.batch_publisher(out, "player-totals"),
+                                 f"{work}/checkpoint", once=True)
     run_to_end([query])
     latest = topic_sink.latest_message_per_key(topic_sink.read_folder_topic(spark, out))
     decoded = F.from_json(F.col("value").cast("string"), "name string, sum_point bigint, sum_xp bigint")
@@ -92,7 +88,7 @@ def topic_to_text(spark: SparkSession, tables_dir: str, topic_name: str = PLAYER
     work = new_work_dir(spark, "topic-text")
     run_to_end([jobs.topic_values_to_text(spark, topic_source(tables_dir), topic_name, f"{work}/text",
                                           f"{work}/checkpoint", once=True)])
-    return spark.read.text(f"{work}/text")
+    return read_lines(spark, f"{work}/text")
 
 
 def player_lines_json_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +184,7 @@ def score_lines_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "score-text")
     run_to_end(jobs.score_lines_to_text(spark, topic_source(tables_dir), f"{work}/text", f"{work}/rejects",
                                         f"{work}/checkpoint", once=True))
-    return spark.read.text(f"{work}/text")
+    return read_lines(spark, f"{work}/text")
 
 
 DEDUPLICATED_PLAYER_TOTALS_SQL = """WITH t AS (

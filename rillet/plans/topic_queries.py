@@ -24,6 +24,7 @@ from rillet.plans.tables import (
     topic,
 )
 from rillet.session import new_work_dir
+from rillet.sinks.text import read_lines
 
 POSITION = ("partition", "offset")
 
@@ -374,7 +375,7 @@ def export_player_lines_csv(spark: SparkSession, tables_dir: str, work_dir: str
     """Canonical ``name,point,xp`` lines written to a text folder, read back."""
     work_dir = work_dir or new_work_dir(spark, "player-lines-csv")
     player_lines_csv(spark, tables_dir).write.mode("overwrite").text(f"{work_dir}/text")
-    return spark.read.text(f"{work_dir}/text")
+    return read_lines(spark, f"{work_dir}/text")
 
 
 def names_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,21 @@ def write_folder_batch(messages: DataFrame, folder: RecordFolder, batch_id: int)
     _as_records(messages).write.mode("overwrite").parquet(f"{folder.path}/batch_id={batch_id}")
 
 
+def batch_publisher(target: KafkaTopics | RecordFolder, topic: str, key: str | None = "key", value: str = "value"):
+    """A ``(batch, batch_id)`` function that publishes one micro-batch, for
+    ``foreachBatch``; a replayed batch id replaces its folder batch."""
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        messages = as_messages(batch, topic, key, value)
+        if isinstance(target, KafkaTopics):
+            opts = {"kafka.bootstrap.servers": target.bootstrap_servers, "topic": topic, **target.options}
+            messages.drop("topic").write.format("kafka").options(**opts).save()
+        else:
+            write_folder_batch(messages, target, batch_id)
+
+    return send
+
+
 def publish(
     df: DataFrame,
     target: KafkaTopics | RecordFolder,
