@@ -62,7 +62,9 @@ def copied_files(lines: DataFrame) -> DataFrame:
         micros_between(F.col("file_modified"), F.col("_orig.file_modified")).alias("delay_us"),
     )
     copy_lines = lines.select("file_path", "line_no", "value").join(candidates.select("file_path", "original_path"), "file_path")
-    orig_lines = lines.select(
+    # Only the lines of files that are some candidate's original are shuffled.
+    originals_used = candidates.select(F.col("original_path").alias("file_path")).distinct()
+    orig_lines = lines.join(originals_used, "file_path", "left_semi").select(
         F.col("file_path").alias("original_path"), "line_no", F.col("value").alias("_orig_value")
     )
     matched = copy_lines.join(orig_lines, ["original_path", "line_no"]).where(

@@ -91,17 +91,13 @@ def prior_value(
     rows = df.withColumn(b, bucket).withColumn("_val", value).withColumn("_cand", is_cand)
     order_key = F.struct(*order)
     rows = rows.withColumn("_ord", order_key)
-    last_in_bucket = (
-        rows.where(F.col("_cand"))
-        .groupBy(*keys, b)
-        .agg(F.max_by(F.col("_val"), F.col("_ord")).alias("_last"))
+    # One aggregate per (key, bucket): the value of its last candidate row
+    # (NULL when the bucket has none), then carried over the key's buckets.
+    per_bucket = rows.groupBy(*keys, b).agg(
+        F.max_by(F.col("_val"), F.when(F.col("_cand"), F.col("_ord"))).alias("_last")
     )
-    # Every bucket that has rows needs a carry, candidates or not.
-    buckets = rows.select(*keys, b).distinct()
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.join(last_in_bucket, [*keys, b], "left").select(
-        *keys, b, F.last("_last", ignorenulls=True).over(before).alias("_carry")
-    )
+    carry = per_bucket.select(*keys, b, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
     inside = (
         Window.partitionBy(*keys, b)
         .orderBy(F.col("_ord"))
