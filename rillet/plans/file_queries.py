@@ -43,7 +43,7 @@ def combine_file_partials(spark: SparkSession, tables_dir: str, work_dir: str |
     """
     work_dir = work_dir or new_work_dir(spark, "file-partials")
     partials = partial_totals(parsed_landed_lines(spark, tables_dir, keep=("file_path",)), ["file_path"])
-    partials.write.mode("overwrite").parquet(f"{work_dir}/partials")
+    partials.write.parquet(f"{work_dir}/partials")
     stored = spark.read.parquet(f"{work_dir}/partials")
     return merge_partials(stored, "file_path")
 
@@ -98,7 +98,7 @@ def total_score_of(batch: pd.DataFrame) -> pd.DataFrame:
 def quarantine_landed_lines(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
     """Write the invalid landed lines with path, line number and reason."""
     rejects = rec.line_rejects(landed_lines(spark, tables_dir), 2, keep=LINE_KEEP)
-    rejects.write.mode("overwrite").parquet(f"{work_dir}/rejects")
+    rejects.write.parquet(f"{work_dir}/rejects")
 
 
 def user_function_map(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -29,10 +29,12 @@ def topic(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = N
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the stored table.
+    """Write ``df`` as a new Parquet table and return the stored table.
+
+    ``path`` must not exist yet; nothing is overwritten.
 
     Reading the stored table back cuts the lineage: later steps start from
     the files, not from a recomputation.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

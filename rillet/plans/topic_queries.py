@@ -374,7 +374,7 @@ def player_lines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_player_lines_csv(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Canonical ``name,point,xp`` lines written to a text folder, read back."""
     work_dir = work_dir or new_work_dir(spark, "player-lines-csv")
-    player_lines_csv(spark, tables_dir).write.mode("overwrite").text(f"{work_dir}/text")
+    player_lines_csv(spark, tables_dir).write.text(f"{work_dir}/text")
     return read_lines(spark, f"{work_dir}/text")
 
 

@@ -1,9 +1,11 @@
 """Tables written per micro-batch, keyed by batch id.
 
 An updating aggregate emits only the rows that changed in each micro-batch.
-Each batch is written to its own ``batch_id=N`` sub-folder with overwrite,
-so writing a batch id again replaces that batch and adds no rows.  The
-current state is read back as the row with the highest batch id per key.
+Each batch is written to its own ``batch_id=N`` sub-folder.  A batch id that
+was already committed (its folder holds Spark's ``_SUCCESS`` marker) is not
+written again, so a micro-batch replayed after a restart adds no rows and
+nothing is ever deleted.  The current state is read back as the row with the
+highest batch id per key.
 """
 
 from __future__ import annotations
@@ -14,9 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` has completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` to ``folder`` unless an earlier write already committed
+    there; returns whether it wrote."""
+    if is_committed(df.sparkSession, folder):
+        return False
+    df.write.mode("append").parquet(folder)
+    return True
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's rows under ``path/batch_id=<batch_id>``."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    write_once(df, f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

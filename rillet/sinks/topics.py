@@ -2,8 +2,9 @@
 
 The target is a Kafka cluster (:class:`rillet.sources.topics.KafkaTopics`)
 or a record folder.  A record folder receives rows in the topic record
-schema, one sub-folder per micro-batch (``batch_id=N``); a replayed batch
-overwrites its own sub-folder, so a restart never leaves a batch twice.
+schema, one sub-folder per micro-batch (``batch_id=N``); a batch that was
+already committed is not written again, so a restart never leaves a batch
+twice.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.sinks.batches import write_once
 from rillet.sources.topics import RECORD_COLUMNS, KafkaTopics, RecordFolder
 
 # Partitions of a topic held in a record folder.
@@ -38,13 +40,13 @@ def _as_records(messages: DataFrame) -> DataFrame:
 
 
 def write_folder_batch(messages: DataFrame, folder: RecordFolder, batch_id: int) -> None:
-    """Write one batch of messages into ``folder`` (replaces that batch)."""
-    _as_records(messages).write.mode("overwrite").parquet(f"{folder.path}/batch_id={batch_id}")
+    """Write one batch of messages into ``folder`` once per batch id."""
+    write_once(_as_records(messages), f"{folder.path}/batch_id={batch_id}")
 
 
 def batch_publisher(target: KafkaTopics | RecordFolder, topic: str, key: str | None = "key", value: str = "value"):
     """A ``(batch, batch_id)`` function that publishes one micro-batch, for
-    ``foreachBatch``; a replayed batch id replaces its folder batch."""
+    ``foreachBatch``; a replayed batch id is published to a folder once."""
 
     def send(batch: DataFrame, batch_id: int) -> None:
         messages = as_messages(batch, topic, key, value)

@@ -72,7 +72,7 @@ def test_topic_folder_publish_and_latest_per_key(spark, scratch):
     for batch_id, total in enumerate([1, 5]):
         msgs = spark.createDataFrame([("k", f'{{"t":{total}}}')], "key string, value string")
         topic_sink.write_folder_batch(topic_sink.as_messages(msgs, "t", "key", "value"), folder, batch_id)
-    # A replayed batch replaces itself.
+    # A replayed batch is not written twice.
     msgs = spark.createDataFrame([("k", '{"t":5}')], "key string, value string")
     topic_sink.write_folder_batch(topic_sink.as_messages(msgs, "t", "key", "value"), folder, 1)
     records = topic_sink.read_folder_topic(spark, folder)
@@ -87,7 +87,7 @@ def test_kafka_options_pass_through():
                     "groupIdPrefix": "g", "kafka.group.id": "x"}
 
 
-def test_batch_keyed_table_replaces_a_batch(spark, scratch):
+def test_batch_keyed_table_writes_a_batch_once(spark, scratch):
     path = f"{scratch}/snap"
     df = spark.createDataFrame([("a", 1)], "name string, total bigint")
     write_batch(df, path, 0)
