@@ -172,3 +172,51 @@ def test_throttled_generator_stream_yields_table_rows(spark, scratch):
     assert got.count() > 0
     table = player_records(spark, pool, 2000, 42)
     assert got.join(table, ["seq", "name", "point", "xp", "value"], "left_anti").count() == 0
+
+
+def test_landing_after_restart_writes_no_position_twice(spark, scratch):
+    records = topic(spark, tables_dir("sf0.001"))
+    flat = f"{scratch}/flat"
+    os.makedirs(flat)
+
+    def land_file(df, label):
+        df.coalesce(1).write.parquet(f"{scratch}/{label}")
+        for f in os.listdir(f"{scratch}/{label}"):
+            if f.endswith(".parquet"):
+                os.link(f"{scratch}/{label}/{f}", f"{flat}/{label}-{f}")
+
+    land_file(records.where(F.col("offset") < 50), "a")
+    out, ck = f"{scratch}/landed", f"{scratch}/ck"
+    _run([jobs.land_topic(spark, RecordFolder(flat), out, ck, once=True)])
+    # After the stop, a file arrives that repeats earlier positions and adds new ones.
+    land_file(records.where(F.col("offset") < 80), "b")
+    _run([jobs.land_topic(spark, RecordFolder(flat), out, ck, once=True)])
+    landed = spark.read.parquet(out)
+    want = records.where(F.col("offset") < 80).select("topic", "partition", "offset").distinct()
+    assert landed.count() == want.count()
+    assert landed.select("topic", "partition", "offset").subtract(want).count() == 0
+
+
+def test_database_stream_resumes_without_loss(spark, scratch):
+    from rillet.sinks import database as dbsink
+    from rillet.sources.database import Database, read_by_position
+
+    db = Database(f"jdbc:derby:{scratch}/derby")
+    dbsink.execute(spark, Database(db.url + ";create=true"), "CREATE TABLE people_out (who VARCHAR(40), years INTEGER)")
+    src = f"{scratch}/rows"
+    spark.createDataFrame([(f"p{i}", i % 120) for i in range(1500)], "name string, age int").coalesce(1).write.parquet(f"{src}/a")
+    flat = f"{scratch}/flat"
+    os.makedirs(flat)
+    for label in ("a", "b"):
+        if label == "b":
+            spark.createDataFrame([(f"q{i}", i % 120) for i in range(700)], "name string, age int").coalesce(1) \
+                .write.parquet(f"{src}/b")
+        for f in os.listdir(f"{src}/{label}"):
+            if f.endswith(".parquet"):
+                os.link(f"{src}/{label}/{f}", f"{flat}/{label}-{f}")
+        stream = spark.readStream.schema("name string, age int").parquet(flat)
+        q = dbsink.stream_append_by_position(stream, db, "people_out", f"{scratch}/ck")
+        q.processAllAvailable()
+        q.stop()
+    back = read_by_position(spark, db, "people_out", ["name", "age"], ["string", "int"])
+    assert back.count() == 2200 and back.distinct().count() == 2200
