@@ -73,6 +73,31 @@ def line_rejects(
     )
 
 
+def parse_with_status(
+    df: DataFrame,
+    int_fields: Sequence[str] = PLAYER_FIELDS,
+    keep: Sequence[str] = (),
+    value_col: str = "value",
+) -> DataFrame:
+    """Every line once, parsed or rejected, with a ``status`` column.
+
+    Valid lines carry ``name`` and the int fields; invalid ones carry
+    ``raw`` and ``reason``.  Writing this partitioned by ``status`` stores
+    the parsed table and its quarantine side by side in one pass over the
+    input (see :func:`rillet.plans.tables.store_parsed`).
+    """
+    text, text_ok = _text_and_validity(df, value_col)
+    line = split_line(text, len(int_fields), text_ok)
+    raw = decode_utf8(F.col(value_col)) if text_ok is not None else F.col(value_col)
+    ok = line.valid
+    cols = [F.col(c) for c in keep]
+    cols.append(F.when(ok, line.name).alias("name"))
+    cols += [F.when(ok, v).alias(n) for v, n in zip(line.ints, int_fields)]
+    cols += [F.when(~ok, raw).alias("raw"), F.when(~ok, line.reason).alias("reason")]
+    cols.append(F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias("status"))
+    return df.select(*cols)
+
+
 def multiply(df: DataFrame, left: str, right: str, out: str) -> DataFrame:
     """Replace two int columns by their 64-bit product (no 32-bit wrap)."""
     cols = [c for c in df.columns if c not in (left, right)]

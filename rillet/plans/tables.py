@@ -38,3 +38,14 @@ def store(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def store_parsed(tagged: DataFrame, path: str, keep, int_fields) -> tuple[DataFrame, DataFrame]:
+    """Store lines tagged by :func:`rillet.operators.records.parse_with_status`
+    in one write, partitioned by status, and return the parsed table and the
+    quarantine table (``status=parsed`` and ``status=rejected``)."""
+    tagged.write.partitionBy("status").parquet(path)
+    spark = tagged.sparkSession
+    parsed = spark.read.parquet(f"{path}/status=parsed").select(*keep, "name", *int_fields)
+    rejected = spark.read.parquet(f"{path}/status=rejected").select(*keep, "raw", "reason")
+    return parsed, rejected

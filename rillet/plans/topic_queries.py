@@ -20,6 +20,7 @@ from rillet.plans.tables import (
     POINTS_TOPIC,
     SCORE_TOPIC,
     store,
+    store_parsed,
     table,
     topic,
 )
@@ -41,9 +42,10 @@ def parse_player_lines(spark: SparkSession, tables_dir: str, work_dir: str | Non
     quarantine table beside it; the stored parsed table is returned.
     """
     work_dir = work_dir or new_work_dir(spark, "parsed-player-lines")
-    records = topic(spark, tables_dir, [PLAYER_TOPIC])
-    store(rec.line_rejects(records, 2, keep=("topic", "partition", "offset")), f"{work_dir}/rejects")
-    return store(player_lines(spark, tables_dir), f"{work_dir}/parsed")
+    keep = ("topic", "partition", "offset", "timestamp")
+    tagged = rec.parse_with_status(topic(spark, tables_dir, [PLAYER_TOPIC]), rec.PLAYER_FIELDS, keep=keep)
+    parsed, _rejected = store_parsed(tagged, f"{work_dir}/lines", keep, rec.PLAYER_FIELDS)
+    return parsed.drop("topic")
 
 
 def filter_player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,9 +321,10 @@ def player_line_rejects(spark: SparkSession, tables_dir: str, work_dir: str | No
     """Every invalid player or score line with the first rule it breaks,
     written to a quarantine table beside the parsed lines."""
     work_dir = work_dir or new_work_dir(spark, "line-rejects")
-    records = topic(spark, tables_dir, [PLAYER_TOPIC, SCORE_TOPIC])
-    store(rec.parse_lines(records, rec.PLAYER_FIELDS, keep=("topic", "partition", "offset")), f"{work_dir}/parsed")
-    return store(rec.line_rejects(records, 2, keep=("topic", "partition", "offset")), f"{work_dir}/rejects")
+    keep = ("topic", "partition", "offset")
+    tagged = rec.parse_with_status(topic(spark, tables_dir, [PLAYER_TOPIC, SCORE_TOPIC]), rec.PLAYER_FIELDS, keep=keep)
+    _parsed, rejected = store_parsed(tagged, f"{work_dir}/lines", keep, rec.PLAYER_FIELDS)
+    return rejected
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

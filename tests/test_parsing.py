@@ -114,3 +114,11 @@ def test_tuple_round_trip(spark):
 def test_select_alias(spark):
     df = spark.createDataFrame([("a", 1, 2)], "name string, point int, xp int")
     assert rec.select_alias(df, {"name": "player", "point": "score"}).columns == ["player", "score"]
+
+
+def test_status_tagging_matches_parse_and_rejects(lines):
+    tagged = rec.parse_with_status(lines, keep=["offset"])
+    parsed = tagged.where("status = 'parsed'").select("offset", "name", "point", "xp")
+    rejected = tagged.where("status = 'rejected'").select("offset", "raw", "reason")
+    assert sorted(parsed.collect()) == sorted(rec.parse_lines(lines, keep=["offset"]).collect())
+    assert sorted(rejected.collect(), key=repr) == sorted(rec.line_rejects(lines, keep=["offset"]).collect(), key=repr)
