@@ -11,7 +11,7 @@ from rillet.operators import files as landed
 from rillet.operators import records as rec
 from rillet.operators.totals import merge_partials, partial_totals
 from rillet.operators.user_functions import flat_map_batches, map_batches
-from rillet.plans.tables import PLAYER_TOPIC, table, topic
+from rillet.plans.tables import PLAYER_TOPIC, store_parsed, table, topic
 from rillet.session import new_work_dir
 
 LINE_KEEP = ("file_path", "line_no")
@@ -95,17 +95,19 @@ def total_score_of(batch: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def quarantine_landed_lines(spark: SparkSession, tables_dir: str, work_dir: str) -> None:
-    """Write the invalid landed lines with path, line number and reason."""
-    rejects = rec.line_rejects(landed_lines(spark, tables_dir), 2, keep=LINE_KEEP)
-    rejects.write.parquet(f"{work_dir}/rejects")
+def stored_landed_lines(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    """Parse landed lines once, storing the valid lines and the quarantine
+    (path, line number, raw text, reason) side by side; returns the valid
+    lines from storage."""
+    tagged = rec.parse_with_status(landed_lines(spark, tables_dir), rec.PLAYER_FIELDS, keep=LINE_KEEP)
+    parsed, _rejected = store_parsed(tagged, f"{work_dir}/lines", LINE_KEEP, rec.PLAYER_FIELDS)
+    return parsed
 
 
 def user_function_map(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Valid landed lines through a one-to-one user function; invalid lines
     are quarantined."""
-    quarantine_landed_lines(spark, tables_dir, work_dir or new_work_dir(spark, "user-map"))
-    lines = parsed_landed_lines(spark, tables_dir)
+    lines = stored_landed_lines(spark, tables_dir, work_dir or new_work_dir(spark, "user-map"))
     return map_batches(lines, total_score_of, "file_path string, line_no int, name string, total_score bigint")
 
 
@@ -123,8 +125,7 @@ def xp_levels_of(batch: pd.DataFrame, step: int = 25) -> pd.DataFrame:
 def user_function_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Valid landed lines through a fan-out user function: one row per level;
     invalid lines are quarantined."""
-    quarantine_landed_lines(spark, tables_dir, work_dir or new_work_dir(spark, "user-fan-out"))
-    lines = parsed_landed_lines(spark, tables_dir)
+    lines = stored_landed_lines(spark, tables_dir, work_dir or new_work_dir(spark, "user-fan-out"))
     return flat_map_batches(
         lines, xp_levels_of, "file_path string, line_no int, name string, point int, level int",
         columns=["file_path", "line_no", "name", "point", "xp"],

@@ -187,9 +187,10 @@ def parse_name_numbers(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """Typed (name, number) rows of the name-numbers topic; invalid lines
     go to a quarantine table."""
     work_dir = work_dir or new_work_dir(spark, "name-numbers")
-    records = topic(spark, tables_dir, [NUMBERS_TOPIC])
-    store(rec.line_rejects(records, 1, keep=("topic", "partition", "offset")), f"{work_dir}/rejects")
-    return name_numbers(spark, tables_dir)
+    keep = ("partition", "offset")
+    tagged = rec.parse_with_status(topic(spark, tables_dir, [NUMBERS_TOPIC]), ["number"], keep=keep)
+    parsed, _rejected = store_parsed(tagged, f"{work_dir}/lines", keep, ["number"])
+    return parsed
 
 
 def name_number_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
