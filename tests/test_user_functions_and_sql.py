@@ -1,6 +1,5 @@
 """User-function operators and SQL over tables and streams."""
 
-import pandas as pd
 import pytest
 
 from rillet.operators import records as rec
