@@ -19,7 +19,6 @@ from rillet.plans.tables import (
     PLAYER_TOPIC,
     POINTS_TOPIC,
     SCORE_TOPIC,
-    store,
     store_parsed,
     table,
     topic,
@@ -211,19 +210,22 @@ def decoded_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.where(msg.ok).select("partition", "offset", msg.name.alias("name"), msg.point.alias("point"))
 
 
-def undecodable_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Point messages that do not decode, with position and raw text."""
-    records = topic(spark, tables_dir, [POINTS_TOPIC])
-    msg = decode_point_message(F.col("value"))
-    return records.where(~msg.ok).select("topic", "partition", "offset", decode_utf8(F.col("value")).alias("raw"))
-
-
 def points_json_decode(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decodable point messages as typed (name, point) rows; the others go
-    to a quarantine table with their position and raw text."""
+    to a quarantine table with their position and raw text.  Both are
+    stored in one pass, partitioned by status."""
     work_dir = work_dir or new_work_dir(spark, "points-decode")
-    store(undecodable_points(spark, tables_dir), f"{work_dir}/rejects")
-    return decoded_points(spark, tables_dir)
+    records = topic(spark, tables_dir, [POINTS_TOPIC])
+    msg = decode_point_message(F.col("value"))
+    tagged = records.select(
+        "topic", "partition", "offset",
+        F.when(msg.ok, msg.name).alias("name"),
+        F.when(msg.ok, msg.point).alias("point"),
+        F.when(~msg.ok, decode_utf8(F.col("value"))).alias("raw"),
+        F.when(msg.ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    tagged.write.partitionBy("status").parquet(f"{work_dir}/messages")
+    return spark.read.parquet(f"{work_dir}/messages/status=parsed").select("partition", "offset", "name", "point")
 
 
 def points_totals_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,8 +31,10 @@ def read_landed_files(
     reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if streaming:
+        reader = reader.option("latestFirst", "false")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(root).select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
