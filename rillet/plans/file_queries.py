@@ -48,6 +48,18 @@ def combine_file_partials(spark: SparkSession, tables_dir: str, work_dir: str |
     return merge_partials(stored, "file_path")
 
 
+def landed_file_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file and reject reason: rejected lines, and the share of
+    the file's lines they make up, to find files that need re-delivery."""
+    lines = landed_lines(spark, tables_dir)
+    rejects = rec.line_rejects(lines, 2, keep=("file_path",))
+    counts = rejects.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+    sizes = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+    joined = counts.join(sizes, "file_path")
+    return joined.select("file_path", "reason", "rejects", "lines",
+                         (F.col("rejects") / F.col("lines")).alias("share"))
+
+
 def union_source_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point and xp totals per name over topic and landed lines together."""
     from_topic = rec.parse_lines(topic(spark, tables_dir, [PLAYER_TOPIC]), rec.PLAYER_FIELDS)
@@ -182,6 +194,20 @@ USER_FUNCTION_FAN_OUT_SQL = f"""WITH {LANDED_CTE}
 SELECT file_path, line_no, name, point, CAST(k AS INTEGER) AS level
 FROM landed, range(1, CAST(floor(xp / 25) AS BIGINT) + 1) r(k) WHERE xp >= 25"""
 
+LANDED_FILE_REJECT_COUNTS_SQL = """WITH s AS (
+  SELECT file_path, value, string_split(value, ',') AS f,
+         string_split(regexp_replace(value, ',+$', ''), ',') AS kept FROM line_files
+), r AS (
+  SELECT file_path,
+         CASE WHEN value = '' OR len(kept) < 3 THEN 'too_few_fields'
+              WHEN NOT (regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')) THEN 'not_integer'
+              WHEN TRY_CAST(f[2] AS INTEGER) IS NULL OR TRY_CAST(f[3] AS INTEGER) IS NULL THEN 'out_of_range'
+         END AS reason
+  FROM s
+), sizes AS (SELECT file_path, COUNT(*) AS lines FROM line_files GROUP BY 1)
+SELECT r.file_path, r.reason, COUNT(*) AS rejects, MAX(sizes.lines) AS lines, COUNT(*) / MAX(sizes.lines) AS share
+FROM r JOIN sizes USING (file_path) WHERE r.reason IS NOT NULL GROUP BY 1, 2"""
+
 UNION_SOURCE_TOTALS_SQL = f"""WITH {LANDED_CTE},
 tp_text AS (SELECT try(decode(value)) AS s FROM topic_records WHERE topic = 'player-lines'),
 tp_split AS (SELECT string_split(s, ',') AS f FROM tp_text WHERE s IS NOT NULL),
