@@ -47,6 +47,28 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Target bytes per scan split and per shuffle partition on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings that size scan splits and shuffle partitions for an input.
+
+    Adaptive execution can coalesce small shuffle partitions but cannot split
+    beyond the initial count, so the count starts at about one partition per
+    ``partition_bytes`` of input (at least 200, at most 200,000) and is
+    coalesced at run time; skewed join partitions are split as well.  For
+    100 TB this gives about 400,000 / 2 = 200,000 partitions of 256 MB.
+    """
+    partitions = max(200, min(200_000, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and stored tables.
 

@@ -55,3 +55,11 @@ def test_name_normalization_runs_after_counting_names(spark):
     assert python_at != -1
     # The Python step sits above the per-name aggregate, not on raw lines.
     assert "HashAggregate" in plan[python_at:]
+
+
+def test_sizing_scales_with_input():
+    from rillet.session import sizing_for
+
+    assert sizing_for(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    assert sizing_for(100 * 1024**4)["spark.sql.shuffle.partitions"] == "200000"
+    assert sizing_for(1024**4)["spark.sql.shuffle.partitions"] == "4096"
