@@ -58,7 +58,7 @@ def sizing_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict
     beyond the initial count, so the count starts at about one partition per
     ``partition_bytes`` of input (at least 200, at most 200,000) and is
     coalesced at run time; skewed join partitions are split as well.  For
-    100 TB this gives about 400,000 / 2 = 200,000 partitions of 256 MB.
+    100 TB of input the count reaches the cap of 200,000 partitions.
     """
     partitions = max(200, min(200_000, -(-input_bytes // partition_bytes)))
     return {
