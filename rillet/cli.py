@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--topic")
     parser.add_argument("--table", help="database table for database jobs")
+    parser.add_argument("--slice-column", help="integer column to read a database table in parallel slices")
     parser.add_argument("--rejects", help="quarantine table folder")
     parser.add_argument("--seed", type=int, default=42)
     parser.add_argument("--rows", type=int, help="row count for generators (batch)")
@@ -93,7 +94,7 @@ def _batch_job(spark, args):
 
     if args.job == "people-to-text":
         people = read_by_position(spark, Database(args.source), args.table or "people", ["name", "age"],
-                                  ["string", "int"], slice_column=None)
+                                  ["string", "int"], slice_column=args.slice_column)
         write_lines(rec.encode_tuple_text(people, ["name", "age"]), args.output)
         return []
     pool = spark.read.parquet(args.source)

@@ -99,10 +99,8 @@ def read_topic_records(
         if not topics:
             raise ValueError("a Kafka source needs the topics to subscribe to")
         reader = spark.readStream if streaming else spark.read
-        opts = source.reader_options(topics, starting)
-        if not streaming:
-            opts.pop("startingOffsets")
-            opts["startingOffsets"] = "earliest"
+        # A batch read covers the whole retained topic.
+        opts = source.reader_options(topics, starting if streaming else "earliest")
         if streaming and max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
         return reader.format("kafka").options(**opts).load().select(*RECORD_COLUMNS)
