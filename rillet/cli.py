@@ -27,7 +27,7 @@ def _topic_source(text: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rillet")
     parser.add_argument("job", choices=[
-        "player-totals", "dedup-player-totals", "land-topic", "topic-to-text", "score-lines-to-text",
+        "player-totals", "dedup-player-totals", "totals-to-topic", "lines-to-json-topic", "land-topic", "topic-to-text", "score-lines-to-text",
         "names-fan-out", "landed-files-to-table", "landed-files-totals", "totals-changelog",
         "points-to-database", "totals-to-database", "people-to-text", "generate-player-lines",
         "generate-numbered-lines", "generate-points", "generate-people",
@@ -60,6 +60,12 @@ def _start(spark, args):
         return jobs.player_totals(spark, _topic_source(args.source), args.output, rejects, ck,
                                   topic=args.topic or jobs.PLAYER_TOPIC,
                                   dedupe_positions=args.job == "dedup-player-totals", once=once)
+    if args.job in ("totals-to-topic", "lines-to-json-topic"):
+        from rillet.sinks.topics import batch_publisher
+
+        publisher = batch_publisher(_topic_source(args.output), args.topic or "player-totals")
+        start = jobs.totals_to_topic if args.job == "totals-to-topic" else jobs.player_lines_to_json_topic
+        return [start(spark, _topic_source(args.source), publisher, ck, once=once)]
     if args.job == "land-topic":
         return [jobs.land_topic(spark, _topic_source(args.source), args.output, ck, once=once)]
     if args.job == "topic-to-text":

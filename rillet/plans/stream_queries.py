@@ -94,18 +94,10 @@ def topic_to_text(spark: SparkSession, tables_dir: str, topic_name: str = PLAYER
 def player_lines_json_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid player lines published as JSON messages keyed by name."""
     work = new_work_dir(spark, "lines-topic")
-    records = read_topic_records(spark, topic_source(tables_dir), [PLAYER_TOPIC], streaming=True)
-    lines = rec.parse_lines(records, rec.PLAYER_FIELDS)
-    messages = lines.select(F.col("name").cast("binary").alias("key"),
-                            F.to_json(F.struct("name", "point", "xp")).alias("value"))
     out = RecordFolder(f"{work}/topic")
-    query = (
-        topic_sink.as_messages(messages, "player-json", "key", "value")
-        .writeStream.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-        .foreachBatch(lambda batch, batch_id: topic_sink.write_folder_batch(batch, out, batch_id))
-        .start()
-    )
-    run_to_end([query])
+    run_to_end([jobs.player_lines_to_json_topic(spark, topic_source(tables_dir),
+                                                topic_sink.batch_publisher(out, "player-json"),
+                                                f"{work}/checkpoint", once=True)])
     return topic_sink.read_folder_topic(spark, out).select("key", F.col("value").cast("string").alias("value"))
 
 

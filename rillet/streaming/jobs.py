@@ -128,6 +128,24 @@ def totals_to_topic(
     return _trigger(writer, once, None).start()
 
 
+def player_lines_to_json_topic(
+    spark: SparkSession,
+    source: TopicSource,
+    publish_batch,
+    checkpoint: str,
+    topic: str = PLAYER_TOPIC,
+    once: bool = False,
+) -> StreamingQuery:
+    """Publish each valid player line as a JSON message {name, point, xp}
+    keyed by name; ``publish_batch(messages, batch_id)`` sends one batch."""
+    records = read_topic_records(spark, source, [topic], streaming=True)
+    lines = rec.parse_lines(records, rec.PLAYER_FIELDS)
+    messages = lines.select(F.col("name").cast("binary").alias("key"),
+                            F.to_json(F.struct("name", "point", "xp")).alias("value"))
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish_batch)
+    return _trigger(writer, once, None).start()
+
+
 def land_topic(
     spark: SparkSession,
     source: TopicSource,

@@ -220,3 +220,17 @@ def test_database_stream_resumes_without_loss(spark, scratch):
         q.stop()
     back = read_by_position(spark, db, "people_out", ["name", "age"], ["string", "int"])
     assert back.count() == 2200 and back.distinct().count() == 2200
+
+
+def test_json_messages_decode_to_the_parsed_lines(spark):
+    from rillet.plans.stream_queries import player_lines_json_to_topic
+
+    folder = tables_dir("sf0.001")
+    published = player_lines_json_to_topic(spark, folder)
+    decoded = published.select(
+        F.col("key").cast("string").alias("key"),
+        F.from_json("value", "name string, point int, xp int").alias("m"),
+    )
+    assert decoded.where(F.col("key") != F.col("m.name")).count() == 0
+    want = rec.parse_lines(topic(spark, folder, [PLAYER_TOPIC]), rec.PLAYER_FIELDS)
+    assert sorted(decoded.select("m.*").collect()) == sorted(want.collect())
