@@ -16,12 +16,12 @@ def make_session():
         app_name="rillet-tests",
         master="local[4]",
         shuffle_partitions=4,
-        extra={
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
-            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-        },
+        extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"},
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the cluster's checkpoint folder when one is configured.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     return session
 
 
