@@ -89,23 +89,34 @@ def partition_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def _sizes(records: DataFrame, *extra: str) -> DataFrame:
+    """Distinct records with their payload size (NULL for no payload).
+
+    Sizes are taken before repeats are removed, so the shuffle carries a
+    number per record instead of the payload; repeats are identical rows,
+    so any copy's size is the record's size.
+    """
+    sized = records.select(*POSITION, *extra, F.octet_length("value").alias("size"))
+    return dedupe_records(sized)
+
+
 def hourly_volume(records: DataFrame) -> DataFrame:
     """Distinct records, payload bytes and NULL payloads per topic and hour."""
-    unique = dedupe_records(records.select(*POSITION, "value", "timestamp"))
+    unique = _sizes(records, "timestamp")
     return unique.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("bytes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"),
+        F.count(F.when(F.col("size").isNull(), 1)).alias("null_values"),
     )
 
 
 def value_sizes(records: DataFrame) -> DataFrame:
     """Payload size distribution per topic, over distinct records."""
-    unique = dedupe_records(records.select(*POSITION, "value"))
-    size = F.octet_length("value")
+    unique = _sizes(records)
+    size = F.col("size")
     return unique.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.count(F.when(size.isNull(), 1)).alias("null_values"),
         F.count(F.when(size == 0, 1)).alias("empty"),
         F.min(size).alias("min_size"),
         F.max(size).alias("max_size"),
