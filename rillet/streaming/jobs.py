@@ -86,10 +86,12 @@ def player_totals(
         )
 
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
-    records = stream()
+    parsed = rec.parse_lines(stream(), rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp"))
     if dedupe_positions:
-        records = dedupe_positions_of(records, ["partition", "offset"], redelivery_horizon)
-    parsed = rec.parse_lines(records, rec.PLAYER_FIELDS)
+        # Repeats are identical rows, so de-duplicating parsed lines by
+        # position equals de-duplicating the records; the shuffle and the
+        # state then hold positions of valid lines only, not payloads.
+        parsed = dedupe_positions_of(parsed, ["partition", "offset"], redelivery_horizon)
     totals = group_sums(parsed, count_as="lines" if dedupe_positions else None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
