@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, help="row count for generators (batch)")
     parser.add_argument("--rate", type=int, help="rows per second for generators (stream)")
     parser.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
+    parser.add_argument("--redelivery-horizon",
+                        help="bound de-duplication state to this event-time horizon, e.g. '2 hours'")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
@@ -59,7 +61,8 @@ def _start(spark, args):
     if args.job in ("player-totals", "dedup-player-totals"):
         return jobs.player_totals(spark, _topic_source(args.source), args.output, rejects, ck,
                                   topic=args.topic or jobs.PLAYER_TOPIC,
-                                  dedupe_positions=args.job == "dedup-player-totals", once=once)
+                                  dedupe_positions=args.job == "dedup-player-totals", once=once,
+                                  redelivery_horizon=args.redelivery_horizon)
     if args.job in ("totals-to-topic", "lines-to-json-topic"):
         from rillet.sinks.topics import batch_publisher
 
