@@ -234,3 +234,18 @@ def test_json_messages_decode_to_the_parsed_lines(spark):
     assert decoded.where(F.col("key") != F.col("m.name")).count() == 0
     want = rec.parse_lines(topic(spark, folder, [PLAYER_TOPIC]), rec.PLAYER_FIELDS)
     assert sorted(decoded.select("m.*").collect()) == sorted(want.collect())
+
+
+def test_bounded_dedupe_state_gives_the_same_totals_within_the_horizon(spark, scratch):
+    src = f"{scratch}/topic"
+    _split_topic(spark, src, 2, redeliver=True)
+    flat = _as_flat_folder(src)
+    out = f"{scratch}/totals"
+    _run(jobs.player_totals(spark, RecordFolder(flat), out, f"{scratch}/rejects", f"{scratch}/ck",
+                            dedupe_positions=True, once=True, max_files_per_trigger=1,
+                            redelivery_horizon="3650 days"))
+    got = latest_per_key(read_batches(spark, out), ["name"]).select("name", "lines", "sum_point", "sum_xp")
+    unique = topic(spark, tables_dir("sf0.01"), [PLAYER_TOPIC]).dropDuplicates(["partition", "offset"])
+    want = group_sums(rec.parse_lines(unique, rec.PLAYER_FIELDS), count_as="lines").select(
+        "name", "lines", "sum_point", "sum_xp")
+    assert sorted(got.collect()) == sorted(want.collect())
