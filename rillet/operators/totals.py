@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scans import auto_bucket_seconds, running_sums, time_bucket
+from rillet.session import materialize
 
 PLAYER_SUMS = {"sum_point": "point", "sum_xp": "xp"}
 
@@ -50,9 +51,13 @@ def totals_changelog(
     changes a total gives ``-U`` with the totals before it and ``+U`` with the
     totals after it; a row that changes nothing gives no row.  Output columns:
     ``carry`` columns of the causing row, ``op``, ``key`` and the totals.
+
+    The input feeds three steps (its size, the bucket totals and the scan),
+    so only the needed columns are computed once and checkpointed.
     """
     outs = list(values)
     ins = [values[o] for o in outs]
+    df = materialize(df.select(*dict.fromkeys([*carry, key, *order, *ins])))
     if bucket_seconds is None:
         bucket_seconds = auto_bucket_seconds(df, order[0])
     scanned = running_sums(df, [key], time_bucket(F.col(order[0]), bucket_seconds), order, ins)
