@@ -23,7 +23,7 @@ from rillet.plans.tables import (
     table,
     topic,
 )
-from rillet.session import new_work_dir
+from rillet.session import materialize, new_work_dir
 from rillet.sinks.text import read_lines
 
 POSITION = ("partition", "offset")
@@ -282,14 +282,14 @@ def approx_point_quantiles_per_name(spark: SparkSession, tables_dir: str, accura
 def approx_heavy_players(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Names holding at least ``min_share`` of valid player lines.
 
-    The number of valid lines is computed first (one scalar); counts per name
-    are pre-aggregated in every task, so the shuffle carries one row per
-    (task, name).  The counts are exact, well inside the error a heavy-hitter
+    Counts per name are pre-aggregated in every task, so the shuffle carries
+    one row per (task, name); they are stored once, and the number of valid
+    lines (one scalar) is summed from them rather than from the lines.  The counts are exact, well inside the error a heavy-hitter
     sketch would be allowed.
     """
     lines = player_lines(spark, tables_dir, keep=())
-    total = lines.count()
-    counts = lines.groupBy("name").agg(F.count(F.lit(1)).alias("lines"))
+    counts = materialize(lines.groupBy("name").agg(F.count(F.lit(1)).alias("lines")))
+    total = counts.agg(F.sum("lines")).first()[0] or 0
     heavy = counts.where(F.col("lines") >= F.lit(min_share * total))
     return heavy.select(
         "name",
