@@ -9,6 +9,8 @@ checkpoint, so a restart neither rereads nor skips a file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,11 @@ def read_landed_files(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
-    prefix = root.rstrip("/").split("://", 1)[-1]
-    relative = F.regexp_replace(F.regexp_replace("_path", r"^[a-zA-Z]+:(//[^/]*)?", ""), "^" + _quote(prefix) + "/", "")
+    prefix = re.sub(r"^[a-zA-Z]+:(//[^/]*)?", "", root.rstrip("/"))
+    without_scheme = F.regexp_replace("_path", r"^[a-zA-Z]+:(//[^/]*)?", "")
+    relative = F.regexp_replace(without_scheme, r"^\Q" + prefix + r"\E/", "")
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(
         relative.alias("file_path"), "file_modified", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "value")
     )
     return lines.select("file_path", "file_modified", (F.col("_pos") + 1).alias("line_no"), "value")
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
