@@ -115,7 +115,8 @@ def totals_to_topic(
 ) -> StreamingQuery:
     """Publish the changed totals of each micro-batch as JSON messages keyed
     by name.  ``publish_batch(messages, batch_id)`` sends one batch of
-    (key, value) rows; totals only grow within a key across batches."""
+    (key, value) rows.  A key's later messages carry the totals of a longer
+    prefix of the input, so the last message per key is the current total."""
     records = read_topic_records(spark, source, [topic], streaming=True, max_files_per_trigger=max_files_per_trigger)
     totals = group_sums(rec.parse_lines(records, rec.PLAYER_FIELDS))
 
