@@ -122,3 +122,42 @@ def test_status_tagging_matches_parse_and_rejects(lines):
     rejected = tagged.where("status = 'rejected'").select("offset", "raw", "reason")
     assert sorted(parsed.collect()) == sorted(rec.parse_lines(lines, keep=["offset"]).collect())
     assert sorted(rejected.collect(), key=repr) == sorted(rec.line_rejects(lines, keep=["offset"]).collect(), key=repr)
+
+
+INT32 = range(-(2**31), 2**31)
+
+
+def python_rules(line):
+    """The line rules written plainly in Python, as the test's own statement."""
+    import re
+
+    if line is None:
+        return None, "null_value"
+    fields = line.split(",")
+    kept = line.rstrip(",").split(",") if line.rstrip(",") else []
+    if line == "" or len(kept) < 3:
+        return None, "too_few_fields"
+    shaped = [re.fullmatch(r"[+-]?[0-9]+", f) is not None for f in fields[1:3]]
+    if not all(shaped):
+        return None, "not_integer"
+    values = [int(f) for f in fields[1:3]]
+    if not all(v in INT32 for v in values):
+        return None, "out_of_range"
+    return (fields[0], values[0], values[1]), None
+
+
+# Random lines made up for the test from an alphabet chosen to hit the rules.
+alphabet = st.sampled_from(["0", "1", "7", "9", "+", "-", ",", " ", "a", "\r", "\n", "٥", "é", "2147483648"])
+line_text = st.lists(alphabet, max_size=14).map("".join)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(line_text, min_size=1, max_size=30))
+def test_parser_matches_plain_rules(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    parsed = {r.i: (r.name, r.point, r.xp) for r in rec.parse_lines(df, keep=["i"]).collect()}
+    reasons = {r.i: r.reason for r in rec.line_rejects(df, keep=["i"]).collect()}
+    for i, line in enumerate(lines):
+        want, reason = python_rules(line)
+        assert parsed.get(i) == want, (line, parsed.get(i), want)
+        assert reasons.get(i) == reason, (line, reasons.get(i), reason)
