@@ -2,6 +2,9 @@
 
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from rillet.functions.json_messages import decode_point_message
@@ -46,3 +49,61 @@ def test_point_message_text_and_escaping(spark):
 def test_json_object_keeps_nulls(spark):
     df = spark.createDataFrame([(None, 1)], "name string, point int")
     assert json.loads(rec.encode_json(df, ["name", "point"]).first().value) == {"name": None, "point": 1}
+
+
+def python_decode(payload):
+    """The decoding rules written plainly with Python's json module."""
+    if payload is None:
+        return None
+    try:
+        text = payload.decode("utf-8")
+
+        def refuse(_name):
+            raise ValueError("not JSON")
+
+        obj = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    name, point = obj.get("name"), obj.get("point")
+    if not isinstance(name, str) or isinstance(point, bool) or not isinstance(point, int):
+        return None
+    if not -(2**31) <= point < 2**31:
+        return None
+    return name, point
+
+
+
+# Payloads made up for the test from fragments that hit the decoding rules.
+names = st.sampled_from(['"Mina"', '""', '"a\\"b"', '"\\u00e9"', "null", "12", "true", '["x"]'])
+points = st.sampled_from(["7", "-3", "0", "-0", "7.0", "1e2", '"7"', "2147483647", "2147483648", "-2147483649",
+                          "null", "false", "99999999999999999999"])
+extras = st.sampled_from(["", ', "extra": [1, 2]', ', "point": 5', ', "x": {"y": null}'])
+tails = st.sampled_from(["", " ", "  \n", " tail", "}", ",{}"])
+
+
+@st.composite
+def payloads(draw):
+    body = "{" + '"name": ' + draw(names) + ', "point":' + draw(points) + draw(extras) + "}"
+    text = " " * draw(st.integers(0, 2)) + body + draw(tails)
+    cut = draw(st.integers(0, len(text)))
+    if draw(st.booleans()):
+        text = text[:cut]
+    return text.encode("utf-8")
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(payloads(), min_size=1, max_size=25))
+def test_decoder_matches_python_json(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    msg = decode_point_message(F.col("value"))
+    got = {r.i: (r.name, r.point) for r in
+           df.where(msg.ok).select("i", msg.name.alias("name"), msg.point.alias("point")).collect()}
+    for i, v in enumerate(values):
+        text = v.decode("utf-8")
+        if text.count('"point"') > 1:
+            # Repeated keys are refused here; Python keeps the last one.
+            assert i not in got
+            continue
+        assert got.get(i) == python_decode(v), (v, got.get(i), python_decode(v))
