@@ -81,3 +81,20 @@ def test_late_files_skip_invalid_dates(spark):
     df = spark.createDataFrame(rows, "file_path string, file_modified timestamp, line_no int, value string")
     got = [(r.file_path, r.days_late, r.lines) for r in landed.late_files(df).collect()]
     assert got == [("p/dt=2026-03-01/a.csv", 2, 1)]
+
+
+def test_partials_of_later_files_merge_to_direct_totals(spark, scratch):
+    from rillet.operators.totals import group_sums, merge_partials, partial_totals
+
+    lines = spark.read.parquet(f"{tables_dir('sf0.01')}/line_files.parquet")
+    parsed = rec.parse_lines(lines, keep=("file_path",))
+    first = parsed.where(F.col("file_path") < "landing/player-lines/dt=2026-03-15")
+    later = parsed.where(F.col("file_path") >= "landing/player-lines/dt=2026-03-15")
+    path = f"{scratch}/partials"
+    partial_totals(first, ["file_path"]).write.parquet(path)
+    partial_totals(later, ["file_path"]).write.mode("append").parquet(path)
+    merged = merge_partials(spark.read.parquet(path), "file_path")
+    direct = group_sums(parsed, count_as="lines").join(
+        parsed.groupBy("name").agg(F.count_distinct("file_path").alias("files")), "name")
+    assert sorted(merged.select("name", "sum_point", "sum_xp", "lines", "files").collect()) == \
+        sorted(direct.select("name", "sum_point", "sum_xp", "lines", "files").collect())
