@@ -249,3 +249,29 @@ def test_bounded_dedupe_state_gives_the_same_totals_within_the_horizon(spark, sc
     want = group_sums(rec.parse_lines(unique, rec.PLAYER_FIELDS), count_as="lines").select(
         "name", "lines", "sum_point", "sum_xp")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_changelog_continues_after_restart(spark, scratch):
+    records = topic(spark, tables_dir("sf0.01"), [PLAYER_TOPIC])
+    day = F.to_date("timestamp")
+    days = sorted(r[0] for r in records.select(day).distinct().collect())[:4]
+    flat = f"{scratch}/by-day"
+    os.makedirs(flat)
+    out, ck = f"{scratch}/changes", f"{scratch}/ck"
+    for i, d in enumerate(days):
+        records.where(day == d).coalesce(1).write.parquet(f"{scratch}/d{i:02d}")
+        for f in os.listdir(f"{scratch}/d{i:02d}"):
+            if f.endswith(".parquet"):
+                os.link(f"{scratch}/d{i:02d}/{f}", f"{flat}/{i:02d}-{f}")
+        if i in (1, 3):
+            # Two runs: the second resumes from the checkpointed totals.
+            _run([jobs.totals_changelog_stream(spark, RecordFolder(flat), out, ck, once=True, max_files_per_trigger=1)])
+    got = spark.read.parquet(out)
+    batch = totals_changelog(rec.parse_lines(read_topic_records(spark, RecordFolder(flat), [PLAYER_TOPIC]),
+                                             rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp")))
+    assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_totals_of_empty_input_are_empty(spark):
+    empty = spark.createDataFrame([], "name string, point int, xp int")
+    assert group_sums(empty).count() == 0
