@@ -12,6 +12,7 @@ from rillet.functions.lines import decode_utf8, is_utf8
 from rillet.functions.time import utc_date
 from rillet.operators import records as rec
 from rillet.operators import topic_health as health
+from rillet.operators.joins import enrich
 from rillet.operators.totals import group_sums, totals_changelog, weighted_mean
 from rillet.plans.tables import (
     NAMES_TOPIC,
@@ -56,12 +57,13 @@ def filter_player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_lines_with_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid player line joined to every people row of the same name.
 
-    A sort-merge join on name; adaptive execution splits the partition of a
-    hot name, or broadcasts the people side when it turns out small.
+    The people table is broadcast when its counted size allows; otherwise a
+    shuffle join, where adaptive execution splits the partition of a hot
+    name.
     """
     lines = player_lines(spark, tables_dir, keep=POSITION)
     people = table(spark, tables_dir, "people").where(F.col("name").isNotNull())
-    joined = lines.join(people.select("name", "age"), "name")
+    joined = enrich(lines, people.select("name", "age"), ["name"])
     return joined.select(
         "partition", "offset", "name", "point", "xp", F.coalesce("age", F.lit(0)).alias("age")
     )
@@ -74,8 +76,8 @@ def players_without_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     row per name.
     """
     counts = player_lines(spark, tables_dir, keep=()).groupBy("name").agg(F.count(F.lit(1)).alias("lines"))
-    people = table(spark, tables_dir, "people").select("name").where(F.col("name").isNotNull())
-    return counts.join(people, "name", "left_anti")
+    people = table(spark, tables_dir, "people").select("name").where(F.col("name").isNotNull()).distinct()
+    return enrich(counts, people, ["name"], how="left_anti")
 
 
 def total_score_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
