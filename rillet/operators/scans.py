@@ -28,6 +28,12 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+# The key columns packed in one struct: never NULL itself, and equal when all
+# fields are equal, NULL fields included, so NULL keys group and join like
+# any other key while the join stays a plain equi-join.
+KEY = "_key"
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -44,24 +50,24 @@ def running_sums(
     """
     keys = list(keys)
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
-    per_bucket = rows.groupBy(*keys, b).agg(
+    rows = df.withColumn(b, bucket).withColumn(KEY, F.struct(*keys))
+    per_bucket = rows.groupBy(KEY, b).agg(
         *[F.sum(F.col(v).cast("long")).alias(f"_bt_{v}") for v in values],
         F.count(F.lit(1)).alias("_bt_n"),
     )
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(KEY).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
-        *keys,
+        KEY,
         b,
         *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_base_{v}") for v in values],
         F.coalesce(F.sum("_bt_n").over(before), F.lit(0)).alias("_base_n"),
     )
     inside = (
-        Window.partitionBy(*keys, b)
+        Window.partitionBy(KEY, b)
         .orderBy(*_cols(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = rows.join(carry, [*keys, b])
+    joined = rows.join(carry, [KEY, b])
     out = joined.select(
         *df.columns,
         *[(F.col(f"_base_{v}") + F.sum(F.col(v).cast("long")).over(inside)).alias(f"run_{v}") for v in values],
@@ -89,22 +95,23 @@ def prior_value(
     b = "_bucket"
     is_cand = candidate if candidate is not None else F.lit(True)
     rows = df.withColumn(b, bucket).withColumn("_val", value).withColumn("_cand", is_cand)
+    rows = rows.withColumn(KEY, F.struct(*keys))
     order_key = F.struct(*order)
     rows = rows.withColumn("_ord", order_key)
     # One aggregate per (key, bucket): the value of its last candidate row
     # (NULL when the bucket has none), then carried over the key's buckets.
-    per_bucket = rows.groupBy(*keys, b).agg(
+    per_bucket = rows.groupBy(KEY, b).agg(
         F.max_by(F.col("_val"), F.when(F.col("_cand"), F.col("_ord"))).alias("_last")
     )
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, b, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    before = Window.partitionBy(KEY).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(KEY, b, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
     inside = (
-        Window.partitionBy(*keys, b)
+        Window.partitionBy(KEY, b)
         .orderBy(F.col("_ord"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     earlier = F.last(F.when(F.col("_cand"), F.col("_val")), ignorenulls=True).over(inside)
-    joined = rows.join(carry, [*keys, b])
+    joined = rows.join(carry, [KEY, b])
     return joined.select(*df.columns, F.coalesce(earlier, F.col("_carry")).alias(out))
 
 
@@ -131,13 +138,13 @@ def prior_max(
     within a key."""
     keys = list(keys)
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
-    per_bucket = rows.groupBy(*keys, b).agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, b, F.max("_bmax").over(before).alias("_carry"))
-    inside = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn(b, bucket).withColumn(KEY, F.struct(*keys))
+    per_bucket = rows.groupBy(KEY, b).agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(KEY).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(KEY, b, F.max("_bmax").over(before).alias("_carry"))
+    inside = Window.partitionBy(KEY, b).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.max(value).over(inside)
-    joined = rows.join(carry, [*keys, b])
+    joined = rows.join(carry, [KEY, b])
     return joined.select(*df.columns, F.greatest(earlier, F.col("_carry")).alias(out))
 
 

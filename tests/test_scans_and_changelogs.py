@@ -118,3 +118,11 @@ def test_snapshots_to_changelog(spark):
     ], "batch_id bigint, name string, sum_point bigint, sum_xp bigint, event_time timestamp")
     got = sorted(tuple(r) for r in cl.snapshots_to_changelog(snaps, bucket_width=1).collect())
     assert got == [(0, "+I", "a", 1, 1), (2, "+U", "a", 3, 2), (2, "-U", "a", 1, 1), (5, "+I", "b", 7, 7)]
+
+
+def test_null_keys_keep_their_rows(spark):
+    df = spark.createDataFrame([(None, 1, BASE, 5), (None, 2, BASE, 7), ("a", 3, BASE, 1)],
+                               "name string, offset bigint, timestamp timestamp, point int")
+    out = running_sums(df, ["name"], time_bucket(F.col("timestamp"), 60), ["timestamp", "offset"], ["point"])
+    got = sorted((r.name or "", r.offset, r.run_point) for r in out.collect())
+    assert got == [("", 1, 5), ("", 2, 12), ("a", 3, 1)]
