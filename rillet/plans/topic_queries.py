@@ -386,11 +386,6 @@ def export_player_lines_csv(spark: SparkSession, tables_dir: str, work_dir: str
     return read_lines(spark, f"{work_dir}/text")
 
 
-def names_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Names-topic records with a payload, decoded (invalid UTF-8 as U+FFFD)."""
-    records = topic(spark, tables_dir, [NAMES_TOPIC]).where(F.col("value").isNotNull())
-    return records.select("partition", "offset", decode_utf8(F.col("value")).alias("name"))
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return, over the tables
