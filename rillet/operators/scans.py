@@ -168,3 +168,33 @@ def auto_bucket_seconds(df: DataFrame, ts: str, bucket_rows: int = BUCKET_ROWS,
     span_seconds = (hi - lo) / 1e6 + 1
     hot_rows = max(rows * hot_share, 1.0)
     return max(1, int(span_seconds * bucket_rows / hot_rows))
+
+
+def ranged_running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    bucket_rows: int = BUCKET_ROWS,
+) -> DataFrame:
+    """:func:`running_sums` with buckets of bounded size, whatever the data.
+
+    Rows are range-partitioned on (key, order, row id) into about
+    ``rows / bucket_rows`` contiguous ranges, from a sample of the data, and
+    each range becomes a bucket.  A hot key spans many ranges, and so does a
+    burst of one key's rows at one instant or a record delivered very many
+    times (copies are told apart by a row id fixed in the checkpoint).  The
+    bucket numbers are frozen with a checkpoint, then the carry and in-bucket
+    scan run as in :func:`running_sums`.
+    """
+    from rillet.session import materialize
+
+    keys = list(keys)
+    with_id = materialize(df.withColumn("_rid", F.monotonically_increasing_id()))
+    rows_total = with_id.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, -(-rows_total // bucket_rows))
+    ranged = with_id.repartitionByRange(ranges, *keys, *order, "_rid")
+    bucketed = materialize(ranged.withColumn("_range", F.spark_partition_id().cast("long")))
+    out = running_sums(bucketed, keys, F.col("_range"), [*order, "_rid"], values)
+    return out.drop("_rid", "_range")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scans import auto_bucket_seconds, running_sums, time_bucket
+from rillet.operators.scans import ranged_running_sums, running_sums, time_bucket
 from rillet.session import materialize
 
 PLAYER_SUMS = {"sum_point": "point", "sum_xp": "xp"}
@@ -44,23 +44,24 @@ def totals_changelog(
 ) -> DataFrame:
     """The per-record changelog of running totals, as a batch job.
 
-    Rows are applied per ``key`` in ``order``; ``order[0]`` is a timestamp
-    used to bucket the scan (see :mod:`rillet.operators.scans`); by default
-    the width is sized from the data with :func:`auto_bucket_seconds`.  A key's
-    first row gives ``+I`` with the totals after it; each later row that
-    changes a total gives ``-U`` with the totals before it and ``+U`` with the
-    totals after it; a row that changes nothing gives no row.  Output columns:
+    Rows are applied per ``key`` in ``order``.  By default the ordered scan
+    uses range buckets of bounded size (:func:`ranged_running_sums`), so
+    neither a hot key nor a burst of rows at one instant lands in one task;
+    with ``bucket_seconds`` it uses fixed time buckets of ``order[0]`` (a
+    timestamp) instead, which skips the range sampling.  A key's first row
+    gives ``+I`` with the totals after it; each later row that changes a
+    total gives ``-U`` with the totals before it and ``+U`` with the totals
+    after it; a row that changes nothing gives no row.  Output columns:
     ``carry`` columns of the causing row, ``op``, ``key`` and the totals.
-
-    The input feeds three steps (its size, the bucket totals and the scan),
-    so only the needed columns are computed once and checkpointed.
     """
     outs = list(values)
     ins = [values[o] for o in outs]
-    df = materialize(df.select(*dict.fromkeys([*carry, key, *order, *ins])))
+    needed = df.select(*dict.fromkeys([*carry, key, *order, *ins]))
     if bucket_seconds is None:
-        bucket_seconds = auto_bucket_seconds(df, order[0])
-    scanned = running_sums(df, [key], time_bucket(F.col(order[0]), bucket_seconds), order, ins)
+        scanned = ranged_running_sums(needed, [key], order, ins)
+    else:
+        # The input feeds the bucket totals and the scan, so it is computed once.
+        scanned = running_sums(materialize(needed), [key], time_bucket(F.col(order[0]), bucket_seconds), order, ins)
     after = [F.col(f"run_{v}") for v in ins]
     before = [F.col(f"run_{v}") - F.col(v).cast("long") for v in ins]
     changed = F.lit(False)

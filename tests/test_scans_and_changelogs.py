@@ -126,3 +126,26 @@ def test_null_keys_keep_their_rows(spark):
     out = running_sums(df, ["name"], time_bucket(F.col("timestamp"), 60), ["timestamp", "offset"], ["point"])
     got = sorted((r.name or "", r.offset, r.run_point) for r in out.collect())
     assert got == [("", 1, 5), ("", 2, 12), ("a", 3, 1)]
+
+
+def test_ranged_running_sums_split_bursts_and_copies(spark):
+    from rillet.operators.scans import ranged_running_sums
+
+    rows = _records(2000, seed=9)
+    # A burst: many rows of the hot name at one instant, and one record
+    # delivered many times (identical rows).
+    rows += [(1, 10_000 + i, BASE, "hot", i % 50, 1) for i in range(400)]
+    rows += [(2, 20_000, BASE, "hot", 3, 3)] * 300
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = ranged_running_sums(df, ["name"], ["timestamp", "partition", "offset"], ["point", "xp"], bucket_rows=50)
+    got = out.toPandas()
+    assert len(got) == len(rows)
+    # Running totals per name: the last one equals the total, and each row's
+    # total minus its own value is the total before it (some earlier row's).
+    for name, g in got.groupby("name"):
+        g = g.sort_values("run_n")
+        assert list(g["run_n"]) == list(range(1, len(g) + 1))
+        assert g["run_point"].iloc[-1] == g["point"].sum()
+        assert (g["run_point"].diff().fillna(g["run_point"].iloc[0]) == g["point"]).all()
+        keys = list(zip(g["timestamp"], g["partition"], g["offset"]))
+        assert keys == sorted(keys)
