@@ -43,3 +43,16 @@ def lists(values, lengths, kind: pa.DataType) -> pa.ListArray:
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, text, label): at most ``rows`` labelled documents, by the hash of their key.
+
+    Rows without a key or label are left out; of repeated keys, the texts stay.
+    The label side holds at most ``rows`` rows of a few bytes, so it is broadcast.
+    """
+    from pyspark.sql import functions as F
+
+    found = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
+    found = found.orderBy(F.xxhash64("key"), "key").limit(rows)
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(found), "key")
