@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,33 @@ def _downward(links: DataFrame) -> DataFrame:
 
 def _checksum(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) between items that share a bucket.
+
+    ``members`` has the columns item (long) and bucket.  Each item is paired
+    with its bucket's smallest and largest item only, so pairs grow with the
+    items whatever the size of a bucket; ``confirm`` keeps the pairs (a, b) that
+    hold.  Items that match neither go on among themselves until no bucket
+    holds two.
+    """
+    members, links = shared_buckets(members), None
+    while True:
+        pairs = members.select("item", F.explode(F.array("low", "high")).alias("end")).where("item <> end")
+        pairs = pairs.select(F.least("item", "end").alias("a"), F.greatest("item", "end").alias("b")).distinct()
+        found = stored(confirm(pairs), "confirmed")
+        links = found if links is None else links.union(found)
+        rest = members.where("item <> low and item <> high")
+        for end in ("low", "high"):
+            same = (F.least("item", end) == F.col("a")) & (F.greatest("item", end) == F.col("b"))
+            rest = rest.join(found, same, "left_anti")
+        members = shared_buckets(rest.select("item", "bucket"))
+        if members.isEmpty():
+            return links
+
+
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, item, low, high): the members of buckets with two items at least, and the bucket's ends."""
+    ends = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
+    return stored(members.join(ends, "bucket"), "buckets")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.common import lists, small_batches, stored, texts_of
-from rillet.llm.components import components
+from rillet.llm.components import bucket_links, components, shared_buckets
 
 # 32 bands of 5 bins: pairs at similarity 0.8 share a band but for 3 in a million.
 BANDS, WIDTH = 32, 5
@@ -148,34 +148,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
 
 def _links(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) between different shingle sets."""
-    members = _shared(sets.select("set_id", F.explode("bands").alias("bucket")))
-    wanted = members.select("set_id").distinct().join(sets.select("set_id", "text_key"), "set_id")
+    members = shared_buckets(sets.select(F.col("set_id").alias("item"), F.explode("bands").alias("bucket"))).select("item", "bucket")
+    # The full sets of all that share a bucket, made once for every comparison.
+    wanted = members.select(F.col("item").alias("set_id")).distinct().join(sets.select("set_id", "text_key"), "set_id")
     full = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
     full = stored(full.select("set_id", shingle_set(F.col("text"), words).alias("shingles")), "shingles")
-    links = None
-    while True:
-        pairs = members.select("set_id", F.explode(F.array("low", "high")).alias("end")).where("set_id <> end")
-        pairs = pairs.select(F.least("set_id", "end").alias("a"), F.greatest("set_id", "end").alias("b")).distinct()
-        found = stored(_confirmed(pairs, full, percent), "confirmed")
-        links = found if links is None else links.union(found)
-        # Members that match neither end of their bucket are compared anew.
-        rest = members.where("set_id <> low and set_id <> high")
-        for end in ("low", "high"):
-            same = (F.least("set_id", end) == F.col("a")) & (F.greatest("set_id", end) == F.col("b"))
-            rest = rest.join(found, same, "left_anti")
-        members = _shared(rest.select("set_id", "bucket"))
-        if members.isEmpty():
-            return links
-
-
-def _shared(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold two sets at least, with the bucket's ends."""
-    ends = members.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    return stored(members.join(ends, "bucket"), "buckets")
-
-
-def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar."""
     a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    return pairs.join(a, "a").join(b, "b").where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
+    return bucket_links(members, lambda pairs: pairs.join(a, "a").join(b, "b").where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b"))
