@@ -21,12 +21,12 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(TEXTS_PER_BATCH))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder in the cluster's shared checkpoint folder
     and return the stored table: later steps read files instead of repeating
-    the work, also after an executor is lost."""
+    the work, also after an executor is lost.  ``options`` go to the Parquet writer."""
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -92,8 +92,8 @@ def _exact_sum(x: Column) -> Column:
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, limit: int = 2, source: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
     """Copies of each document in a mix of the sources.
 
-    Returns a row for each row of ``docs``: the key, size (words), source_size,
-    target (the words wanted from its source), copies (0 to ``limit``) and
+    Returns a row for each row of ``docs``: the key, text_key (a hash of the
+    text), size (words), source_size, target (the words wanted from its source), copies (0 to ``limit``) and
     taken (size times copies).  Documents without words get no copies.  The
     result depends on the rows alone, not on their order or partitions.
     """
@@ -107,14 +107,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     per = per.alias("p").join(parts.alias("q"), F.col("p.source").eqNullSafe(F.col("q.source"))).select("p.*", "parts")
     found = rows.alias("r").join(per.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
     found = found.select("key", "tie", "size", "source_size", "target", "r.source", rate.alias("rate"), F.pmod(F.xxhash64("key", "tie"), F.col("parts")).alias("part"))
-    found = found.groupBy("source", "part").applyInPandas(_round, "key long, size long, source_size long, target double, copies int")
-    return found.select(F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    found = found.groupBy("source", "part").applyInPandas(_round, "key long, tie long, size long, source_size long, target double, copies int")
+    return found.select(F.col("key").alias(key), F.col("tie").alias("text_key"), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def _round(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values(["size", "key", "tie"], ascending=[False, True, True], kind="stable")
     group["copies"] = rounded(group["size"].to_numpy(), group["rate"].to_numpy())
-    return group[["key", "size", "source_size", "target", "copies"]]
+    return group[["key", "tie", "size", "source_size", "target", "copies"]]
 
 
 def rounded(size: np.ndarray, rate: np.ndarray) -> np.ndarray:
