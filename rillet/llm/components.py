@@ -44,31 +44,39 @@ def _checksum(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], rounds: int = 4) -> DataFrame:
     """Links (a, b) between items that share a bucket.
 
-    ``members`` has the columns item (long) and bucket.  Each item is paired
-    with its bucket's smallest and largest item only, so pairs grow with the
-    items whatever the size of a bucket; ``confirm`` keeps the pairs (a, b) that
-    hold.  Items that match neither go on among themselves until no bucket
-    holds two.
+    ``members`` has the columns item (long) and bucket.  In each round every
+    bucket has one hub, and only pairs with the hub are compared, so pairs grow
+    with the items whatever the size of a bucket; ``confirm`` keeps the pairs
+    (a, b) that hold.  The first hub is the item that meets most others over
+    all its buckets: in a family of edited copies, the text that they stem
+    from.  Later hubs are items that have matched none before, and meet all
+    that aren't tied to them yet.  Buckets whose items are all tied drop out.
+    A pair meets unless, in every bucket that it shares, ``rounds`` other items
+    have been hubs before it.
     """
-    members, links = shared_buckets(members), None
-    while True:
-        pairs = members.select("item", F.explode(F.array("low", "high")).alias("end")).where("item <> end")
-        pairs = pairs.select(F.least("item", "end").alias("a"), F.greatest("item", "end").alias("b")).distinct()
+    members, links = shared_buckets(members).withColumn("root", F.col("item")).withColumn("past", F.lit(False)), None
+    for _ in range(rounds):
+        popular = members.groupBy("item").agg(F.sum("size").alias("met"))
+        alone = (F.col("root") == F.col("item")) & ~F.col("past")
+        hubs = members.join(popular, "item").groupBy("bucket").agg(F.max(F.struct(alone.alias("alone"), "met", "item", "root")).alias("hub"))
+        hubs = hubs.where("hub.alone").select("bucket", F.col("hub.item").alias("hub"), F.col("hub.root").alias("to"))
+        members = stored(members.join(hubs, "bucket"), "hubs")
+        pairs = members.where("root <> to").select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
         found = stored(confirm(pairs), "confirmed")
         links = found if links is None else links.union(found)
-        rest = members.where("item <> low and item <> high")
-        for end in ("low", "high"):
-            same = (F.least("item", end) == F.col("a")) & (F.greatest("item", end) == F.col("b"))
-            rest = rest.join(found, same, "left_anti")
-        members = shared_buckets(rest.select("item", "bucket"))
+        same = (F.least("item", "hub") == F.col("a")) & (F.greatest("item", "hub") == F.col("b"))
+        tied = members.join(found, same, "left").select("bucket", "item", "size", F.when(F.col("a").isNotNull(), F.col("to")).otherwise(F.col("root")).alias("root"), (F.col("past") | (F.col("item") == F.col("hub"))).alias("past"))
+        open_ = tied.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+        members = stored(tied.join(open_, "bucket"), "buckets")
         if members.isEmpty():
-            return links
+            break
+    return links
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """(bucket, item, low, high): the members of buckets with two items at least, and the bucket's ends."""
-    ends = members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    return stored(members.join(ends, "bucket"), "buckets")
+    """(bucket, item, size): the members of buckets with two items at least."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(members.join(sizes, "bucket").select("bucket", "item", "size"), "buckets")

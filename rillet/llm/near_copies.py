@@ -4,10 +4,9 @@ One-permutation MinHash: the hashes of a document's shingles fall into bins by
 value, and the smallest of each bin is kept.  Empty bins take the value of
 another bin, which each bin looks for in an order of its own, so short texts
 compare as well as long ones.  Bands of bins give buckets; in each bucket the
-documents are paired with its smallest and largest member only, never with
-each other, so pairs grow with the documents whatever the size of a bucket.
-Every pair is confirmed on the full shingle sets.  Members that matched
-neither go on among themselves until no bucket holds two.
+documents are paired with a few hubs only, never with each other, so pairs grow
+with the documents whatever the size of a bucket.  Pairs whose bins make the
+wanted similarity possible are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -67,36 +66,60 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def bands(hashes: np.ndarray) -> np.ndarray:
-    """One bucket key for each band of a sorted, non-empty shingle set."""
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of each bin of a sorted, non-empty shingle set."""
     first = np.searchsorted(hashes, _EDGES)
     filled = first < np.append(first[1:], len(hashes))
-    lowest = hashes[np.minimum(first, len(hashes) - 1)]
-    if not filled.all():
-        source = _ROUTES[np.arange(BINS), filled[_ROUTES].argmax(axis=1)]
-        lowest = lowest[source]
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in lowest.reshape(BANDS, WIDTH).T:
-        keys = mixed(keys * np.uint64(3) + column)
+    empty = np.flatnonzero(~filled)
+    if len(empty):
+        routes = _ROUTES[empty]
+        first[empty] = first[routes[np.arange(len(empty)), filled[routes].argmax(axis=1)]]
+    return hashes[first]
+
+
+def bands(signatures: np.ndarray) -> np.ndarray:
+    """One bucket key for each band of each row."""
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(signatures), BANDS))
+    for i in range(WIDTH):
+        keys = mixed(keys * np.uint64(3) + signatures[:, i::WIDTH])
     return keys.view(np.int64)
 
 
 def sketch(text: Column, words: int) -> Column:
-    """A struct: n (shingles), set_id (a hash of the set, null if empty), bands."""
+    """A struct: n (shingles), set_id (a hash of the set, null if empty), bands
+    and bins (16 bits of each bin's smallest hash)."""
 
     def run(texts: pa.Array) -> pa.Array:
         import xxhash
 
-        sizes, ids, keys = [], [], []
+        sizes, ids, found = [], [], []
         for text in texts_of(texts):
-            found = shingles(text, words)
-            sizes.append(len(found))
-            ids.append(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64).item() if len(found) else None)
-            keys.append(bands(found) if len(found) else found.view(np.int64))
-        buckets = lists(np.concatenate(keys) if keys else [], list(map(len, keys)), pa.int64())
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), buckets], ["n", "set_id", "bands"])
+            hashes = shingles(text, words)
+            sizes.append(len(hashes))
+            ids.append(xxhash.xxh3_64_intdigest(hashes) - (1 << 63) if len(hashes) else None)
+            if len(hashes):
+                found.append(signature(hashes))
+        found = np.array(found, np.uint64).reshape(-1, BINS)
+        has = np.array(sizes) > 0
+        bins = iter(row.tobytes() for row in (found & np.uint64(0xFFFF)).astype(np.uint16))
+        buckets = lists(bands(found).ravel(), BANDS * has, pa.int64())
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), buckets, pa.array([next(bins) if x else None for x in has], pa.binary())], ["n", "set_id", "bands", "bins"])
 
-    return F.arrow_udf(run, "n long, set_id long, bands array<long>")(text)
+    return F.arrow_udf(run, "n long, set_id long, bands array<long>, bins binary")(text)
+
+
+def possible(a: Column, b: Column, percent: int) -> Column:
+    """Whether two texts' bins allow so much similarity.
+
+    The share of equal bins estimates it with a standard error under 0.04; pairs
+    go on from 0.2 below the wanted similarity, five standard errors.
+    """
+
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint16).reshape(len(side), BINS) for side in (left, right))
+        return pa.array((x == y).mean(axis=1) >= percent / 100 - 0.2)
+
+    return F.arrow_udf(run, "boolean")(a, b)
 
 
 def shingle_set(text: Column, words: int) -> Column:
@@ -136,7 +159,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
         docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), sketch(F.col(text), words).alias("s")).select("key", "text_key", "s.*"),
         "sketches",
     )
-    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"), F.any_value("bands").alias("bands"))
+    sets = rows.where("n > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"), F.any_value("bands").alias("bands"), F.any_value("bins").alias("bins"), F.any_value("n").alias("n"))
     groups = components(_links(sets, texts, words, percent))
 
     one = sets.select("set_id", "key").join(groups, F.col("set_id") == F.col("node"), "left")
@@ -149,10 +172,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
 def _links(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) between different shingle sets."""
     members = shared_buckets(sets.select(F.col("set_id").alias("item"), F.explode("bands").alias("bucket"))).select("item", "bucket")
-    # The full sets of all that share a bucket, made once for every comparison.
-    wanted = members.select(F.col("item").alias("set_id")).distinct().join(sets.select("set_id", "text_key"), "set_id")
-    full = texts.join(wanted, "text_key").dropDuplicates(["text_key"])
+    # The bins and full sets of all that share a bucket, made once for every comparison.
+    wanted = members.select(F.col("item").alias("set_id")).distinct().join(sets.select("set_id", "text_key", "n", "bins"), "set_id")
+    wanted = stored(wanted, "wanted")
+    full = texts.join(wanted.select("set_id", "text_key"), "text_key").dropDuplicates(["text_key"])
     full = stored(full.select("set_id", shingle_set(F.col("text"), words).alias("shingles")), "shingles")
-    a = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    return bucket_links(members, lambda pairs: pairs.join(a, "a").join(b, "b").where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(wanted.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bins").alias(f"bins_{side}")), side)
+        pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        pairs = pairs.where(possible(F.col("bins_a"), F.col("bins_b"), percent)).select("a", "b")
+        for side in "ab":
+            pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+        return pairs.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
+
+    return bucket_links(members, confirm)
