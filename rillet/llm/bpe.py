@@ -18,7 +18,7 @@ import heapq
 import json
 import re
 import unicodedata
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,8 @@ WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
 # Distinct white-space separated strings that a worker remembers.
 REMEMBERED = 500_000
-# Symbols up to which a word's merges are found by scanning it.
+# Symbols up to which words are merged side by side.
 LONG_WORD = 60
-UNMERGED = (NEVER, -1)
 # Characters that Python splits at but the tokenizer keeps.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -70,7 +69,7 @@ class Bpe:
         a, b = (np.array([vocab[p[side]] for p in pairs], np.int64) for side in (0, 1))
         made = np.array([vocab[x + y] for x, y in pairs], np.int64)
         self.left[made], self.right[made], self.made[made] = a, b, np.arange(len(pairs))
-        self.size = size
+        self.size, self.result = size, made
         keys = a * size + b
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
@@ -79,11 +78,11 @@ class Bpe:
         usable = np.ones(size, bool)
         usable[made] = whole
         self.tokens = {name: i for name, i in vocab.items() if usable[i]}
-        # The longest token by its first two letters.
+        # The longest token by its first three letters.
         self.reach: dict[str, int] = {}
         for name in self.tokens:
-            size = len(name) - len(WORD_END) if name.endswith(WORD_END) else len(name)
-            self.reach[name[:2]] = max(size, self.reach.get(name[:2], 0))
+            name = name.removesuffix(WORD_END)
+            self.reach[name[:3]] = max(len(name), self.reach.get(name[:3], 0))
         self.seen: dict[str, bytes] = {}
 
     def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -119,7 +118,7 @@ class Bpe:
         """Tokens of a word, each the longest that matches."""
         found, at, last, tokens = [], 0, len(word) - 1, self.tokens
         while at < last:
-            reach = self.reach.get(word[at : at + 2], 1)
+            reach = self.reach.get(word[at : at + 3], 2)
             end = last + 1
             if end - at > reach or (token := tokens.get(word[at:] + WORD_END)) is None:
                 # a token without word end can't take the last symbol
@@ -130,27 +129,45 @@ class Bpe:
             at = end
         return found if at > last else [*found, tokens[word[last] + WORD_END]]
 
-    def merge(self, word: str) -> list[int]:
-        """Tokens of a word by running the merges in order of rank."""
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """Tokens of words by running their merges in order of rank, one in every word at a time."""
+        ids = np.fromiter((t for w in words for t in (*(self.tokens[c] for c in w[:-1]), self.tokens[w[-1] + WORD_END])), np.int64)
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        found: list[list[int]] = [[] for _ in words]
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            """Ranks of merging the symbols at these places with the next of their word."""
+            after = np.minimum(at + 1, len(ids) - 1)
+            return np.where((after > at) & (word[after] == word[at]), self.rank(ids[at], ids[after]), NEVER)
+
+        rank = ranks(np.arange(len(ids)))
+        while len(ids):
+            start = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            best = np.minimum.reduceat(rank, start)
+            size = np.diff(np.append(start, len(ids)))
+            done = np.repeat(best == NEVER, size)
+            if done.any():
+                for w, i, n in zip(word[start].tolist(), start.tolist(), np.where(best == NEVER, size, 0).tolist()):
+                    if n:
+                        found[w] = ids[i : i + n].tolist()
+                ids, word, rank = ids[~done], word[~done], rank[~done]
+                continue
+            # The leftmost pair of the lowest rank in each word becomes one symbol.
+            at = np.flatnonzero(rank == np.repeat(best, size))
+            at = at[np.append(True, word[at[1:]] != word[at[:-1]])]
+            ids[at] = self.result[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            at = at - np.arange(len(at))
+            rank[at] = ranks(at)
+            before = at[at > 0] - 1
+            rank[before] = ranks(before)
+        return found
+
+    def merge_long(self, word: str) -> list[int]:
+        """The same for one word with a heap, where a scan for each merge won't do."""
         ids = [self.tokens[c] for c in word[:-1]] + [self.tokens[word[-1] + WORD_END]]
-        if len(ids) > LONG_WORD:
-            return self.merge_long(ids)
-        ranks = [self.merges.get(p, UNMERGED) for p in zip(ids, ids[1:])]
-        while ranks:
-            best = min(ranks)
-            if best is UNMERGED:
-                break
-            i = ranks.index(best)
-            ids[i : i + 2] = best[1:]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = self.merges.get((ids[i - 1], ids[i]), UNMERGED)
-            if i < len(ranks):
-                ranks[i] = self.merges.get((ids[i], ids[i + 1]), UNMERGED)
-        return ids
-
-    def merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a heap, for words so long that a scan for each merge won't do."""
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         heap = [(self.merges[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         heapq.heapify(heap)
@@ -175,8 +192,12 @@ class Bpe:
         word = np.repeat(np.arange(len(found)), [len(f) for f in found])
         inside = np.flatnonzero(word[1:] == word[:-1])
         good = self.compatible(flat[inside], flat[inside + 1])
-        for i in np.unique(word[inside[~good]]).tolist():
-            found[i] = self.merge(words[i])
+        failed = np.unique(word[inside[~good]]).tolist()
+        short = [i for i in failed if len(words[i]) <= LONG_WORD]
+        for i, tokens in zip(short, self.merge([words[i] for i in short])):
+            found[i] = tokens
+        for i in set(failed).difference(short):
+            found[i] = self.merge_long(words[i])
         return found
 
     def learn(self, chunks: list[str]) -> None:
@@ -185,22 +206,36 @@ class Bpe:
         if len(self.seen) + len(distinct) > REMEMBERED:
             self.seen.clear()
         chunks = distinct.difference(self.seen)
-        pieces = {c: self.pieces.findall(c) for c in chunks}
+        pieces = {c: [c] if c.isalpha() else self.pieces.findall(c) for c in chunks}
         words = [*{w for p in pieces.values() for w in p}]
-        tokens = dict(zip(words, self.encode_words(words))) if words else {}
+        found = self.encode_words(words) if words else []
+        flat = np.fromiter(chain.from_iterable(found), np.int32).tobytes()
+        ends = list(accumulate(4 * len(f) for f in found))
+        tokens = {w: flat[a:b] for w, a, b in zip(words, [0, *ends], ends)}
         for c, p in pieces.items():
-            self.seen[c] = np.fromiter(chain.from_iterable(tokens[w] for w in p), np.int32).tobytes()
+            self.seen[c] = tokens[c] if p == [c] else b"".join([tokens[w] for w in p])
 
     def chunks(self, text: str) -> list[str]:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return text.split() if not NOT_SPACE.search(text) else [c for c in SPACE.split(text) if c]
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of texts as 32-bit integers; their new words are learnt together."""
+        plain = [None if self.has_special(t) else self.chunks(t) for t in texts]
+        self.learn([c for chunks in plain if chunks for c in chunks])
+        return [self.encode(t) if chunks is None else self.join(chunks) for t, chunks in zip(texts, plain)]
+
+    def has_special(self, text: str) -> bool:
+        return bool(self.split_special and "<" in text and self.split_special.search(text))
+
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers."""
-        if self.split_special and "<" in text and self.split_special.search(text):
+        if self.has_special(text):
             parts = self.split_special.split(text)
             return b"".join(np.int32(self.special[p]).tobytes() if i % 2 else self.encode(p) for i, p in enumerate(parts))
-        chunks = self.chunks(text)
+        return self.join(self.chunks(text))
+
+    def join(self, chunks: list[str]) -> bytes:
         try:
             return b"".join(map(self.seen.__getitem__, chunks))
         except KeyError:
@@ -246,8 +281,7 @@ class Tokenizer:
 
         def run(texts: pa.Array) -> pa.Array:
             bpe = _ready(source)
-            bpe.learn([c for t in texts_of(texts) for c in bpe.chunks(t)])
-            rows = [bpe.encode(t) for t in texts_of(texts)]
+            rows = bpe.encode_all(list(texts_of(texts)))
             return lists(np.frombuffer(b"".join(rows), np.int32), [len(r) // 4 for r in rows], pa.int32())
 
         return F.arrow_udf(run, "array<int>")(text)
