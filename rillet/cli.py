@@ -18,9 +18,16 @@ from rillet.sources.topics import KafkaTopics, RecordFolder
 from rillet.streaming import jobs
 
 
-def _topic_source(text: str):
+def _setting(text: str) -> tuple[str, str]:
+    key, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def _topic_source(text: str, connection: dict[str, str]):
     if text.startswith("kafka://"):
-        return KafkaTopics(bootstrap_servers=text[len("kafka://"):])
+        return KafkaTopics(text[len("kafka://"):], options=connection)
     return RecordFolder(text)
 
 
@@ -36,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--topic")
+    parser.add_argument("--connection", type=_setting, action="append", default=[], metavar="KEY=VALUE",
+                        help="setting of the topic or database connection, such as kafka.group.id, kafka.security.protocol, driver or isolationLevel; may be repeated")
     parser.add_argument("--table", help="database table for database jobs")
     parser.add_argument("--slice-column", help="integer column to read a database table in parallel slices")
     parser.add_argument("--rejects", help="quarantine table folder")
@@ -43,10 +52,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, help="row count for generators (batch)")
     parser.add_argument("--rate", type=int, help="rows per second for generators (stream)")
     parser.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
-    parser.add_argument("--redelivery-horizon",
-                        help="bound de-duplication state to this event-time horizon, e.g. '2 hours'")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
+    args.connection = dict(args.connection)
 
     spark = build_session(app_name=f"rillet-{args.job}")
     queries = _start(spark, args)
@@ -59,36 +67,36 @@ def _start(spark, args):
     ck = args.checkpoint
     once = args.once
     if args.job in ("player-totals", "dedup-player-totals"):
-        return jobs.player_totals(spark, _topic_source(args.source), args.output, rejects, ck,
+        return jobs.player_totals(spark, _topic_source(args.source, args.connection), args.output, rejects, ck,
                                   topic=args.topic or jobs.PLAYER_TOPIC,
-                                  dedupe_positions=args.job == "dedup-player-totals", once=once,
-                                  redelivery_horizon=args.redelivery_horizon)
+                                  dedupe_positions=args.job == "dedup-player-totals", once=once)
     if args.job in ("totals-to-topic", "lines-to-json-topic"):
         from rillet.sinks.topics import batch_publisher
 
-        publisher = batch_publisher(_topic_source(args.output), args.topic or "player-totals")
+        publisher = batch_publisher(_topic_source(args.output, args.connection), args.topic or "player-totals")
         start = jobs.totals_to_topic if args.job == "totals-to-topic" else jobs.player_lines_to_json_topic
-        return [start(spark, _topic_source(args.source), publisher, ck, once=once)]
+        return [start(spark, _topic_source(args.source, args.connection), publisher, ck, once=once)]
     if args.job == "land-topic":
-        return [jobs.land_topic(spark, _topic_source(args.source), args.output, ck, once=once)]
+        return [jobs.land_topic(spark, _topic_source(args.source, args.connection), args.output, ck, once=once,
+                                topics=[args.topic] if args.topic else None)]
     if args.job == "topic-to-text":
-        return [jobs.topic_values_to_text(spark, _topic_source(args.source), args.topic or jobs.PLAYER_TOPIC,
+        return [jobs.topic_values_to_text(spark, _topic_source(args.source, args.connection), args.topic or jobs.PLAYER_TOPIC,
                                           args.output, ck, starting=args.starting, once=once)]
     if args.job == "score-lines-to-text":
-        return jobs.score_lines_to_text(spark, _topic_source(args.source), args.output, rejects, ck, once=once)
+        return jobs.score_lines_to_text(spark, _topic_source(args.source, args.connection), args.output, rejects, ck, once=once)
     if args.job == "names-fan-out":
-        return [jobs.names_fan_out_to_text(spark, _topic_source(args.source), args.output, ck, args.seed, once=once)]
+        return [jobs.names_fan_out_to_text(spark, _topic_source(args.source, args.connection), args.output, ck, args.seed, once=once)]
     if args.job == "landed-files-to-table":
         return jobs.landed_files_to_table(spark, args.source, args.output, rejects, ck, once=once)
     if args.job == "landed-files-totals":
         return jobs.landed_files_totals(spark, args.source, args.output, rejects, ck, once=once)
     if args.job == "totals-changelog":
-        return [jobs.totals_changelog_stream(spark, _topic_source(args.source), args.output, ck, once=once)]
+        return [jobs.totals_changelog_stream(spark, _topic_source(args.source, args.connection), args.output, ck, once=once)]
     if args.job == "points-to-database":
-        return jobs.points_to_database(spark, _topic_source(args.source), Database(args.output), args.table,
+        return jobs.points_to_database(spark, _topic_source(args.source, args.connection), Database(args.output, args.connection), args.table,
                                        rejects, ck, once=once)
     if args.job == "totals-to-database":
-        return [jobs.totals_to_database(spark, _topic_source(args.source), Database(args.output), args.table,
+        return [jobs.totals_to_database(spark, _topic_source(args.source, args.connection), Database(args.output, args.connection), args.table,
                                         ck, once=once)]
     return _batch_job(spark, args)
 
@@ -102,7 +110,7 @@ def _batch_job(spark, args):
     from rillet.sources.database import read_by_position
 
     if args.job == "people-to-text":
-        people = read_by_position(spark, Database(args.source), args.table or "people", ["name", "age"],
+        people = read_by_position(spark, Database(args.source, args.connection), args.table or "people", ["name", "age"],
                                   ["string", "int"], slice_column=args.slice_column)
         write_lines(rec.encode_tuple_text(people, ["name", "age"]), args.output)
         return []
@@ -115,14 +123,14 @@ def _batch_job(spark, args):
         return _emit_lines(rows.select("value"), args)
     if args.job == "generate-points":
         pairs = generators.name_and_number(spark, pool, args.rows, args.seed, "point", 120, rows_per_second=args.rate)
-        target = _topic_source(args.output)
+        target = _topic_source(args.output, args.connection)
         query = topic_sink.publish(rec.encode_point_message(pairs), target, args.topic or "my-topic-name",
                                    checkpoint=args.checkpoint, key=None)
         return [query] if query else []
     if args.job == "generate-people":
         people = generators.name_and_number(spark, pool, args.rows, args.seed, "age", 120,
                                             rows_per_second=args.rate).select("name", "age")
-        db = Database(args.output)
+        db = Database(args.output, args.connection)
         if people.isStreaming:
             return [dbsink.stream_append_by_position(people, db, args.table, args.checkpoint)]
         dbsink.append_by_position(people, db, args.table)

@@ -76,7 +76,7 @@ def split_line(text: Column, n_ints: int = 2, is_text_valid: Column | None = Non
         valid = valid & t.isNotNull()
     valid = F.coalesce(valid, F.lit(False))
 
-    kept_fields = F.size(F.split(F.regexp_replace(text, ",+$", ""), ",", -1))
+    kept_fields = F.size(F.split(F.regexp_replace(text, r",+\z", ""), ",", -1))
     all_shaped = shaped[0]
     for s in shaped[1:]:
         all_shaped = all_shaped & s

@@ -97,8 +97,9 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``current`` has :data:`CURRENT_SCHEMA`; a removed name stays as a row with
     ``live`` false, so that its last seq is remembered.  A change applies only
-    when its seq is newer than the stored ``last_seq``, so applying the same
-    changelog twice leaves the table unchanged.  Both sides have one row per
+    when its seq is newer than the stored ``last_seq``, or when it completes a
+    withdrawal of that seq, so applying the same changelog twice leaves the table
+    unchanged and a changelog may be cut anywhere.  Both sides have one row per
     name, so the outer join carries no hot key.
     """
     last = latest_changes(changes).select(
@@ -109,7 +110,9 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("sum_xp").alias("_x"),
     )
     merged = current.join(last, "name", "full_outer")
-    newer = F.col("_seq").isNotNull() & (F.col("last_seq").isNull() | (F.col("_seq") > F.col("last_seq")))
+    # A stored withdrawal makes way for the new totals with the same seq.
+    completes = (F.col("_seq") == F.col("last_seq")) & ~F.col("live") & (F.col("_op") != RETRACT)
+    newer = F.col("_seq").isNotNull() & (F.col("last_seq").isNull() | (F.col("_seq") > F.col("last_seq")) | completes)
     return merged.select(
         "name",
         F.when(newer, F.col("_p")).otherwise(F.col("sum_point")).alias("sum_point"),

@@ -1,29 +1,17 @@
-"""Enrichment joins with a checked broadcast.
-
-A dimension side is broadcast to every task only when its counted size is
-under a bound; beyond it the join is a shuffle join, where adaptive
-execution splits partitions of hot keys on the large side.
-"""
+"""Enrichment joins."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (in rows) sent whole to every task.
-BROADCAST_ROWS = 2_000_000
 
+def enrich(facts: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` with ``dim`` on ``on``.
 
-def enrich(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``facts`` with ``dim`` on ``on``, broadcasting ``dim`` only when
-    it has at most ``broadcast_rows`` rows (one count of ``dim`` decides)."""
-    small = dim.count() <= broadcast_rows
-    return facts.join(F.broadcast(dim) if small else dim, list(on), how)
+    No side is forced: Spark broadcasts one whose size in bytes is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both and
+    splits partitions of hot keys.
+    """
+    return facts.join(dim, list(on), how)

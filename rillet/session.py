@@ -56,11 +56,10 @@ def sizing_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict
 
     Adaptive execution can coalesce small shuffle partitions but cannot split
     beyond the initial count, so the count starts at about one partition per
-    ``partition_bytes`` of input (at least 200, at most 200,000) and is
-    coalesced at run time; skewed join partitions are split as well.  For
-    100 TB of input the count reaches the cap of 200,000 partitions.
+    ``partition_bytes`` of input (at least 200) and is coalesced at run time;
+    skewed join partitions are split as well.  100 TB make about 370,000.
     """
-    partitions = max(200, min(200_000, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -76,13 +75,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     the one set with ``SparkContext.setCheckpointDir``).  When neither is set,
     a fresh folder under the session's warehouse directory is registered as
     the checkpoint directory, so ``DataFrame.checkpoint()`` and the jobs'
-    state agree on one place.
+    state agree on one place.  That is for local sessions: on a cluster, a
+    warehouse on the driver's own disk can't hold them and raises an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        on_disk = warehouse.startswith(("/", "file:"))
+        if on_disk and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"{warehouse}/_rillet_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

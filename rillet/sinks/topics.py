@@ -2,18 +2,20 @@
 
 The target is a Kafka cluster (:class:`rillet.sources.topics.KafkaTopics`)
 or a record folder.  A record folder receives rows in the topic record
-schema, one sub-folder per micro-batch (``batch_id=N``); a batch that was
-already committed is not written again, so a restart never leaves a batch
-twice.
+schema, in a sub-folder for each batch (``batch_id=N``).  Every batch publish
+has a batch id of its own; a micro-batch that runs again after a restart
+replaces its first write for readers of :func:`read_folder_topic`.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.sinks.batches import write_once
+from rillet.sinks.batches import read_batches, write_batch
 from rillet.sources.topics import RECORD_COLUMNS, KafkaTopics, RecordFolder
 
 # Partitions of a topic held in a record folder.
@@ -40,13 +42,13 @@ def _as_records(messages: DataFrame) -> DataFrame:
 
 
 def write_folder_batch(messages: DataFrame, folder: RecordFolder, batch_id: int) -> None:
-    """Write one batch of messages into ``folder`` once per batch id."""
-    write_once(_as_records(messages), f"{folder.path}/batch_id={batch_id}")
+    """Write one batch of messages into ``folder``, in place of an earlier write of that batch."""
+    write_batch(_as_records(messages), folder.path, batch_id)
 
 
 def batch_publisher(target: KafkaTopics | RecordFolder, topic: str, key: str | None = "key", value: str = "value"):
     """A ``(batch, batch_id)`` function that publishes one micro-batch, for
-    ``foreachBatch``; a replayed batch id is published to a folder once."""
+    ``foreachBatch``; a replayed batch replaces its first write in a folder."""
 
     def send(batch: DataFrame, batch_id: int) -> None:
         messages = as_messages(batch, topic, key, value)
@@ -88,13 +90,14 @@ def publish(
             .foreachBatch(lambda batch, batch_id: write_folder_batch(batch, target, batch_id))
             .start()
         )
-    write_folder_batch(messages, target, 0)
+    # Publishes follow one another by time, after all micro-batches of streams.
+    write_folder_batch(messages, target, time.time_ns())
     return None
 
 
 def read_folder_topic(spark, folder: RecordFolder) -> DataFrame:
     """Records of a record folder written by :func:`publish`, with batch_id."""
-    return spark.read.parquet(folder.path)
+    return read_batches(spark, folder.path)
 
 
 def latest_message_per_key(records: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def read_landed_files(
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
     prefix = re.sub(r"^[a-zA-Z]+:(//[^/]*)?", "", root.rstrip("/"))
-    without_scheme = F.regexp_replace("_path", r"^[a-zA-Z]+:(//[^/]*)?", "")
+    # Paths are percent-encoded; url_decode would also turn "+" into a space.
+    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    without_scheme = F.regexp_replace(decoded, r"^[a-zA-Z]+:(//[^/]*)?", "")
     relative = F.regexp_replace(without_scheme, r"^\Q" + prefix + r"\E/", "")
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(

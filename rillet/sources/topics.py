@@ -86,6 +86,7 @@ def read_topic_records(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    start_offsets: str | None = None,
 ) -> DataFrame:
     """Records of ``topics`` (all topics when None), as a table or a stream.
 
@@ -93,7 +94,9 @@ def read_topic_records(
     scan as a pushed filter (and prunes directories when the folder is
     partitioned by topic).  ``starting`` is ``earliest`` or ``latest``; for a
     record folder, ``latest`` skips every offset present when the query
-    starts, per topic and partition.
+    starts, per topic and partition.  ``start_offsets`` is a folder beside the
+    checkpoint that keeps those offsets, so a restarted query reads what
+    arrived while it was stopped.
     """
     if isinstance(source, KafkaTopics):
         if not topics:
@@ -115,23 +118,27 @@ def read_topic_records(
     if topics:
         records = records.where(F.col("topic").isin(list(topics)))
     if starting == "latest":
-        records = _after_latest(spark, source, topics, records)
+        records = _after_latest(spark, source, topics, records, start_offsets)
     return records
 
 
-def _after_latest(spark, source: RecordFolder, topics, records: DataFrame) -> DataFrame:
+def _after_latest(spark, source: RecordFolder, topics, records: DataFrame, kept: str | None) -> DataFrame:
     """Keep records past the highest offset present per topic and partition
-    when the query is defined.
+    when the query is first defined.
 
-    The start offsets are computed once and checkpointed, so later
-    micro-batches compare against the same offsets.  The table has one row
+    The start offsets are computed once and stored, in ``kept`` if given, so
+    later micro-batches and restarts compare against the same offsets.  The table has one row
     per topic partition, so broadcasting it is bounded by the partition
     count, not by the data.
     """
-    from rillet.session import materialize
-
-    present = read_topic_records(spark, source, topics)
-    latest = materialize(present.groupBy("topic", "partition").agg(F.max("offset").alias("_start")))
+    from rillet.session import new_work_dir
+    from rillet.sinks.batches import is_committed
+
+    kept = kept or new_work_dir(spark, "start-offsets")
+    if not is_committed(spark, kept):
+        present = read_topic_records(spark, source, topics)
+        present.groupBy("topic", "partition").agg(F.max("offset").alias("_start")).write.mode("append").parquet(kept)
+    latest = spark.read.schema("topic string, partition int, _start bigint").parquet(kept)
     joined = records.join(F.broadcast(latest), ["topic", "partition"], "left")
     return joined.where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).select(
         *RECORD_COLUMNS

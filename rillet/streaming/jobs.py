@@ -15,7 +15,7 @@ from rillet.functions.lines import decode_utf8
 from rillet.functions.time import utc_date
 from rillet.operators import records as rec
 from rillet.operators.totals import INSERT, RETRACT, UPDATE, group_sums
-from rillet.sinks.batches import write_batch
+from rillet.sinks.batches import require_new_output, write_batch
 from rillet.sources.files import read_landed_files
 from rillet.sources.topics import TopicSource, read_topic_records
 
@@ -30,14 +30,8 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer
 
 
-def dedupe_positions_of(records: DataFrame, identity: list[str], horizon: str | None = None) -> DataFrame:
-    """Drop repeated deliveries of a record stream.
-
-    Without ``horizon`` every seen identity stays in state; with it, state is
-    bounded by an event-time watermark on ``timestamp``.
-    """
-    if horizon:
-        return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(identity)
+def dedupe_positions_of(records: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop repeated deliveries of a record stream, however late they come."""
     return records.dropDuplicates(identity)
 
 
@@ -63,7 +57,6 @@ def player_totals(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Running point and xp totals per name over a topic, from its earliest
     offset.
@@ -73,11 +66,8 @@ def player_totals(
     current totals with :func:`rillet.sinks.batches.latest_per_key`.  Invalid
     lines go to ``rejects_path``.  With ``dedupe_positions`` a redelivered
     (partition, offset) counts once, also across batches and restarts, and
-    the totals carry a ``lines`` count.  Exact deduplication remembers every
-    position; ``redelivery_horizon`` (for example ``"2 hours"``) bounds that
-    state to positions whose record time is within the horizon of the
-    latest record time seen, for topics whose redeliveries are known to come
-    within it.
+    the totals carry a ``lines`` count; every position is remembered in state.
+    ``totals_path`` must be new when ``checkpoint`` is.
     """
     def stream():
         return read_topic_records(
@@ -85,13 +75,14 @@ def player_totals(
             max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
         )
 
+    require_new_output(spark, totals_path, f"{checkpoint}/totals")
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
     parsed = rec.parse_lines(stream(), rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp"))
     if dedupe_positions:
         # Repeats are identical rows, so de-duplicating parsed lines by
         # position equals de-duplicating the records; the shuffle and the
         # state then hold positions of valid lines only, not payloads.
-        parsed = dedupe_positions_of(parsed, ["partition", "offset"], redelivery_horizon)
+        parsed = dedupe_positions_of(parsed, ["partition", "offset"])
     totals = group_sums(parsed, count_as="lines" if dedupe_positions else None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -156,15 +147,17 @@ def land_topic(
     checkpoint: str,
     once: bool = False,
     max_files_per_trigger: int | None = None,
+    topics: list[str] | None = None,
 ) -> StreamingQuery:
-    """Land raw records once per (topic, partition, offset) into Parquet
-    partitioned by topic and UTC day.
+    """Land raw records of ``topics`` (a Kafka source needs them; all by default)
+    once per (topic, partition, offset) into Parquet partitioned by topic and UTC
+    day.
 
     Seen positions stay in the checkpointed state, so a repeat that arrives
     in a later micro-batch, or after a restart, is dropped; the file sink's
     log makes each batch land exactly once.
     """
-    records = read_topic_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    records = read_topic_records(spark, source, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
     unique = dedupe_positions_of(records, ["topic", "partition", "offset"]).withColumn(
         "day", utc_date(F.col("timestamp")))
     writer = (
@@ -181,11 +174,12 @@ def dedupe_topic_to_table(
     checkpoint: str,
     once: bool = False,
     max_files_per_trigger: int | None = None,
+    topics: list[str] | None = None,
 ) -> StreamingQuery:
     """Append each (topic, partition, offset) once to a Parquet table, all
     seven record columns unchanged; seen positions stay in checkpointed
     state across restarts."""
-    records = read_topic_records(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    records = read_topic_records(spark, source, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
     unique = records.dropDuplicates(["topic", "partition", "offset"])
     writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(writer, once, None).start(output)
@@ -202,7 +196,7 @@ def topic_values_to_text(
 ) -> StreamingQuery:
     """Write each payload of ``topic`` as a UTF-8 text line (invalid bytes
     as U+FFFD); records without a payload give no line."""
-    records = read_topic_records(spark, source, [topic], streaming=True, starting=starting)
+    records = read_topic_records(spark, source, [topic], streaming=True, starting=starting, start_offsets=f"{checkpoint}-start")
     values = records.where(F.col("value").isNotNull()).select(decode_utf8(F.col("value")).alias("value"))
     writer = values.writeStream.format("text").option("checkpointLocation", checkpoint)
     return _trigger(writer, once, None).start(output)
@@ -247,6 +241,7 @@ def landed_files_totals(
 ) -> list[StreamingQuery]:
     """Running totals per name over newly landed files; each micro-batch
     writes its changed totals to ``totals_path/batch_id=N``."""
+    require_new_output(spark, totals_path, f"{checkpoint}/totals")
     bad = rec.line_rejects(landed_lines_stream(spark, root, max_files_per_trigger), 2, keep=("file_path", "line_no"))
     quarantine = _trigger(
         bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects"), once, None
@@ -338,6 +333,7 @@ def score_lines_to_text(
     def stream():
         return read_topic_records(spark, source, [topic], streaming=True)
 
+    require_new_output(spark, totals_path, f"{checkpoint}/totals")
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
     scored = rec.multiply(rec.parse_lines(stream(), rec.SCORE_FIELDS), "score", "level", "total_score")
     lines = rec.encode_tuple_text(scored, ["name", "total_score"])

@@ -72,7 +72,7 @@ def test_topic_folder_publish_and_latest_per_key(spark, scratch):
     for batch_id, total in enumerate([1, 5]):
         msgs = spark.createDataFrame([("k", f'{{"t":{total}}}')], "key string, value string")
         topic_sink.write_folder_batch(topic_sink.as_messages(msgs, "t", "key", "value"), folder, batch_id)
-    # A replayed batch is not written twice.
+    # A replayed batch takes the place of its first write.
     msgs = spark.createDataFrame([("k", '{"t":5}')], "key string, value string")
     topic_sink.write_folder_batch(topic_sink.as_messages(msgs, "t", "key", "value"), folder, 1)
     records = topic_sink.read_folder_topic(spark, folder)
@@ -87,15 +87,25 @@ def test_kafka_options_pass_through():
                     "groupIdPrefix": "g", "kafka.group.id": "x"}
 
 
-def test_batch_keyed_table_writes_a_batch_once(spark, scratch):
+def test_batch_publishes_to_one_folder_all_arrive(spark, scratch):
+    folder = RecordFolder(f"{scratch}/topic")
+    for topic, value in (("a", "1"), ("b", "2"), ("b", "3")):
+        topic_sink.publish(spark.createDataFrame([("k", value)], "key string, value string"), folder, topic)
+    got = [(r.topic, bytes(r.value)) for r in topic_sink.read_folder_topic(spark, folder).collect()]
+    assert sorted(got) == [("a", b"1"), ("b", b"2"), ("b", b"3")]
+    latest = {r.topic: bytes(r.value) for r in topic_sink.latest_message_per_key(topic_sink.read_folder_topic(spark, folder)).collect()}
+    assert latest == {"a": b"1", "b": b"3"}
+
+
+def test_batch_keyed_table_replaces_a_batch(spark, scratch):
     path = f"{scratch}/snap"
     df = spark.createDataFrame([("a", 1)], "name string, total bigint")
     write_batch(df, path, 0)
     write_batch(df.withColumn("total", F.lit(2).cast("bigint")), path, 1)
-    write_batch(df.withColumn("total", F.lit(2).cast("bigint")), path, 1)
+    write_batch(df.withColumn("total", F.lit(3).cast("bigint")), path, 1)
     stored = read_batches(spark, path)
-    assert stored.count() == 2
-    assert latest_per_key(stored, ["name"]).first().total == 2
+    assert sorted((r.batch_id, r.total) for r in stored.collect()) == [(0, 1), (1, 3)]
+    assert latest_per_key(stored, ["name"]).first().total == 3
 
 
 def test_kafka_source_needs_topics(spark):

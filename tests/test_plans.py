@@ -61,19 +61,18 @@ def test_sizing_scales_with_input():
     from rillet.session import sizing_for
 
     assert sizing_for(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
-    assert sizing_for(100 * 1024**4)["spark.sql.shuffle.partitions"] == "200000"
+    assert sizing_for(100 * 1024**4)["spark.sql.shuffle.partitions"] == "409600"
     assert sizing_for(1024**4)["spark.sql.shuffle.partitions"] == "4096"
 
 
-def test_enrich_broadcasts_only_under_the_bound(spark):
+def test_enrich_leaves_the_join_to_sparks_limit_in_bytes(spark):
     from rillet.operators.joins import enrich
 
     facts = spark.range(1000).selectExpr("id % 10 AS k", "id")
     dim = spark.range(10).selectExpr("id AS k", "id * 2 AS v")
+    assert "BroadcastHashJoin" in plan_of(enrich(facts, dim, ["k"]))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" in plan_of(enrich(facts, dim, ["k"], broadcast_rows=100))
-        assert "BroadcastHashJoin" not in plan_of(enrich(facts, dim, ["k"], broadcast_rows=5))
-        assert enrich(facts, dim, ["k"], broadcast_rows=5).count() == 1000
+        assert "BroadcastHashJoin" not in plan_of(enrich(facts, dim, ["k"]))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

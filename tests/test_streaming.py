@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import records as rec
@@ -236,19 +237,35 @@ def test_json_messages_decode_to_the_parsed_lines(spark):
     assert sorted(decoded.select("m.*").collect()) == sorted(want.collect())
 
 
-def test_bounded_dedupe_state_gives_the_same_totals_within_the_horizon(spark, scratch):
-    src = f"{scratch}/topic"
-    _split_topic(spark, src, 2, redeliver=True)
-    flat = _as_flat_folder(src)
-    out = f"{scratch}/totals"
-    _run(jobs.player_totals(spark, RecordFolder(flat), out, f"{scratch}/rejects", f"{scratch}/ck",
-                            dedupe_positions=True, once=True, max_files_per_trigger=1,
-                            redelivery_horizon="3650 days"))
-    got = latest_per_key(read_batches(spark, out), ["name"]).select("name", "lines", "sum_point", "sum_xp")
-    unique = topic(spark, tables_dir("sf0.01"), [PLAYER_TOPIC]).dropDuplicates(["partition", "offset"])
-    want = group_sums(rec.parse_lines(unique, rec.PLAYER_FIELDS), count_as="lines").select(
-        "name", "lines", "sum_point", "sum_xp")
-    assert sorted(got.collect()) == sorted(want.collect())
+def _lines(spark, path, rows):
+    """Player lines made up for a test, as topic records."""
+    frame = spark.createDataFrame(rows, "offset long, value string")
+    frame.selectExpr("cast(null as binary) as key", "cast(value as binary) as value", "'player-lines' as topic", "0 as partition",
+                     "offset", "timestamp'2026-03-01' as timestamp", "0 as timestampType").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_a_new_checkpoint_on_old_totals_is_refused(spark, scratch):
+    src, out = f"{scratch}/topic", f"{scratch}/totals"
+    _lines(spark, src, [(0, "Mina,1,2")])
+    _run(jobs.player_totals(spark, RecordFolder(src), out, f"{scratch}/rejects", f"{scratch}/ck", once=True))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.player_totals(spark, RecordFolder(src), out, f"{scratch}/rejects2", f"{scratch}/ck2", once=True)
+    _lines(spark, src, [(1, "Mina,10,20")])
+    _run(jobs.player_totals(spark, RecordFolder(src), out, f"{scratch}/rejects", f"{scratch}/ck", once=True))
+    assert [(r.sum_point, r.sum_xp) for r in latest_per_key(read_batches(spark, out), ["name"]).collect()] == [(11, 22)]
+
+
+def test_records_that_arrive_while_a_latest_reader_is_stopped_are_read(spark, scratch):
+    src, out = f"{scratch}/topic", f"{scratch}/text"
+    _lines(spark, src, [(0, "before")])
+
+    def run():
+        _run([jobs.topic_values_to_text(spark, RecordFolder(src), "player-lines", out, f"{scratch}/ck", starting="latest", once=True)])
+
+    run()
+    _lines(spark, src, [(1, "meanwhile")])
+    run()
+    assert [r.value for r in spark.read.text(out).collect()] == ["meanwhile"]
 
 
 def test_stream_changelog_continues_after_restart(spark, scratch):
