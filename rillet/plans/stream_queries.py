@@ -140,7 +140,7 @@ def numbered_lines_to_text(spark: SparkSession, tables_dir: str, seed: int = DEF
     lines = generators.numbered_lines(spark, pool, _load_size(spark, tables_dir), seed)
     work = new_work_dir(spark, "numbered-lines")
     write_lines(lines, f"{work}/text")
-    return spark.read.text(f"{work}/text").toDF(*lines.columns)
+    return lines
 
 
 def generated_points_to_topic(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

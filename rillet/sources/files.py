@@ -42,7 +42,7 @@ def read_landed_files(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
-    prefix = re.sub(r"^[a-zA-Z]+:(//[^/]*)?", "", root.rstrip("/"))
+    prefix = re.sub(r"^/+", "/", re.sub(r"^[a-zA-Z]+:(//[^/]*)?", "", root.rstrip("/")))
     # Paths are percent-encoded; url_decode would also turn "+" into a space.
     decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     without_scheme = F.regexp_replace(decoded, r"^[a-zA-Z]+:(//[^/]*)?", "")

@@ -37,3 +37,24 @@ def test_a_changelog_may_be_cut_inside_a_pair(spark):
         for part in (rows[:cut], rows[cut:], rows[cut:]):
             state = changelogs.apply_changes(state, spark.createDataFrame(part, schema))
         assert [tuple(r) for r in changelogs.live_totals(state).collect()] == [("a", 3, 4, 2)]
+
+
+def test_written_lines_are_those_of_the_table(spark, scratch):
+    from rillet.sinks.text import read_lines, write_lines
+    from rillet.sources.generators import numbered_lines
+
+    pool = spark.createDataFrame([("four", i, n) for i, n in enumerate("abcd")], "pool string, pos int, name string")
+    lines = numbered_lines(spark, pool, 50, 1)
+    write_lines(lines, f"{scratch}/text")
+    assert sorted(r.value for r in read_lines(spark, f"{scratch}/text").collect()) == sorted(r.value for r in lines.collect())
+
+
+def test_paths_of_landed_files_are_decoded(spark, scratch):
+    import os
+
+    from rillet.sources.files import read_landed_files
+
+    os.makedirs(f"{scratch}/my dir")
+    with open(f"{scratch}/my dir/a+b c%.csv", "w") as file:
+        file.write("a,1,2\n")
+    assert [r.file_path for r in read_landed_files(spark, f"file://{scratch}").collect()] == ["my dir/a+b c%.csv"]
