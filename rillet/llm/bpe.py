@@ -14,6 +14,7 @@ step by step.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import re
@@ -31,7 +32,7 @@ from rillet.llm.common import lists, small_batches, texts_of
 WORD_END = "</w>"
 NEVER = np.iinfo(np.int64).max
 # Distinct white-space separated strings that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 # Symbols up to which words are merged side by side.
 LONG_WORD = 60
 # Characters that Python splits at but the tokenizer keeps.
@@ -78,6 +79,8 @@ class Bpe:
         usable = np.ones(size, bool)
         usable[made] = whole
         self.tokens = {name: i for name, i in vocab.items() if usable[i]}
+        # Tokens that end a word, by their letters.
+        self.last = {name.removesuffix(WORD_END): i for name, i in self.tokens.items() if name.endswith(WORD_END)}
         # The longest token by its first three letters.
         self.reach: dict[str, int] = {}
         for name in self.tokens:
@@ -116,22 +119,22 @@ class Bpe:
 
     def propose(self, word: str) -> list[int]:
         """Tokens of a word, each the longest that matches."""
-        found, at, last, tokens = [], 0, len(word) - 1, self.tokens
+        found, at, last, tokens, ends, reaches = [], 0, len(word) - 1, self.tokens, self.last, self.reach
         while at < last:
-            reach = self.reach.get(word[at : at + 3], 2)
+            reach = reaches.get(word[at : at + 3], 2)
             end = last + 1
-            if end - at > reach or (token := tokens.get(word[at:] + WORD_END)) is None:
+            if end - at > reach or (token := ends.get(word[at:])) is None:
                 # a token without word end can't take the last symbol
                 end = min(last, at + reach)
                 while (token := tokens.get(word[at:end])) is None:
                     end -= 1
             found.append(token)
             at = end
-        return found if at > last else [*found, tokens[word[last] + WORD_END]]
+        return found if at > last else [*found, ends[word[last]]]
 
     def merge(self, words: list[str]) -> list[list[int]]:
         """Tokens of words by running their merges in order of rank, one in every word at a time."""
-        ids = np.fromiter((t for w in words for t in (*(self.tokens[c] for c in w[:-1]), self.tokens[w[-1] + WORD_END])), np.int64)
+        ids = np.fromiter((t for w in words for t in (*(self.tokens[c] for c in w[:-1]), self.last[w[-1]])), np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         found: list[list[int]] = [[] for _ in words]
 
@@ -202,6 +205,16 @@ class Bpe:
 
     def learn(self, chunks: list[str]) -> None:
         """Remember the tokens of strings without white space."""
+        # This makes very many lists and no cycles, so looking for cycles only takes time.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            self._learn(chunks)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _learn(self, chunks: list[str]) -> None:
         distinct = set(chunks)
         if len(self.seen) + len(distinct) > REMEMBERED:
             self.seen.clear()
