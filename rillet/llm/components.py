@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.common import stored
 
+# Hubs of a bucket in the last pass before what is left is screened at once.
+SCREENED_FROM = 4
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node with a link; root is the component's smallest node.
@@ -44,36 +47,47 @@ def _checksum(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def bucket_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], rounds: int = 4) -> DataFrame:
-    """Links (a, b) between items that share a bucket.
+def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """(node, root) for every item that confirmed links tie to another, as in ``components``.
+
+    ``members`` has the columns item (long) and bucket; ``confirm`` keeps the
+    pairs (a, b) that hold.  No pair that shares a bucket is lost: either it is
+    compared, or other links have connected it before.
 
-    ``members`` has the columns item (long) and bucket.  In each round every
-    bucket has one hub, and only pairs with the hub are compared, so pairs grow
-    with the items whatever the size of a bucket; ``confirm`` keeps the pairs
-    (a, b) that hold.  The first hub is the item that meets most others over
-    all its buckets: in a family of edited copies, the text that they stem
-    from.  Later hubs are items that have matched none before, and meet all
-    that aren't tied to them yet.  Buckets whose items are all tied drop out.
-    A pair meets unless, in every bucket that it shares, ``rounds`` other items
-    have been hubs before it.
+    In each pass a bucket has a few hubs, and only pairs with a hub are
+    compared.  The first hub is the item that meets most others over all its
+    buckets: in a family of edited copies, the text that they stem from, which
+    ties the family together at once.  A hub has met all of its bucket and
+    leaves it; a bucket whose items are all connected is done.  What is left
+    are items that resemble nothing in their bucket, so the number of hubs
+    doubles from pass to pass.  After a few passes ``screen``, if given, takes
+    all that is left (bucket, item, root) and returns the pairs worth comparing.
     """
-    members, links = shared_buckets(members).withColumn("root", F.col("item")).withColumn("past", F.lit(False)), None
-    for _ in range(rounds):
+    members = shared_buckets(members).withColumn("root", F.col("item"))
+    groups = compared = None
+    hubs = 1
+    while not members.isEmpty():
+        if screen and hubs > SCREENED_FROM:
+            found = confirm(stored(screen(members.select("bucket", "item", "root")), "pairs"))
+            return components(found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         popular = members.groupBy("item").agg(F.sum("size").alias("met"))
-        alone = (F.col("root") == F.col("item")) & ~F.col("past")
-        hubs = members.join(popular, "item").groupBy("bucket").agg(F.max(F.struct(alone.alias("alone"), "met", "item", "root")).alias("hub"))
-        hubs = hubs.where("hub.alone").select("bucket", F.col("hub.item").alias("hub"), F.col("hub.root").alias("to"))
-        members = stored(members.join(hubs, "bucket"), "hubs")
-        pairs = members.where("root <> to").select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "item"))
+        chosen = members.join(popular, "item").withColumn("rank", rank).where(F.col("rank") <= hubs)
+        chosen = stored(chosen.select("bucket", F.col("item").alias("hub"), F.col("root").alias("to")), "hubs")
+        pairs = members.join(chosen, "bucket").where("root <> to").select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        compared = pairs if compared is None else compared.union(pairs)
         found = stored(confirm(pairs), "confirmed")
-        links = found if links is None else links.union(found)
-        same = (F.least("item", "hub") == F.col("a")) & (F.greatest("item", "hub") == F.col("b"))
-        tied = members.join(found, same, "left").select("bucket", "item", "size", F.when(F.col("a").isNotNull(), F.col("to")).otherwise(F.col("root")).alias("root"), (F.col("past") | (F.col("item") == F.col("hub"))).alias("past"))
-        open_ = tied.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
-        members = stored(tied.join(open_, "bucket"), "buckets")
-        if members.isEmpty():
-            break
-    return links
+        groups = components(found if groups is None else found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        rest = members.join(chosen.select("bucket", F.col("hub").alias("item")), ["bucket", "item"], "left_anti").drop("root")
+        rest = rest.join(groups.withColumnRenamed("node", "item"), "item", "left").select("bucket", "item", "size", F.coalesce("root", "item").alias("root"))
+        rest = stored(rest, "rest")
+        unsettled = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+        members = stored(rest.join(unsettled, "bucket"), "buckets")
+        hubs *= 2
+    return groups if groups is not None else members.select(F.col("item").alias("node"), "root")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.common import lists, small_batches, stored, texts_of
-from rillet.llm.components import bucket_links, components
+from rillet.llm.components import bucket_groups
 
 # Characters of a walk, the steps it has room for, and walks side by side.
 PART, ROOM, ABREAST = 4096, 3 * 4096, 512
@@ -128,8 +128,8 @@ def near_texts(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text: s
     prints = rows.where("item is not null").groupBy("item").agg(F.min("fingerprint").alias("fingerprint"), F.min("key").alias("key"))
     keys = F.arrow_udf(lambda x: lists(np.array([k for p in x for k in bands(p.as_py())], np.int64), [2 * BANDS] * len(x), pa.int64()), "array<long>")
     a, b = (prints.select(F.col("item").alias(side), F.col("fingerprint").alias(f"of_{side}")) for side in "ab")
-    links = bucket_links(prints.select("item", F.explode(keys("fingerprint")).alias("bucket")), lambda pairs: pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= least).select("a", "b"))
-    groups = prints.join(components(links), F.col("item") == F.col("node"), "left").select("item", "key", F.coalesce("root", "item").alias("root"))
+    found = bucket_groups(prints.select("item", F.explode(keys("fingerprint")).alias("bucket")), lambda pairs: pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= least).select("a", "b"))
+    groups = prints.join(found, F.col("item") == F.col("node"), "left").select("item", "key", F.coalesce("root", "item").alias("root"))
     named = groups.join(groups.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("item", "component_id")
     out = rows.join(named, "item", "left")
     return out.select(F.col("key").alias(key), "fingerprint", F.when(F.col("item").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))

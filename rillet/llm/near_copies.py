@@ -4,25 +4,32 @@ One-permutation MinHash: the hashes of a document's shingles fall into bins by
 value, and the smallest of each bin is kept.  Empty bins take the value of
 another bin, which each bin looks for in an order of its own, so short texts
 compare as well as long ones.  Bands of bins give buckets; in each bucket the
-documents are paired with a few hubs only, never with each other, so pairs grow
-with the documents whatever the size of a bucket.  Pairs whose bins make the
+documents are paired with hubs until all are connected or have met, so a large
+group of copies costs one pair a document.  Pairs whose bins make the
 wanted similarity possible are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.common import lists, small_batches, stored, texts_of
-from rillet.llm.components import bucket_links, components, shared_buckets
+from rillet.llm.components import bucket_groups, shared_buckets
 
 # 32 bands of 5 bins: pairs at similarity 0.8 share a band but for 3 in a million.
 BANDS, WIDTH = 32, 5
 BINS = BANDS * WIDTH
 REMEMBERED = 500_000
+# Documents on either side of a tile, and rows of it compared at once.
+TILE, SLICE = 1024, 64
+# How far the share of equal bins may lie below the wanted similarity.
+MARGIN = 0.2
 
 
 class WordHashes(dict):
@@ -108,6 +115,10 @@ def sketch(text: Column, words: int) -> Column:
     return F.arrow_udf(run, "n long, set_id long, bands array<long>, bins binary")(text)
 
 
+def bin_rows(bins: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(bins), np.uint16).reshape(-1, BINS)
+
+
 def possible(a: Column, b: Column, percent: int) -> Column:
     """Whether two texts' bins allow so much similarity.
 
@@ -116,12 +127,43 @@ def possible(a: Column, b: Column, percent: int) -> Column:
     """
 
     def run(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint16).reshape(len(side), BINS) for side in (left, right))
-        return pa.array((x == y).mean(axis=1) >= percent / 100 - 0.2)
+        x, y = (bin_rows(side.to_pylist()) for side in (left, right))
+        return pa.array((x == y).mean(axis=1) >= percent / 100 - MARGIN)
 
     return F.arrow_udf(run, "boolean")(a, b)
 
 
+def possible_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in a bucket whose sizes and bins allow so much similarity.
+
+    ``members`` has the columns bucket, item, root, n and bins; pairs with one
+    root are left out.  Buckets are cut into parts of about ``TILE`` documents,
+    and each task compares two parts, so pairs that can't match are never rows.
+    """
+    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    dealt = members.join(parts, "bucket").withColumn("part", F.expr("pmod(xxhash64(item), parts)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    tiles = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("n")
+        left, right = (tile[tile["part"] == tile[side].iloc[0]] for side in ("low", "high"))
+        x, y = bin_rows(left["bins"]), bin_rows(right["bins"])
+        (a, n, root), (b, m, other) = ([side[c].to_numpy() for c in ("item", "n", "root")] for side in (left, right))
+        pairs = [np.zeros((0, 2), np.int64)]
+        for start in range(0, len(x), SLICE):
+            rows = slice(start, start + SLICE)
+            # Sizes rise, so partners of fitting size are one run.
+            first, last = np.searchsorted(100 * m, percent * n[rows][0]), np.searchsorted(percent * m, 100 * n[rows][-1], "right")
+            fits = (x[rows, None] == y[None, first:last]).mean(axis=2) >= percent / 100 - MARGIN
+            i, j = np.nonzero(fits & (root[rows, None] != other[first:last]))
+            pairs.append(np.column_stack([a[rows][i], b[first:last][j]]))
+        pairs = np.concatenate(pairs)
+        return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+    return tiles.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+
+
 def shingle_set(text: Column, words: int) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t, words).tobytes() for t in texts_of(texts)], pa.binary())
@@ -160,7 +202,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
         "sketches",
     )
     sets = rows.where("n > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"), F.any_value("bands").alias("bands"), F.any_value("bins").alias("bins"), F.any_value("n").alias("n"))
-    groups = components(_links(sets, texts, words, percent))
+    groups = _groups(sets, texts, words, percent)
 
     one = sets.select("set_id", "key").join(groups, F.col("set_id") == F.col("node"), "left")
     one = one.select("set_id", "key", F.coalesce("root", "set_id").alias("root"))
@@ -169,8 +211,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     return out.select(F.col("key").alias(key), "text_key", F.col("n").alias("n_shingles"), "component_id", F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _links(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between different shingle sets."""
+def _groups(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, root) for the shingle sets that confirmed links tie to another."""
     members = shared_buckets(sets.select(F.col("set_id").alias("item"), F.explode("bands").alias("bucket"))).select("item", "bucket")
     # The bins and full sets of all that share a bucket, made once for every comparison.
     wanted = members.select(F.col("item").alias("set_id")).distinct().join(sets.select("set_id", "text_key", "n", "bins"), "set_id")
@@ -187,4 +229,7 @@ def _links(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataF
             pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
         return pairs.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
 
-    return bucket_links(members, confirm)
+    def screen(rest: DataFrame) -> DataFrame:
+        return possible_pairs(rest.join(wanted.select(F.col("set_id").alias("item"), "n", "bins"), "item"), percent)
+
+    return bucket_groups(members, confirm, screen)

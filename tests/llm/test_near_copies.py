@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm import near_copies, near_vectors
-from rillet.llm.components import components
+from rillet.llm.components import bucket_groups, components
 from tests.conftest import tables_dir
 
 
@@ -78,3 +78,36 @@ def test_components_of_chains_and_rings(spark):
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = smallest({x for a, b in links if a != b for x in (a, b)}, links)
     assert got == want
+
+
+def test_every_pair_of_a_bucket_counts(spark):
+    """Chains through one full bucket, in which each item resembles two others only."""
+    items = np.random.default_rng(4).permutation(60).tolist()
+    links = [(min(p), max(p)) for p in zip(items, items[1:]) if items.index(p[0]) % 20 != 19]
+    table = spark.createDataFrame(links, "a long, b long")
+    members = spark.createDataFrame([(i, b) for i in items for b in ([1, 2] if i % 2 else [1])] + [(99, 3)], "item long, bucket long")
+    got = {r.node: r.root for r in bucket_groups(members, lambda pairs: pairs.join(table, ["a", "b"])).collect()}
+    assert got == smallest(items, links)
+    assert bucket_groups(members.limit(0), lambda pairs: pairs).count() == 0
+
+
+def test_tiles_find_the_pairs_that_bins_allow(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 8)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 60000, near_copies.BINS, np.uint16)
+    rows = []
+    for i in range(50):
+        bins = np.where(rng.random(near_copies.BINS) < rng.choice([0.05, 0.5]), rng.integers(0, 60000, near_copies.BINS, np.uint16), base)
+        rows.append((i % 2, i, i // 10 * 10, int(rng.integers(80, 120)), bins.tobytes()))
+    members = spark.createDataFrame([(b, *r[1:]) for r in rows for b in {r[0], 2}], "bucket long, item long, root long, n long, bins binary")
+    bins = [np.frombuffer(r[4], np.uint16) for r in rows]
+    want = {
+        (a, b)
+        for a in range(50)
+        for b in range(a + 1, 50)
+        if rows[a][2] != rows[b][2] and 100 * min(rows[a][3], rows[b][3]) >= 80 * max(rows[a][3], rows[b][3]) and (bins[a] == bins[b]).mean() >= 0.6
+    }
+    # Tiles compare runs of rows by size, so they may let through pairs a little further apart in size.
+    got = {(r.a, r.b) for r in near_copies.possible_pairs(members, 80).collect()}
+    assert want and want <= got
+    assert all((bins[a] == bins[b]).mean() >= 0.6 and rows[a][2] != rows[b][2] and a < b for a, b in got)
