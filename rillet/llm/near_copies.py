@@ -26,8 +26,9 @@ from rillet.llm.components import bucket_groups, shared_buckets
 BANDS, WIDTH = 32, 5
 BINS = BANDS * WIDTH
 REMEMBERED = 500_000
-# Documents on either side of a tile, and rows of it compared at once.
-TILE, SLICE = 1024, 64
+# Documents and shingles on either side of a tile, about.  Comparing a tile takes
+# far longer than moving it, so tiles are small and many tasks share a bucket.
+TILE, TILE_SHINGLES = 256, 2_000_000
 # How far the share of equal bins may lie below the wanted similarity.
 MARGIN = 0.2
 
@@ -133,35 +134,55 @@ def possible(a: Column, b: Column, percent: int) -> Column:
     return F.arrow_udf(run, "boolean")(a, b)
 
 
-def possible_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in a bucket whose sizes and bins allow so much similarity.
+def tile_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar documents of each bucket.
 
-    ``members`` has the columns bucket, item, root, n and bins; pairs with one
-    root are left out.  Buckets are cut into parts of about ``TILE`` documents,
-    and each task compares two parts, so pairs that can't match are never rows.
+    ``members`` has the columns bucket, item, root, n, bins and shingles.
+    Buckets are cut into parts of bounded size, and each task compares two
+    parts, so pairs are never rows.  Documents that have one root already, or
+    that an earlier link of the tile connects, need no link.
     """
-    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    size = F.greatest(F.count("*") / TILE, F.sum("n") / TILE_SHINGLES)
+    parts = members.groupBy("bucket").agg(F.ceil(size).alias("parts"))
     dealt = members.join(parts, "bucket").withColumn("part", F.expr("pmod(xxhash64(item), parts)"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
     tiles = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("n")
         left, right = (tile[tile["part"] == tile[side].iloc[0]] for side in ("low", "high"))
         x, y = bin_rows(left["bins"]), bin_rows(right["bins"])
-        (a, n, root), (b, m, other) = ([side[c].to_numpy() for c in ("item", "n", "root")] for side in (left, right))
-        pairs = [np.zeros((0, 2), np.int64)]
-        for start in range(0, len(x), SLICE):
-            rows = slice(start, start + SLICE)
-            # Sizes rise, so partners of fitting size are one run.
-            first, last = np.searchsorted(100 * m, percent * n[rows][0]), np.searchsorted(percent * m, 100 * n[rows][-1], "right")
-            fits = (x[rows, None] == y[None, first:last]).mean(axis=2) >= percent / 100 - MARGIN
-            i, j = np.nonzero(fits & (root[rows, None] != other[first:last]))
-            pairs.append(np.column_stack([a[rows][i], b[first:last][j]]))
-        pairs = np.concatenate(pairs)
-        return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
-
-    return tiles.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+        # Pairs may share several buckets; the one of their first common band compares them.
+        band = _common_bands(np.concatenate([x, y]), x[0]).all(axis=0).argmax()
+        sets = [np.frombuffer(s, np.uint64) for s in right["shingles"]]
+        b, m, others = (right[c].to_numpy() for c in ("item", "n", "root"))
+        joined, links = {}, []
+
+        def top(root: int) -> int:
+            while root in joined:
+                root = joined[root]
+            return root
+
+        for a, n, root, bins, own in zip(left["item"], left["n"], left["root"], x, left["shingles"]):
+            fits = (others != root) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & ((y == bins).mean(axis=1) >= percent / 100 - MARGIN)
+            near = np.flatnonzero(fits)
+            near = near[_common_bands(y[near], bins).argmax(axis=1) == band]
+            if not len(near):
+                continue
+            own, theirs = np.frombuffer(own, np.uint64), np.concatenate([sets[j] for j in near])
+            shared = own[np.minimum(np.searchsorted(own, theirs), n - 1)] == theirs
+            both = np.add.reduceat(shared.astype(np.int64), np.cumsum(m[near]) - m[near])
+            for j in near[100 * both >= percent * (n + m[near] - both)]:
+                if (low := top(root)) != (high := top(others[j])):
+                    joined[high] = low
+                    links.append((a, b[j]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    return tiles.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _common_bands(rows: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Which bands each row has in common with one."""
+    return (rows == one).reshape(-1, BANDS, WIDTH).all(axis=2)
 
 
 def shingle_set(text: Column, words: int) -> Column:
@@ -229,7 +250,8 @@ def _groups(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             pairs = pairs.join(full.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
         return pairs.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
 
-    def screen(rest: DataFrame) -> DataFrame:
-        return possible_pairs(rest.join(wanted.select(F.col("set_id").alias("item"), "n", "bins"), "item"), percent)
+    def finish(rest: DataFrame) -> DataFrame:
+        sketches = wanted.select(F.col("set_id").alias("item"), "n", "bins")
+        return tile_links(rest.join(sketches, "item").join(full.withColumnRenamed("set_id", "item"), "item"), percent)
 
-    return bucket_groups(members, confirm, screen)
+    return bucket_groups(members, confirm, finish)

@@ -91,23 +91,20 @@ def test_every_pair_of_a_bucket_counts(spark):
     assert bucket_groups(members.limit(0), lambda pairs: pairs).count() == 0
 
 
-def test_tiles_find_the_pairs_that_bins_allow(spark, monkeypatch):
+def test_tiles_connect_what_is_similar(spark, monkeypatch):
+    """Edited copies in one bucket per shared band, cut into many tiles."""
     monkeypatch.setattr(near_copies, "TILE", 8)
     rng = np.random.default_rng(5)
-    base = rng.integers(0, 60000, near_copies.BINS, np.uint16)
-    rows = []
-    for i in range(50):
-        bins = np.where(rng.random(near_copies.BINS) < rng.choice([0.05, 0.5]), rng.integers(0, 60000, near_copies.BINS, np.uint16), base)
-        rows.append((i % 2, i, i // 10 * 10, int(rng.integers(80, 120)), bins.tobytes()))
-    members = spark.createDataFrame([(b, *r[1:]) for r in rows for b in {r[0], 2}], "bucket long, item long, root long, n long, bins binary")
-    bins = [np.frombuffer(r[4], np.uint16) for r in rows]
-    want = {
-        (a, b)
-        for a in range(50)
-        for b in range(a + 1, 50)
-        if rows[a][2] != rows[b][2] and 100 * min(rows[a][3], rows[b][3]) >= 80 * max(rows[a][3], rows[b][3]) and (bins[a] == bins[b]).mean() >= 0.6
-    }
-    # Tiles compare runs of rows by size, so they may let through pairs a little further apart in size.
-    got = {(r.a, r.b) for r in near_copies.possible_pairs(members, 80).collect()}
-    assert want and want <= got
-    assert all((bins[a] == bins[b]).mean() >= 0.6 and rows[a][2] != rows[b][2] and a < b for a, b in got)
+    base = [f"w{i}" for i in range(200)]
+    sets = {}
+    for i in range(60):
+        words = [w if rng.random() > (0.02 if i % 3 else 0.08) else f"x{i}" for w in base]
+        sets[i] = near_copies.shingles(" ".join(words), 2)
+    signatures = np.array([near_copies.signature(s) for s in sets.values()])
+    bins = (signatures & np.uint64(0xFFFF)).astype(np.uint16)
+    rows = [(int(k), i, i, len(sets[i]), bins[i].tobytes(), sets[i].tobytes()) for i in sets for k in near_copies.bands(signatures)[i]]
+    members = spark.createDataFrame(rows, "bucket long, item long, root long, n long, bins binary, shingles binary")
+    alike = [(a, b) for a in sets for b in sets if a < b and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+    got = [(r.a, r.b) for r in near_copies.tile_links(members, 80).collect()]
+    assert alike and {(min(p), max(p)) for p in got} <= set(alike)
+    assert smallest(sets, got) == smallest(sets, alike)
