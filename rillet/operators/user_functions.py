@@ -3,7 +3,7 @@
 The user function receives a pandas DataFrame of input rows (one Arrow batch)
 and returns a pandas DataFrame of output rows with the declared schema.  A
 one-to-one function returns as many rows as it received; a fan-out function
-may return any number.  Spark ships the batches to Python workers in
+may return any number, also as an iterator of frames when they are many.  Spark ships the batches to Python workers in
 parallel, on tables and on streams alike; only the columns the function reads
 cross into Python.
 """
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 BatchFunction = Callable[[pd.DataFrame], pd.DataFrame]
+FanOutFunction = Callable[[pd.DataFrame], pd.DataFrame | Iterator[pd.DataFrame]]
 
 
 def map_batches(df: DataFrame, fn: BatchFunction, schema: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -33,15 +34,20 @@ def map_batches(df: DataFrame, fn: BatchFunction, schema: str, columns: Sequence
 
 
 def flat_map_batches(
-    df: DataFrame, fn: BatchFunction, schema: str, columns: Sequence[str] | None = None
+    df: DataFrame, fn: FanOutFunction, schema: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Apply a user function that emits zero or more rows per input row."""
+    """Apply a user function that emits zero or more rows per input row.
+
+    Frames are passed on one by one, so a function that yields small frames
+    needs little memory however many rows it makes.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = fn(batch)
-            if len(out):
-                yield out
+            for frame in [out] if isinstance(out, pd.DataFrame) else out:
+                if len(frame):
+                    yield frame
 
     source = df.select(*columns) if columns else df
     return source.mapInPandas(run, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -123,15 +125,17 @@ def user_function_map(spark: SparkSession, tables_dir: str, work_dir: str | None
     return map_batches(lines, total_score_of, "file_path string, line_no int, name string, total_score bigint")
 
 
-def xp_levels_of(batch: pd.DataFrame, step: int = 25) -> pd.DataFrame:
-    """User function: one row per full ``step`` xp of each line."""
+def xp_levels_of(batch: pd.DataFrame, step: int = 25, most: int = 50_000) -> Iterator[pd.DataFrame]:
+    """User function: one row per full ``step`` xp of each line, in frames of
+    at most ``most`` rows, as a single line may give millions."""
     counts = np.maximum(batch["xp"].to_numpy(dtype="int64") // step, 0)
-    idx = np.repeat(np.arange(len(batch)), counts)
-    starts = np.cumsum(counts) - counts
-    levels = np.arange(int(counts.sum()), dtype="int64") - np.repeat(starts, counts) + 1
-    out = batch.iloc[idx][["file_path", "line_no", "name", "point"]].reset_index(drop=True)
-    out["level"] = levels.astype("int32")
-    return out
+    ends = np.cumsum(counts)
+    for start in range(0, int(counts.sum()), most):
+        rows = np.arange(start, min(start + most, ends[-1]))
+        line = np.searchsorted(ends, rows, side="right")
+        out = batch.iloc[line][["file_path", "line_no", "name", "point"]].reset_index(drop=True)
+        out["level"] = (rows - (ends - counts)[line] + 1).astype("int32")
+        yield out
 
 
 def user_function_fan_out(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

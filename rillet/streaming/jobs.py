@@ -333,7 +333,6 @@ def score_lines_to_text(
     def stream():
         return read_topic_records(spark, source, [topic], streaming=True)
 
-    require_new_output(spark, totals_path, f"{checkpoint}/totals")
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
     scored = rec.multiply(rec.parse_lines(stream(), rec.SCORE_FIELDS), "score", "level", "total_score")
     lines = rec.encode_tuple_text(scored, ["name", "total_score"])

@@ -30,6 +30,16 @@ def test_read_by_position_zero_fills_nulls_and_slices(spark, db):
     assert {r.name: r.age for r in kept.collect()}["a"] is None
 
 
+def test_slices_stay_even_with_an_extreme_value(spark, db):
+    dbsink.execute(spark, db, "CREATE TABLE ages (nm VARCHAR(40), yrs INTEGER)")
+    ages = [*range(40), 2147483647, -2147483648]
+    dbsink.append_by_position(spark.createDataFrame([("p", a) for a in ages], "name string, age int"), db, "ages")
+    df = read_by_position(spark, db, "ages", ["name", "age"], ["string", "int"], slice_column="yrs", slices=4)
+    assert sorted(r.age for r in df.collect()) == sorted(ages)
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) <= 12
+
+
 def test_append_by_position_ignores_column_names(spark, db):
     dbsink.execute(spark, db, "CREATE TABLE target (who VARCHAR(40), pts INTEGER)")
     df = spark.createDataFrame([("Mina", 3), ("John", 4)], "name string, point int")

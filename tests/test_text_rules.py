@@ -6,6 +6,7 @@ from rillet.functions.json_messages import decode_point_message
 from rillet.functions.text import point_message
 from rillet.operators import changelogs
 from rillet.operators import records as rec
+from tests.conftest import tables_dir
 
 
 def test_a_last_carriage_return_is_part_of_a_field(spark):
@@ -58,3 +59,12 @@ def test_paths_of_landed_files_are_decoded(spark, scratch):
     with open(f"{scratch}/my dir/a+b c%.csv", "w") as file:
         file.write("a,1,2\n")
     assert [r.file_path for r in read_landed_files(spark, f"file://{scratch}").collect()] == ["my dir/a+b c%.csv"]
+
+
+def test_score_lines_are_written_as_text(spark):
+    from rillet.plans.stream_queries import score_lines_to_text
+    from rillet.plans.topic_queries import score_lines_total_score
+
+    folder = tables_dir("sf0.001")
+    want = [f"({r.name},{r.total_score})" for r in score_lines_total_score(spark, folder).collect()]
+    assert want and sorted(r.value for r in score_lines_to_text(spark, folder).collect()) == sorted(want)

@@ -1,5 +1,6 @@
 """User-function operators and SQL over tables and streams."""
 
+import pandas as pd
 import pytest
 
 from rillet.operators import records as rec
@@ -33,6 +34,15 @@ def test_fan_out_function_matches_builtin_levels(spark, lines):
     assert sorted(via_python.collect()) == sorted(via_sql.collect())
 
 
+def test_fan_out_frames_stay_small():
+    """Lines made up for the test, one with a very large xp."""
+    batch = pd.DataFrame({"file_path": "f", "line_no": [1, 2, 3, 4], "name": list("abcd"), "point": 1, "xp": [50, 10, 25 * 1000, 75]})
+    frames = list(xp_levels_of(batch, most=64))
+    assert max(map(len, frames)) == 64
+    rows = pd.concat(frames)
+    assert list(zip(rows["name"], rows["level"])) == [(n, k + 1) for n, levels in (("a", 2), ("c", 1000), ("d", 3)) for k in range(levels)]
+
+
 def test_row_generator_in_sql(spark, lines):
     def levels(xp):
         for k in range(1, max(xp // 25, 0) + 1):
