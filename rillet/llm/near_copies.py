@@ -16,7 +16,7 @@ from collections.abc import Iterable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.common import lists, small_batches, stored, texts_of
@@ -134,10 +134,43 @@ def possible(a: Column, b: Column, percent: int) -> Column:
     return F.arrow_udf(run, "boolean")(a, b)
 
 
+def rare_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, item, root, n, most): the rarest shingles of each set, as buckets.
+
+    ``sets`` has the columns item, root, n and shingles.  With the shingles of
+    all sets in one order, two similar sets share one among the first few of
+    each.  Shingles that only one root has come first, as they can't connect
+    anything, then rare ones, so texts that have much in common but are not
+    similar seldom meet.  The later a shingle's place in a set, the less can
+    follow it; ``most`` is the size of the largest similar set for which it can
+    be the first that both have.
+    """
+    each = sets.select("item", "root", "n", F.explode(_numbers(F.col("shingles"))).alias("bucket"))
+    uses = each.groupBy("bucket").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
+    shared = each.join(uses.where("low < high").select("bucket", "uses"), "bucket")
+    own = Window.partitionBy("item")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("uses", "bucket"))
+    most = F.expr(f"floor((n - place + 1) * {100 + percent} / {percent}) - n")
+    members = shared.withColumn("place", place).withColumn("most", most).where(f"100 * most >= {percent} * n")
+    members = stored(members.select("bucket", "item", "root", "n", "most"), "rare")
+    sizes = members.groupBy("bucket").agg(F.min("n").alias("smallest"), F.max("most").alias("largest"))
+    members = members.join(sizes, "bucket").where("most >= smallest and n <= largest").drop("smallest", "largest")
+    roots = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    return members.join(roots.where("low < high").select("bucket"), "bucket")
+
+
+def _numbers(shingles: Column) -> Column:
+    def run(sets: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(s, np.int64) for s in sets.to_pylist()]
+        return lists(np.concatenate([np.zeros(0, np.int64), *rows]), [len(r) for r in rows], pa.int64())
+
+    return F.arrow_udf(run, "array<long>")(shingles)
+
+
 def tile_links(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the similar documents of each bucket.
 
-    ``members`` has the columns bucket, item, root, n, bins and shingles.
+    ``members`` has the columns of ``rare_buckets``, bins and shingles.
     Buckets are cut into parts of bounded size, and each task compares two
     parts, so pairs are never rows.  Documents that have one root already, or
     that an earlier link of the tile connects, need no link.
@@ -151,10 +184,8 @@ def tile_links(members: DataFrame, percent: int) -> DataFrame:
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         left, right = (tile[tile["part"] == tile[side].iloc[0]] for side in ("low", "high"))
         x, y = bin_rows(left["bins"]), bin_rows(right["bins"])
-        # Pairs may share several buckets; the one of their first common band compares them.
-        band = _common_bands(np.concatenate([x, y]), x[0]).all(axis=0).argmax()
         sets = [np.frombuffer(s, np.uint64) for s in right["shingles"]]
-        b, m, others = (right[c].to_numpy() for c in ("item", "n", "root"))
+        b, m, others, limits = (right[c].to_numpy() for c in ("item", "n", "root", "most"))
         joined, links = {}, []
 
         def top(root: int) -> int:
@@ -162,10 +193,10 @@ def tile_links(members: DataFrame, percent: int) -> DataFrame:
                 root = joined[root]
             return root
 
-        for a, n, root, bins, own in zip(left["item"], left["n"], left["root"], x, left["shingles"]):
-            fits = (others != root) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & ((y == bins).mean(axis=1) >= percent / 100 - MARGIN)
+        for a, n, root, most, bins, own in zip(left["item"], left["n"], left["root"], left["most"], x, left["shingles"]):
+            fits = (others != root) & (m <= most) & (n <= limits)
             near = np.flatnonzero(fits)
-            near = near[_common_bands(y[near], bins).argmax(axis=1) == band]
+            near = near[(y[near] == bins).mean(axis=1) >= percent / 100 - MARGIN]
             if not len(near):
                 continue
             own, theirs = np.frombuffer(own, np.uint64), np.concatenate([sets[j] for j in near])
@@ -180,11 +211,6 @@ def tile_links(members: DataFrame, percent: int) -> DataFrame:
     return tiles.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def _common_bands(rows: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """Which bands each row has in common with one."""
-    return (rows == one).reshape(-1, BANDS, WIDTH).all(axis=2)
-
-
 def shingle_set(text: Column, words: int) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t, words).tobytes() for t in texts_of(texts)], pa.binary())
@@ -251,7 +277,8 @@ def _groups(sets: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
         return pairs.where(similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b")
 
     def finish(rest: DataFrame) -> DataFrame:
-        sketches = wanted.select(F.col("set_id").alias("item"), "n", "bins")
-        return tile_links(rest.join(sketches, "item").join(full.withColumnRenamed("set_id", "item"), "item"), percent)
+        sets = full.join(wanted.select("set_id", "n", "bins"), "set_id").withColumnRenamed("set_id", "item")
+        members = rare_buckets(rest.select("item", "root").distinct().join(sets, "item"), percent)
+        return tile_links(members.join(sets.drop("n"), "item"), percent)
 
     return bucket_groups(members, confirm, finish)

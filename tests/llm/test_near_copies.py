@@ -92,7 +92,7 @@ def test_every_pair_of_a_bucket_counts(spark):
 
 
 def test_tiles_connect_what_is_similar(spark, monkeypatch):
-    """Edited copies in one bucket per shared band, cut into many tiles."""
+    """Edited copies in one bucket per rare shingle, cut into many tiles."""
     monkeypatch.setattr(near_copies, "TILE", 8)
     rng = np.random.default_rng(5)
     base = [f"w{i}" for i in range(200)]
@@ -102,8 +102,8 @@ def test_tiles_connect_what_is_similar(spark, monkeypatch):
         sets[i] = near_copies.shingles(" ".join(words), 2)
     signatures = np.array([near_copies.signature(s) for s in sets.values()])
     bins = (signatures & np.uint64(0xFFFF)).astype(np.uint16)
-    rows = [(int(k), i, i, len(sets[i]), bins[i].tobytes(), sets[i].tobytes()) for i in sets for k in near_copies.bands(signatures)[i]]
-    members = spark.createDataFrame(rows, "bucket long, item long, root long, n long, bins binary, shingles binary")
+    table = spark.createDataFrame([(i, i, len(sets[i]), bins[i].tobytes(), sets[i].tobytes()) for i in sets], "item long, root long, n long, bins binary, shingles binary")
+    members = near_copies.rare_buckets(table, 80).join(table.select("item", "bins", "shingles"), "item")
     alike = [(a, b) for a in sets for b in sets if a < b and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
     got = [(r.a, r.b) for r in near_copies.tile_links(members, 80).collect()]
     assert alike and {(min(p), max(p)) for p in got} <= set(alike)
