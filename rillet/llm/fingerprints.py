@@ -30,7 +30,8 @@ DIGITS = 128
 BANDS, WIDTH = 24, 6
 COINS = np.random.default_rng(7).integers(0, 2, (512, 256))
 COINS[:, 0] = 0  # 0 stands for the end of the text, where a walk stays
-PLACES = np.random.default_rng(8).permuted(np.tile(np.arange(DIGITS // 2), (BANDS, 1)), axis=1)[:, :WIDTH]
+# For each digit of each band, an order of its own over all places that a fingerprint can have.
+ORDERS = np.random.default_rng(8).permuted(np.tile(np.arange(4 * DIGITS, dtype=np.int16), (BANDS * WIDTH, 1)), axis=1).T.copy()
 
 
 def notes(parts: list[np.ndarray]) -> np.ndarray:
@@ -94,14 +95,21 @@ def alike(a: str, b: str) -> float:
 
 
 def bands(print_: str) -> list[int]:
-    """Bucket keys: bands of sampled digits, at the fingerprint's own distance and the next wider one."""
+    """Bucket keys: bands of sampled digits, at the fingerprint's own distance and the next wider one.
+
+    Each digit of a band is the first, in an order of its own, of the places
+    where the text has one.  So two texts agree in it as often as they are
+    alike, whatever their length and wherever they differ.
+    """
     import xxhash
 
     keys = []
     for gap in (ord(print_[0]) - 97, ord(print_[0]) - 96):
-        digits = coarser(print_, gap).ljust(DIGITS // 2, "0")
-        for band, places in enumerate(PLACES.tolist()):
-            keys.append(xxhash.xxh3_64_intdigest(f"{gap}/{band}/" + "".join([digits[p] for p in places])) - (1 << 63))
+        digits = np.frombuffer(coarser(print_, gap).encode(), np.uint8)[: len(ORDERS)]
+        places = np.flatnonzero(digits != 48)
+        chosen = places[ORDERS[places].argmin(axis=0)]
+        for band, marks in enumerate((chosen << 8 | digits[chosen]).reshape(BANDS, WIDTH)):
+            keys.append(xxhash.xxh3_64_intdigest(f"{gap}/{band}/".encode() + marks.tobytes()) - (1 << 63))
     return keys
 
 
