@@ -132,12 +132,18 @@ def near_texts(docs: DataFrame, least: float = 0.8, key: str = "doc_id", text: s
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), fingerprint(F.col(text)).alias("fingerprint"))
-    rows = stored(rows.withColumn("item", F.when(F.length("fingerprint") > 1, F.xxhash64("fingerprint"))), "fingerprints")
-    prints = rows.where("item is not null").groupBy("item").agg(F.min("fingerprint").alias("fingerprint"), F.min("key").alias("key"))
+    return near_prints(rows, least, "key").withColumnRenamed("key", key)
+
+
+def near_prints(prints: DataFrame, least: float = 0.8, key: str = "doc_id") -> DataFrame:
+    """The rows of ``prints``, which has a key and the column fingerprint, with
+    the component_id of ``near_texts``."""
+    rows = stored(prints.withColumn("item", F.when(F.length("fingerprint") > 1, F.xxhash64("fingerprint"))), "fingerprints")
+    prints = rows.where("item is not null").groupBy("item").agg(F.min("fingerprint").alias("fingerprint"), F.min(key).alias("key"))
     keys = F.arrow_udf(lambda x: lists(np.array([k for p in x for k in bands(p.as_py())], np.int64), [2 * BANDS] * len(x), pa.int64()), "array<long>")
     a, b = (prints.select(F.col("item").alias(side), F.col("fingerprint").alias(f"of_{side}")) for side in "ab")
     found = bucket_groups(prints.select("item", F.explode(keys("fingerprint")).alias("bucket")), lambda pairs: pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= least).select("a", "b"))
     groups = prints.join(found, F.col("item") == F.col("node"), "left").select("item", "key", F.coalesce("root", "item").alias("root"))
     named = groups.join(groups.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("item", "component_id")
-    out = rows.join(named, "item", "left")
-    return out.select(F.col("key").alias(key), "fingerprint", F.when(F.col("item").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
+    group = F.when(F.col("item").isNull(), F.col(key)).otherwise(F.col("component_id"))
+    return rows.join(named, "item", "left").withColumn("component_id", group).drop("item")

@@ -46,14 +46,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How fingerprints follow an edit: every document against itself with its
-    latter half replaced by the start of the next document, and against that one."""
+    latter half replaced by the start of the next document, and against that one;
+    and the groups of documents that near texts connect."""
     pairs = ordered.with_next(table(spark, tables_dir, "documents"))
     size = F.char_length("text")
     edited = F.concat(F.expr("left(text, cast(char_length(text) - floor(char_length(text) / 2) as int))"), F.expr("left(next_text, cast(floor(char_length(text) / 2) as int))"))
     pairs = pairs.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
     prints = pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(fingerprints.fingerprint(F.col(c)).alias(n) for c, n in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint"))))
     near_edited, near_next = (fingerprints.likeness(F.col("fingerprint"), F.col(c)) for c in ("edited_fingerprint", "next_fingerprint"))
-    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near_edited.alias("near_edited"), near_next.alias("near_next"))
+    return fingerprints.near_prints(prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near_edited.alias("near_edited"), near_next.alias("near_next")))
 
 
 def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
