@@ -13,6 +13,7 @@ on the whole vectors in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,21 +35,21 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, key: str = "vec_id", vec
 
     Returns a row for each row of ``table``: the key, n_links (other vectors at
     ``cosine`` or more), component_id (the smallest key that links reach) and
-    kept (whether that is its own).  Vectors that are null or zero, hold null or
-    non-finite numbers, or differ in length from most others link with nothing.
-    Exact copies are compared once, whatever their number.  Other columns are
-    left out.
+    kept (whether that is its own).  Vectors that are null or zero, or hold null
+    or non-finite numbers, link with nothing; others link with vectors of their
+    own length.  Exact copies are compared once, whatever their number.  Other
+    columns are left out.
     """
     sound = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = table.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector")).withColumn("sound", F.coalesce(sound, F.lit(False)))
-    common = rows.where("sound").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = common.n if common else 0
-    rows = rows.withColumn("copy", F.when(F.col("sound") & (F.size("vector") == length), F.xxhash64("vector")))
+    rows = rows.withColumn("copy", F.when(F.col("sound"), F.xxhash64("vector")))
     distinct = rows.where("copy is not null").groupBy("copy").agg(F.any_value("vector").alias("vector"), F.count("*").alias("n"), F.min("key").alias("key"))
     distinct = stored(distinct, "vectors")
+    lengths = [r[0] for r in distinct.groupBy(F.size("vector")).count().where("count > 1").collect()]
     named = distinct.select("copy", "n", "key")
-    if length:
-        found = stored(_links(distinct, length, cosine), "vector-links")
+    if lengths:
+        found = [_links(distinct.where(F.size("vector") == length), length, cosine) for length in lengths]
+        found = stored(reduce(DataFrame.union, found), "vector-links")
         groups = components(found.select(F.col("copy").alias("a"), F.col("root").alias("b")))
         linked = found.groupBy("copy").agg(F.sum("links").alias("links"))
         named = named.join(linked, "copy", "left").join(groups, F.col("copy") == F.col("node"), "left")
@@ -56,7 +57,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, key: str = "vec_id", vec
         lowest = named.groupBy("root").agg(F.min("key").alias("component_id"))
         named = named.join(lowest, "root").select("copy", "n_links", "component_id")
     else:
-        named = named.select("copy", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
+        named = named.select("copy", (F.col("n") - 1).alias("n_links"), F.col("key").alias("component_id"))
     out = rows.select("key", "copy").join(named, "copy", "left")
     group = F.when(F.col("copy").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return out.select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), group.alias("component_id"), F.col("key").eqNullSafe(group).alias("kept"))

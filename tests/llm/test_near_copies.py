@@ -108,3 +108,9 @@ def test_tiles_connect_what_is_similar(spark, monkeypatch):
     got = [(r.a, r.b) for r in near_copies.tile_links(members, 80).collect()]
     assert alike and {(min(p), max(p)) for p in got} <= set(alike)
     assert smallest(sets, got) == smallest(sets, alike)
+
+
+def test_near_vectors_link_within_every_length(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [0.0, 0.0, 1.0]), (7, [1.0]), (8, [1.0]), (9, [0.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
