@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from rillet.llm.common import lists, small_batches, stored, texts_of
 from rillet.llm.components import bucket_groups, shared_buckets
 
-# 32 bands of 5 bins: pairs at similarity 0.8 share a band but for 3 in a million.
-BANDS, WIDTH = 32, 5
-BINS = BANDS * WIDTH
+BINS = 160
+# Bins in a band at most, and the share of pairs at the wanted similarity that may share no band.
+WIDEST, MISSED = 5, 4e-6
 REMEMBERED = 500_000
 # Documents and shingles on either side of a tile, about.  Comparing a tile takes
 # far longer than moving it, so tiles are small and many tasks share a bucket.
@@ -85,15 +85,28 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return hashes[first]
 
 
-def bands(signatures: np.ndarray) -> np.ndarray:
+def band_width(percent: int) -> int:
+    """Bins in a band: as many as still bring pairs of so much similarity together.
+
+    At 80 percent that makes 32 bands of 5 bins; less similar pairs need
+    narrower bands, of which there are more.
+    """
+    for width in range(WIDEST, 0, -1):
+        if (1 - (percent / 100) ** width) ** (BINS // width) <= MISSED:
+            return width
+    raise ValueError(f"percent is {percent}, but pairs that share so little can't be found reliably")
+
+
+def bands(signatures: np.ndarray, width: int) -> np.ndarray:
     """One bucket key for each band of each row."""
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(signatures), BANDS))
-    for i in range(WIDTH):
-        keys = mixed(keys * np.uint64(3) + signatures[:, i::WIDTH])
+    count = BINS // width
+    keys = np.broadcast_to(np.arange(count, dtype=np.uint64), (len(signatures), count))
+    for i in range(width):
+        keys = mixed(keys * np.uint64(3) + signatures[:, i : count * width : width])
     return keys.view(np.int64)
 
 
-def sketch(text: Column, words: int) -> Column:
+def sketch(text: Column, words: int, width: int) -> Column:
     """A struct: n (shingles), set_id (a hash of the set, null if empty), bands
     and bins (16 bits of each bin's smallest hash)."""
 
@@ -110,7 +123,7 @@ def sketch(text: Column, words: int) -> Column:
         found = np.array(found, np.uint64).reshape(-1, BINS)
         has = np.array(sizes) > 0
         bins = iter(row.tobytes() for row in (found & np.uint64(0xFFFF)).astype(np.uint16))
-        buckets = lists(bands(found).ravel(), BANDS * has, pa.int64())
+        buckets = lists(bands(found, width).ravel(), BINS // width * has, pa.int64())
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), buckets, pa.array([next(bins) if x else None for x in has], pa.binary())], ["n", "set_id", "bands", "bins"])
 
     return F.arrow_udf(run, "n long, set_id long, bands array<long>, bins binary")(text)
@@ -240,12 +253,14 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     which is true where the key is the group's smallest.  Null and empty texts
     have no shingles and stand alone.  Rows with a null key take part; their
     group's smallest other key counts, or null if there is none, and then kept
-    is true.  Other columns are left out, whatever their names.
+    is true.  Other columns are left out, whatever their names.  A ``percent``
+    too low to find its pairs reliably, under 8, is refused.
     """
+    width = band_width(percent)
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     rows = stored(
-        docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), sketch(F.col(text), words).alias("s")).select("key", "text_key", "s.*"),
+        docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), sketch(F.col(text), words, width).alias("s")).select("key", "text_key", "s.*"),
         "sketches",
     )
     sets = rows.where("n > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.min("key").alias("key"), F.any_value("bands").alias("bands"), F.any_value("bins").alias("bins"), F.any_value("n").alias("n"))

@@ -114,3 +114,15 @@ def test_near_vectors_link_within_every_length(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [0.0, 0.0, 1.0]), (7, [1.0]), (8, [1.0]), (9, [0.0, 0.0])]
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (1, 7), 8: (1, 7), 9: (0, 9)}
+
+
+def test_half_alike_documents_are_found(spark):
+    def text(pair, words):
+        return " ".join(f"w{pair}x{i}" for i in words)
+
+    docs = [(2 * p + side, text(p, range(50 * side, 150 + 50 * side))) for p in range(40) for side in (0, 1)]
+    got = near_copies.near_copies(spark.createDataFrame(docs, "doc_id long, text string"), words=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in got} == {d: d - d % 2 for d, _ in docs}
+    assert [near_copies.band_width(p) for p in (100, 80, 60, 50, 8)] == [5, 5, 3, 2, 1]
+    with pytest.raises(ValueError):
+        near_copies.near_copies(spark.createDataFrame(docs, "doc_id long, text string"), percent=7)
