@@ -114,7 +114,8 @@ def ways_up(levels: list[DataFrame], above: DataFrame) -> DataFrame:
         return F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right"))
 
     for level in reversed(levels):
-        blocks = with_levels(level).join(above.withColumnRenamed("at", "block").select("tree", "block", "roots", "path"), ["tree", "block"])
+        # Joined first, so that only the stored nodes are shuffled.
+        blocks = with_levels(level.join(above.withColumnRenamed("at", "block").select("tree", "block", "roots", "path"), ["tree", "block"]))
 
         def climb(node: Column, at: Column) -> Column:
             return F.struct(node.alias("node"), F.slice(F.array(*(step(k, at) for k in range(LEVELS))), F.lit(1), F.col("height")).alias("steps"))
