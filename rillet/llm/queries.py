@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import bpe, common, fingerprints, mixing, near_copies, near_vectors, ordered, quality, secrets, severity, shards
+from rillet.llm import bpe, common, fingerprints, language, mixing, near_copies, near_vectors, ordered, quality, secrets, severity, shards
 from rillet.plans.tables import table
 
 SCORE_FOR_GOOD = 0.3
@@ -93,3 +93,12 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings at a cosine of 0.9 or more."""
     return near_vectors.near_vectors(table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.foreign")
