@@ -148,26 +148,27 @@ def prior_max(
     return joined.select(*df.columns, F.greatest(earlier, F.col("_carry")).alias(out))
 
 
-# Rows of one key that may share a task in a bucketed scan, and the share of
-# all rows one key is assumed to hold at worst.
+# Rows of one key that may share a task in a scan over ranges.
 BUCKET_ROWS = 2_000_000
-HOT_SHARE = 1 / 3
 
 
-def auto_bucket_seconds(df: DataFrame, ts: str, bucket_rows: int = BUCKET_ROWS, hot_share: float = HOT_SHARE) -> int:
-    """A time-bucket width that keeps a key's rows per bucket near
-    ``bucket_rows`` even if that key holds ``hot_share`` of all rows.
+def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """``df`` cut into ranges of bounded size, whatever the data, as a stored table.
 
-    One aggregate (row count and time span) is computed first; only its
-    three numbers reach the driver.
+    Rows are range-partitioned on (key, order, row id) into about
+    ``rows / bucket_rows`` contiguous ranges, from a sample of the data.  The
+    column ``_range`` holds the number of a row's range and ``_rid`` its id.  A hot
+    key spans many ranges, and so does a burst of one key's rows at one instant
+    or a record delivered very many times (copies are told apart by their id).
     """
-    stats = df.agg(F.count(F.lit(1)), F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
-    rows, lo, hi = stats[0], stats[1], stats[2]
-    if not rows or lo is None:
-        return 1
-    span_seconds = (hi - lo) / 1e6 + 1
-    hot_rows = max(rows * hot_share, 1.0)
-    return max(1, int(span_seconds * bucket_rows / hot_rows))
+    from rillet.session import materialize
+
+    with_id = materialize(df.withColumn("_rid", F.monotonically_increasing_id()))
+    rows_total = with_id.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, -(-rows_total // bucket_rows))
+    ranged = with_id.repartitionByRange(ranges, *keys, *order, "_rid")
+    return materialize(ranged.withColumn("_range", F.spark_partition_id().cast("long")))
 
 
 def ranged_running_sums(
@@ -177,24 +178,7 @@ def ranged_running_sums(
     values: Sequence[str],
     bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """:func:`running_sums` with buckets of bounded size, whatever the data.
-
-    Rows are range-partitioned on (key, order, row id) into about
-    ``rows / bucket_rows`` contiguous ranges, from a sample of the data, and
-    each range becomes a bucket.  A hot key spans many ranges, and so does a
-    burst of one key's rows at one instant or a record delivered very many
-    times (copies are told apart by a row id fixed in the checkpoint).  The
-    bucket numbers are frozen with a checkpoint, then the carry and in-bucket
-    scan run as in :func:`running_sums`.
-    """
-    from rillet.session import materialize
-
-    keys = list(keys)
-    with_id = materialize(df.withColumn("_rid", F.monotonically_increasing_id()))
-    rows_total = with_id.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    ranges = max(cores, -(-rows_total // bucket_rows))
-    ranged = with_id.repartitionByRange(ranges, *keys, *order, "_rid")
-    bucketed = materialize(ranged.withColumn("_range", F.spark_partition_id().cast("long")))
+    """:func:`running_sums` with the ranges of :func:`in_ranges` as buckets."""
+    bucketed = in_ranges(df, keys, order, bucket_rows)
     out = running_sums(bucketed, keys, F.col("_range"), [*order, "_rid"], values)
     return out.drop("_rid", "_range")

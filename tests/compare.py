@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["topic_records", "line_files", "people", "total_changes", "total_snapshots", "name_pool"]
+TABLES = ["topic_records", "line_files", "people", "total_changes", "total_snapshots", "name_pool", "consumer_offsets"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

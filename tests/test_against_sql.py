@@ -3,6 +3,7 @@
 import pytest
 
 from rillet.plans import file_queries as fq
+from rillet.plans import history_queries as hq
 from rillet.plans import store_queries as sq
 from rillet.plans import topic_queries as tq
 from tests.compare import assert_same_rows, duck
@@ -50,6 +51,9 @@ CASES = {
     "snapshots_to_changelog": (sq.snapshots_to_changelog, sq.SNAPSHOTS_TO_CHANGELOG_SQL),
     "apply_total_changes": (sq.apply_total_changes, sq.APPLY_TOTAL_CHANGES_SQL),
     "check_total_changes": (sq.check_total_changes, sq.CHECK_TOTAL_CHANGES_SQL),
+    "player_lines_with_stored_totals": (hq.player_lines_with_stored_totals, hq.PLAYER_LINES_WITH_STORED_TOTALS_SQL),
+    "player_sessions": (hq.player_sessions, hq.PLAYER_SESSIONS_SQL),
+    "consumer_lag": (hq.consumer_lag, hq.CONSUMER_LAG_SQL),
     "people_conflicting_ages": (sq.people_conflicting_ages, sq.PEOPLE_CONFLICTING_AGES_SQL),
 }
 

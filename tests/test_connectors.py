@@ -123,16 +123,3 @@ def test_kafka_source_needs_topics(spark):
 
     with pytest.raises(ValueError):
         read_topic_records(spark, KafkaTopics("h:9092"), None)
-
-
-def test_auto_bucket_width_bounds_rows_of_a_hot_key(spark):
-    import datetime as dt
-
-    from rillet.operators.scans import auto_bucket_seconds
-
-    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    df = spark.createDataFrame([(base + dt.timedelta(seconds=i),) for i in range(3000)], "ts timestamp")
-    # 3000 rows over 3000 s; a key holding a third of them has one row per
-    # 3 s, so 100 of its rows span 300 s.
-    assert auto_bucket_seconds(df, "ts", bucket_rows=100) == 300
-    assert auto_bucket_seconds(df.limit(0), "ts") == 1
