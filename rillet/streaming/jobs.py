@@ -18,6 +18,7 @@ from rillet.operators.totals import INSERT, RETRACT, UPDATE, group_sums
 from rillet.sinks.batches import require_new_output, write_batch
 from rillet.sources.files import read_landed_files
 from rillet.sources.topics import TopicSource, read_topic_records
+from rillet.streaming.positions import first_deliveries
 
 PLAYER_TOPIC = "player-lines"
 
@@ -30,11 +31,6 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer
 
 
-def dedupe_positions_of(records: DataFrame, identity: list[str]) -> DataFrame:
-    """Drop repeated deliveries of a record stream, however late they come."""
-    return records.dropDuplicates(identity)
-
-
 def quarantine_topic_lines(
     records: DataFrame, path: str, checkpoint: str, n_ints: int = 2, once: bool = False
 ) -> StreamingQuery:
@@ -66,7 +62,7 @@ def player_totals(
     current totals with :func:`rillet.sinks.batches.latest_per_key`.  Invalid
     lines go to ``rejects_path``.  With ``dedupe_positions`` a redelivered
     (partition, offset) counts once, also across batches and restarts, and
-    the totals carry a ``lines`` count; every position is remembered in state.
+    the totals carry a ``lines`` count; the seen positions stay in state as ranges.
     ``totals_path`` must be new when ``checkpoint`` is.
     """
     def stream():
@@ -79,10 +75,9 @@ def player_totals(
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
     parsed = rec.parse_lines(stream(), rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp"))
     if dedupe_positions:
-        # Repeats are identical rows, so de-duplicating parsed lines by
-        # position equals de-duplicating the records; the shuffle and the
-        # state then hold positions of valid lines only, not payloads.
-        parsed = dedupe_positions_of(parsed, ["partition", "offset"])
+        # Repeats are identical rows, so dropping repeated lines equals dropping
+        # repeated records, and the shuffle carries no payloads.
+        parsed = first_deliveries(parsed, ["partition"])
     totals = group_sums(parsed, count_as="lines" if dedupe_positions else None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -158,8 +153,7 @@ def land_topic(
     log makes each batch land exactly once.
     """
     records = read_topic_records(spark, source, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    unique = dedupe_positions_of(records, ["topic", "partition", "offset"]).withColumn(
-        "day", utc_date(F.col("timestamp")))
+    unique = first_deliveries(records).withColumn("day", utc_date(F.col("timestamp")))
     writer = (
         unique.writeStream.format("parquet").partitionBy("topic", "day")
         .option("checkpointLocation", checkpoint)
@@ -180,7 +174,7 @@ def dedupe_topic_to_table(
     seven record columns unchanged; seen positions stay in checkpointed
     state across restarts."""
     records = read_topic_records(spark, source, topics, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    unique = records.dropDuplicates(["topic", "partition", "offset"])
+    unique = first_deliveries(records)
     writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     return _trigger(writer, once, None).start(output)
 
