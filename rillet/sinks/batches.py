@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path fits a pattern with ``*``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [str(f.getPath()) for f in found or []]
@@ -27,7 +28,12 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` has completed."""
-    return bool(_matching(spark, f"{folder}/_SUCCESS"))
+    return bool(list_files(spark, f"{folder}/_SUCCESS"))
+
+
+def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when a write of this micro-batch has completed."""
+    return bool(list_files(spark, f"{path}/batch_id={batch_id}/write=*/_SUCCESS"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -41,14 +47,14 @@ def require_new_output(spark: SparkSession, path: str, checkpoint: str) -> None:
     Batch ids start at 0 again with a new checkpoint, so the old batches with
     higher ids would hide the new totals.
     """
-    if not _matching(spark, f"{checkpoint}/metadata") and _matching(spark, f"{path}/batch_id=*/write=*/_SUCCESS"):
+    if not list_files(spark, f"{checkpoint}/metadata") and list_files(spark, f"{path}/batch_id=*/write=*/_SUCCESS"):
         raise ValueError(f"{path} holds batches of another checkpoint than {checkpoint}; write to a new folder, or keep that checkpoint")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All stored rows with their ``batch_id``; of each batch, the last completed write."""
     last: dict[str, tuple[int, str]] = {}
-    for marker in _matching(spark, f"{path}/batch_id=*/write=*/_SUCCESS"):
+    for marker in list_files(spark, f"{path}/batch_id=*/write=*/_SUCCESS"):
         folder = marker.removesuffix("/_SUCCESS")
         batch, write = re.search(r"batch_id=([^/]+)/write=(\d+)$", folder).groups()
         last[batch] = max(last.get(batch, (0, "")), (int(write), folder))

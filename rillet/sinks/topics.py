@@ -2,24 +2,33 @@
 
 The target is a Kafka cluster (:class:`rillet.sources.topics.KafkaTopics`)
 or a record folder.  A record folder receives rows in the topic record
-schema, in a sub-folder for each batch (``batch_id=N``).  Every batch publish
-has a batch id of its own; a micro-batch that runs again after a restart
-replaces its first write for readers of :func:`read_folder_topic`.
+schema and keeps what a broker promises: every message of a topic has a position
+of its own, messages of one key share a partition, and offsets go on from
+publish to publish, whoever publishes.  Each publisher writes to a sub-folder of
+its own.  A micro-batch that runs again after a restart adds nothing.
 """
 
 from __future__ import annotations
 
+import json
+import threading
 import time
+import uuid
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillet.sinks.batches import read_batches, write_batch
-from rillet.sources.topics import RECORD_COLUMNS, KafkaTopics, RecordFolder
+from rillet.operators.scans import running_sums
+from rillet.session import materialize
+from rillet.sinks.batches import has_batch, list_files, write_batch
+from rillet.sources.topics import RECORD_COLUMNS, KafkaTopics, RecordFolder, read_topic_records
 
 # Partitions of a topic held in a record folder.
 FOLDER_PARTITIONS = 8
+# Publishes of this process reserve offsets one at a time.
+RESERVING = threading.Lock()
 
 
 def as_messages(df: DataFrame, topic: str, key: str | None, value: str) -> DataFrame:
@@ -28,27 +37,69 @@ def as_messages(df: DataFrame, topic: str, key: str | None, value: str) -> DataF
     return df.select(F.lit(topic).alias("topic"), key_col.alias("key"), F.col(value).cast("binary").alias("value"))
 
 
-def _as_records(messages: DataFrame) -> DataFrame:
+def _reserve(spark: SparkSession, path: str, topic: str, sizes: dict[int, int]) -> dict[int, int]:
+    """The first free offset of each partition of ``topic``, which then belong to the caller.
+
+    Reservations are numbered files that hold each partition's next offset.
+    Creating a file fails if another publisher was faster; then the next number
+    is tried.  A publisher that stops after reserving leaves a gap of offsets.
+    """
+    folder = f"{path}/_offsets/{quote(topic, safe='')}"
+    jvm = spark._jvm
+    files = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    while True:
+        last = max((int(f.rsplit("/", 1)[1]) for f in list_files(spark, f"{folder}/*")), default=0)
+        text = spark.read.text(f"{folder}/{last}").first() if last else ["{}"]
+        if text is None:  # reserved this moment, and not written yet
+            time.sleep(0.1)
+            continue
+        free = {int(p): end for p, end in json.loads(text[0]).items()}
+        try:
+            out = files.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{last + 1}"), False)
+        except Exception as error:
+            if "AlreadyExists" not in str(error):
+                raise
+            continue
+        out.write(json.dumps(free | {p: free.get(p, 0) + n for p, n in sizes.items()}).encode())
+        out.close()
+        return free
+
+
+def write_folder_batch(messages: DataFrame, folder: RecordFolder, publisher: str, batch_id: int = 0) -> None:
+    """Write one batch of a publisher's messages into ``folder``, unless it is there already."""
+    path = f"{folder.path}/publisher={publisher}"
     spread = F.coalesce(F.col("key"), F.col("value"), F.lit(b""))
-    return messages.select(
-        "key",
-        "value",
-        "topic",
-        F.pmod(F.xxhash64(spread), F.lit(FOLDER_PARTITIONS)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    ).select(*RECORD_COLUMNS)
+    partition = F.pmod(F.xxhash64(spread), F.lit(FOLDER_PARTITIONS)).cast("int")
+    # Stored first: the batch is computed once and in full, also when it is only repeated.
+    rows = materialize(messages.select("*", partition.alias("partition"), F.monotonically_increasing_id().alias("id"), F.spark_partition_id().alias("task")))
+    if has_batch(messages.sparkSession, path, batch_id):
+        return
+    # A row for each topic and partition.
+    sizes: dict[str, dict[int, int]] = {}
+    for row in rows.groupBy("topic", "partition").count().collect():
+        sizes.setdefault(row["topic"], {})[row["partition"]] = row["count"]
+    with RESERVING:
+        free = {topic: _reserve(messages.sparkSession, folder.path, topic, of) for topic, of in sizes.items()}
+    first = F.lit(0)
+    for topic, of in free.items():
+        for number, offset in of.items():
+            first = F.when((F.col("topic") == topic) & (F.col("partition") == number), F.lit(offset)).otherwise(first)
+    placed = running_sums(rows, ["topic", "partition"], F.col("task"), ["id"], [])
+    records = placed.select(
+        "key", "value", "topic", "partition", (first + F.col("run_n") - 1).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    write_batch(records.select(*RECORD_COLUMNS), path, batch_id)
 
 
-def write_folder_batch(messages: DataFrame, folder: RecordFolder, batch_id: int) -> None:
-    """Write one batch of messages into ``folder``, in place of an earlier write of that batch."""
-    write_batch(_as_records(messages), folder.path, batch_id)
+def _this_stream(batch: DataFrame) -> str:
+    """The id of the streaming query that calls, which its checkpoint keeps across restarts."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
 
 
 def batch_publisher(target: KafkaTopics | RecordFolder, topic: str, key: str | None = "key", value: str = "value"):
     """A ``(batch, batch_id)`` function that publishes one micro-batch, for
-    ``foreachBatch``; a replayed batch replaces its first write in a folder."""
+    ``foreachBatch``; a replayed batch adds nothing to a folder."""
 
     def send(batch: DataFrame, batch_id: int) -> None:
         messages = as_messages(batch, topic, key, value)
@@ -56,7 +107,7 @@ def batch_publisher(target: KafkaTopics | RecordFolder, topic: str, key: str | N
             opts = {"kafka.bootstrap.servers": target.bootstrap_servers, "topic": topic, **target.options}
             messages.drop("topic").write.format("kafka").options(**opts).save()
         else:
-            write_folder_batch(messages, target, batch_id)
+            write_folder_batch(messages, target, _this_stream(batch), batch_id)
 
     return send
 
@@ -71,8 +122,8 @@ def publish(
 ) -> StreamingQuery | None:
     """Publish ``df`` (a table or a stream) as messages on ``topic``.
 
-    A stream needs ``checkpoint``; it returns the started query.  Delivery is
-    at least once: a restart may send the last batch again but loses none.
+    A stream needs ``checkpoint``; it returns the started query.  No message is
+    lost; after a restart, Kafka may get those of the last batch again.
     """
     messages = as_messages(df, topic, key, value)
     if isinstance(target, KafkaTopics):
@@ -87,23 +138,18 @@ def publish(
     if df.isStreaming:
         return (
             messages.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: write_folder_batch(batch, target, batch_id))
+            .foreachBatch(lambda batch, batch_id: write_folder_batch(batch, target, _this_stream(batch), batch_id))
             .start()
         )
-    # Publishes follow one another by time, after all micro-batches of streams.
-    write_folder_batch(messages, target, time.time_ns())
+    write_folder_batch(messages, target, uuid.uuid4().hex)
     return None
 
 
-def read_folder_topic(spark, folder: RecordFolder) -> DataFrame:
-    """Records of a record folder written by :func:`publish`, with batch_id."""
-    return read_batches(spark, folder.path)
+def read_folder_topic(spark: SparkSession, folder: RecordFolder) -> DataFrame:
+    """All records published to a record folder, in any topic."""
+    return read_topic_records(spark, folder)
 
 
 def latest_message_per_key(records: DataFrame) -> DataFrame:
-    """The last message of each key in a published folder: the highest
-    batch, then the highest offset."""
-    order = F.struct("batch_id", "offset")
-    return records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.max_by(F.col("value"), order).alias("value")
-    )
+    """The last message of each key: the one with the highest offset, as a key keeps to one partition."""
+    return records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.max_by("value", "offset").alias("value"))
