@@ -87,7 +87,7 @@ def _start(spark, args):
     if args.job == "names-fan-out":
         return [jobs.names_fan_out_to_text(spark, _topic_source(args.source, args.connection), args.output, ck, args.seed, once=once)]
     if args.job == "landed-files-to-table":
-        return jobs.landed_files_to_table(spark, args.source, args.output, rejects, ck, once=once)
+        return [jobs.landed_files_to_table(spark, args.source, args.output, ck, once=once)]
     if args.job == "landed-files-totals":
         return jobs.landed_files_totals(spark, args.source, args.output, rejects, ck, once=once)
     if args.job == "totals-changelog":

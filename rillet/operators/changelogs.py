@@ -169,3 +169,16 @@ def check_changes(changes: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFra
         )
     )
     return full.select("seq", "op", "name", F.explode(problems).alias("problem"))
+
+
+def recent_and_latest(snapshots: DataFrame, days: int) -> DataFrame:
+    """Snapshot rows of the last ``days`` whole, and of older ones each name's latest.
+
+    Age is measured from the newest row.  Rows equal in batch_id and name are
+    copies and stay once.  Applying this again changes nothing.
+    """
+    newest = snapshots.agg(F.max(F.unix_micros("event_time"))).first()[0] or 0
+    old = F.unix_micros("event_time") < newest - days * 86_400_000_000
+    recent = snapshots.where(~old).dropDuplicates(["batch_id", "name"])
+    latest = snapshots.where(old).groupBy("name").agg(F.max_by(F.struct(*snapshots.columns), "batch_id").alias("last"))
+    return recent.unionByName(latest.select("last.*"))

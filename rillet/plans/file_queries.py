@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from rillet.operators import files as landed
 from rillet.operators import records as rec
+from rillet.operators.loads import load_whole_files
 from rillet.operators.totals import merge_partials, partial_totals
 from rillet.operators.user_functions import flat_map_batches, map_batches
 from rillet.plans.tables import PLAYER_TOPIC, store_parsed, table, topic
 from rillet.session import new_work_dir
+from rillet.sinks.versions import VersionedTables
 
 LINE_KEEP = ("file_path", "line_no")
 
@@ -50,6 +52,15 @@ def combine_file_partials(spark: SparkSession, tables_dir: str, work_dir: str |
     return merge_partials(stored, "file_path")
 
 
+def strict_file_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None, fail_fast: bool = False) -> DataFrame:
+    """Files loaded all or nothing: a row for each, with the first invalid line of those left out.
+
+    The parsed lines of loaded files are in the table ``lines`` beside the report.
+    """
+    target = VersionedTables(spark, work_dir or new_work_dir(spark, "file-loads"))
+    return load_whole_files(landed_lines(spark, tables_dir), target, fail_fast)
+
+
 def landed_file_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file and reject reason: rejected lines, and the share of
     the file's lines they make up, to find files that need re-delivery."""
@@ -226,3 +237,13 @@ tp AS (
 SELECT name, CAST(SUM(t) AS BIGINT) AS topic_lines, CAST(SUM(1 - t) AS BIGINT) AS file_lines,
        CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
 FROM both_ GROUP BY name"""
+
+STRICT_FILE_LOAD_SQL = """WITH checked AS (
+  SELECT *, string_split(value, ',') AS f FROM line_files
+), marked AS (
+  SELECT file_path, line_no, value, COALESCE(len(f) >= 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL, false) AS ok FROM checked
+)
+SELECT file_path, COUNT(*) AS lines, bool_and(ok) AS loaded, MIN(line_no) FILTER (NOT ok) AS bad_line_no,
+       arg_min(value, line_no) FILTER (NOT ok) AS bad_value
+FROM marked GROUP BY file_path"""

@@ -10,9 +10,7 @@ its own.  A micro-batch that runs again after a restart adds nothing.
 
 from __future__ import annotations
 
-import json
 import threading
-import time
 import uuid
 from urllib.parse import quote
 
@@ -22,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.operators.scans import running_sums
 from rillet.session import materialize
-from rillet.sinks.batches import has_batch, list_files, write_batch
+from rillet.sinks.batches import has_batch, write_batch
+from rillet.sinks.versions import Versions
 from rillet.sources.topics import RECORD_COLUMNS, KafkaTopics, RecordFolder, read_topic_records
 
 # Partitions of a topic held in a record folder.
@@ -37,32 +36,13 @@ def as_messages(df: DataFrame, topic: str, key: str | None, value: str) -> DataF
     return df.select(F.lit(topic).alias("topic"), key_col.alias("key"), F.col(value).cast("binary").alias("value"))
 
 
-def _reserve(spark: SparkSession, path: str, topic: str, sizes: dict[int, int]) -> dict[int, int]:
+def _reserve(spark: SparkSession, path: str, topic: str, sizes: dict[str, int]) -> dict[str, int]:
     """The first free offset of each partition of ``topic``, which then belong to the caller.
 
-    Reservations are numbered files that hold each partition's next offset.
-    Creating a file fails if another publisher was faster; then the next number
-    is tried.  A publisher that stops after reserving leaves a gap of offsets.
+    A publisher that stops after reserving leaves a gap of offsets.
     """
-    folder = f"{path}/_offsets/{quote(topic, safe='')}"
-    jvm = spark._jvm
-    files = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    while True:
-        last = max((int(f.rsplit("/", 1)[1]) for f in list_files(spark, f"{folder}/*")), default=0)
-        text = spark.read.text(f"{folder}/{last}").first() if last else ["{}"]
-        if text is None:  # reserved this moment, and not written yet
-            time.sleep(0.1)
-            continue
-        free = {int(p): end for p, end in json.loads(text[0]).items()}
-        try:
-            out = files.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/{last + 1}"), False)
-        except Exception as error:
-            if "AlreadyExists" not in str(error):
-                raise
-            continue
-        out.write(json.dumps(free | {p: free.get(p, 0) + n for p, n in sizes.items()}).encode())
-        out.close()
-        return free
+    ends = Versions(spark, f"{path}/_offsets/{quote(topic, safe='')}")
+    return ends.change(lambda free: free | {p: free.get(p, 0) + n for p, n in sizes.items()})
 
 
 def write_folder_batch(messages: DataFrame, folder: RecordFolder, publisher: str, batch_id: int = 0) -> None:
@@ -75,15 +55,15 @@ def write_folder_batch(messages: DataFrame, folder: RecordFolder, publisher: str
     if has_batch(messages.sparkSession, path, batch_id):
         return
     # A row for each topic and partition.
-    sizes: dict[str, dict[int, int]] = {}
+    sizes: dict[str, dict[str, int]] = {}
     for row in rows.groupBy("topic", "partition").count().collect():
-        sizes.setdefault(row["topic"], {})[row["partition"]] = row["count"]
+        sizes.setdefault(row["topic"], {})[str(row["partition"])] = row["count"]
     with RESERVING:
         free = {topic: _reserve(messages.sparkSession, folder.path, topic, of) for topic, of in sizes.items()}
     first = F.lit(0)
     for topic, of in free.items():
         for number, offset in of.items():
-            first = F.when((F.col("topic") == topic) & (F.col("partition") == number), F.lit(offset)).otherwise(first)
+            first = F.when((F.col("topic") == topic) & (F.col("partition") == int(number)), F.lit(offset)).otherwise(first)
     placed = running_sums(rows, ["topic", "partition"], F.col("task"), ["id"], [])
     records = placed.select(
         "key", "value", "topic", "partition", (first + F.col("run_n") - 1).cast("long").alias("offset"),

@@ -15,8 +15,9 @@ from rillet.functions.lines import decode_utf8
 from rillet.functions.time import utc_date
 from rillet.operators import records as rec
 from rillet.operators.totals import INSERT, RETRACT, UPDATE, group_sums
-from rillet.sinks.batches import require_new_output, write_batch
-from rillet.sources.files import read_landed_files
+from rillet.sinks.batches import has_batch, require_new_output, write_batch
+from rillet.sinks.versions import VersionedTables
+from rillet.sources.files import numbered_lines, stream_landed_lines
 from rillet.sources.topics import TopicSource, read_topic_records
 from rillet.streaming.positions import first_deliveries
 
@@ -196,32 +197,30 @@ def topic_values_to_text(
     return _trigger(writer, once, None).start(output)
 
 
-def landed_lines_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_landed_files(spark, root, streaming=True, max_files_per_trigger=max_files_per_trigger)
-
-
 def landed_files_to_table(
     spark: SparkSession,
     root: str,
-    table_path: str,
-    rejects_path: str,
+    output: str,
     checkpoint: str,
     once: bool = False,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Append the valid lines of newly landed files to a Parquet table, and
-    their invalid lines (path, line number, raw text, reason) to a
-    quarantine table."""
-    lines = landed_lines_stream(spark, root, max_files_per_trigger)
-    valid = rec.parse_lines(lines, rec.PLAYER_FIELDS, keep=("file_path", "line_no", "file_modified")).select(
-        "file_path", "line_no", "name", "point", "xp", "file_modified"
-    )
-    bad = rec.line_rejects(landed_lines_stream(spark, root, max_files_per_trigger), 2, keep=("file_path", "line_no"))
-    queries = []
-    for df, path, name in ((valid, table_path, "table"), (bad, rejects_path, "rejects")):
-        writer = df.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/{name}")
-        queries.append(_trigger(writer, once, None).start(path))
-    return queries
+) -> StreamingQuery:
+    """Append newly landed files to the tables ``lines`` (valid lines) and
+    ``rejects`` (path, line number, raw text and reason of the others).
+
+    ``output`` is a folder of :class:`rillet.sinks.versions.VersionedTables`:
+    the files of a micro-batch show up in both tables at once, and only once.
+    """
+    tables = VersionedTables(spark, output)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = numbered_lines(batch)
+        valid = rec.parse_lines(lines, rec.PLAYER_FIELDS, keep=("file_path", "line_no", "file_modified"))
+        bad = rec.line_rejects(lines, 2, keep=("file_path", "line_no"))
+        tables.append({"lines": valid, "rejects": bad}, writer=checkpoint, number=batch_id)
+
+    lines = stream_landed_lines(spark, root, max_files_per_trigger)
+    return _trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), once, None).start()
 
 
 def landed_files_totals(
@@ -235,18 +234,19 @@ def landed_files_totals(
 ) -> list[StreamingQuery]:
     """Running totals per name over newly landed files; each micro-batch
     writes its changed totals to ``totals_path/batch_id=N``."""
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(spark, rejects_path, batch_id):
+            write_batch(rec.line_rejects(numbered_lines(batch), 2, keep=("file_path", "line_no")), rejects_path, batch_id)
+
     require_new_output(spark, totals_path, f"{checkpoint}/totals")
-    bad = rec.line_rejects(landed_lines_stream(spark, root, max_files_per_trigger), 2, keep=("file_path", "line_no"))
-    quarantine = _trigger(
-        bad.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects"), once, None
-    ).start(rejects_path)
-    lines = landed_lines_stream(spark, root, max_files_per_trigger)
+    lines = stream_landed_lines(spark, root, max_files_per_trigger)
+    rejects = lines.writeStream.option("checkpointLocation", f"{checkpoint}/rejects").foreachBatch(quarantine)
     totals = group_sums(rec.parse_lines(lines, rec.PLAYER_FIELDS), count_as="lines")
     writer = (
         totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
         .foreachBatch(lambda batch, batch_id: write_batch(batch, totals_path, batch_id))
     )
-    return [quarantine, _trigger(writer, once, None).start()]
+    return [_trigger(rejects, once, None).start(), _trigger(writer, once, None).start()]
 
 
 CHANGELOG_SCHEMA = "partition int, offset bigint, op string, name string, sum_point bigint, sum_xp bigint"

@@ -46,6 +46,7 @@ CASES = {
     "user_function_fan_out": (fq.user_function_fan_out, fq.USER_FUNCTION_FAN_OUT_SQL),
     "union_source_totals": (fq.union_source_totals, fq.UNION_SOURCE_TOTALS_SQL),
     "landed_file_reject_counts": (fq.landed_file_reject_counts, fq.LANDED_FILE_REJECT_COUNTS_SQL),
+    "strict_file_load": (fq.strict_file_load, fq.STRICT_FILE_LOAD_SQL),
     "latest_totals_from_snapshots": (sq.latest_totals_from_snapshots, sq.LATEST_TOTALS_FROM_SNAPSHOTS_SQL),
     "repeated_snapshot_batches": (sq.repeated_snapshot_batches, sq.REPEATED_SNAPSHOT_BATCHES_SQL),
     "snapshots_to_changelog": (sq.snapshots_to_changelog, sq.SNAPSHOTS_TO_CHANGELOG_SQL),
