@@ -15,23 +15,29 @@ of texts, however long, are walked side by side.
 
 from __future__ import annotations
 
+import math
+from functools import cache
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.common import lists, small_batches, stored, texts_of
 from rillet.llm.components import bucket_groups
+from rillet.llm.near_vectors import spanning
 
 # Characters of a walk, the steps it has room for, and walks side by side.
 PART, ROOM, ABREAST = 4096, 3 * 4096, 512
 # A fingerprint has from so many digits to twice as many, unless the text is short.
 DIGITS = 128
-BANDS, WIDTH = 24, 6
+# Digits of a band at least, and the share of pairs at the wanted likeness that bands find.
+WIDTH, FOUND = 10, 0.95
+# Texts of a bucket on one side of a tile, and rows of it compared at once.
+TILE, ROWS = 2048, 32
 COINS = np.random.default_rng(7).integers(0, 2, (512, 256))
 COINS[:, 0] = 0  # 0 stands for the end of the text, where a walk stays
-# For each digit of each band, an order of its own over all places that a fingerprint can have.
-ORDERS = np.random.default_rng(8).permuted(np.tile(np.arange(4 * DIGITS, dtype=np.int16), (BANDS * WIDTH, 1)), axis=1).T.copy()
 
 
 def notes(parts: list[np.ndarray]) -> np.ndarray:
@@ -94,7 +100,25 @@ def alike(a: str, b: str) -> float:
     return np.count_nonzero((x[:both] == y[:both]) & (x[:both] != 48)) / inked if inked else 1.0
 
 
-def bands(print_: str) -> list[int]:
+def shape(count: int, least: float) -> tuple[int, int]:
+    """Number and width of the bands for so many fingerprints.
+
+    Unrelated texts agree in about one digit of six, so bands get longer with the
+    number of texts, and chance meetings don't outgrow it.  There are as many
+    bands as it takes to find most pairs that are just alike enough.
+    """
+    width = max(WIDTH, math.ceil(math.log(max(count, 1), 6)))
+    return math.ceil(math.log(1 - FOUND) / math.log1p(-min(least, 0.99) ** width)), width
+
+
+@cache
+def orders(bands: int, width: int) -> np.ndarray:
+    """For each digit of each band, an order of its own over all places that a fingerprint can have."""
+    places = np.tile(np.arange(4 * DIGITS, dtype=np.int16), (bands * width, 1))
+    return np.random.default_rng(8).permuted(places, axis=1).T.copy()
+
+
+def bands(print_: str, count: int, width: int) -> list[int]:
     """Bucket keys: bands of sampled digits, at the fingerprint's own distance and the next wider one.
 
     Each digit of a band is the first, in an order of its own, of the places
@@ -103,16 +127,57 @@ def bands(print_: str) -> list[int]:
     """
     import xxhash
 
-    keys = []
+    keys, order = [], orders(count, width)
     for gap in (ord(print_[0]) - 97, ord(print_[0]) - 96):
-        digits = np.frombuffer(coarser(print_, gap).encode(), np.uint8)[: len(ORDERS)]
+        digits = np.frombuffer(coarser(print_, gap).encode(), np.uint8)[: len(order)]
         places = np.flatnonzero(digits != 48)
-        chosen = places[ORDERS[places].argmin(axis=0)]
-        for band, marks in enumerate((chosen << 8 | digits[chosen]).reshape(BANDS, WIDTH)):
+        chosen = places[order[places].argmin(axis=0)]
+        for band, marks in enumerate((chosen << 8 | digits[chosen]).reshape(count, width)):
             keys.append(xxhash.xxh3_64_intdigest(f"{gap}/{band}/".encode() + marks.tobytes()) - (1 << 63))
     return keys
 
 
+def alike_pairs(a: list[str], b: list[str], least: float) -> np.ndarray:
+    """A matrix that is true where a fingerprint of ``a`` is so much alike one of ``b``."""
+    good = np.zeros((len(a), len(b)), bool)
+    starts = [np.array([p[0] for p in side]) for side in (a, b)]
+    for x in np.unique(starts[0]):
+        for y in np.unique(starts[1]):
+            i, j = np.flatnonzero(starts[0] == x), np.flatnonzero(starts[1] == y)
+            gap = max(ord(x), ord(y)) - 97
+            digits = [[coarser(side[k], gap).encode() for k in at] for side, at in ((a, i), (b, j))]
+            size = max(map(len, digits[0] + digits[1]))
+            u, v = (np.frombuffer(b"".join(d.ljust(size, b"0") for d in side), np.uint8).reshape(-1, size) for side in digits)
+            ink_u, ink_v = ((side != 48).astype(np.float32) for side in (u, v))
+            either = ink_u.sum(axis=1)[:, None] + ink_v.sum(axis=1) - ink_u @ ink_v.T
+            for start in range(0, len(u), ROWS):
+                rows = u[start : start + ROWS, None]
+                same = ((rows == v) & (rows != 48)).sum(axis=2)
+                good[np.ix_(i[start : start + ROWS], j)] = same >= least * either[start : start + ROWS]
+    return good
+
+
+def tile_links(rest: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect what is alike among the buckets' items (bucket, item).
+
+    All items of a bucket are compared with one another, in tiles of bounded size;
+    a tile returns no more links than it takes to connect its items.
+    """
+    sizes = rest.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
+    rows = rest.select("bucket", "item").join(sizes, "bucket").join(prints.select("item", "fingerprint"), "item")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = rows.select("*", other.alias("other")).select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "item", "fingerprint")
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        low, high = (tile[tile["part"] == tile[side].iloc[0]] for side in ("low", "high"))
+        ties = spanning(alike_pairs(low["fingerprint"].tolist(), high["fingerprint"].tolist(), least), low["item"].to_numpy(), high["item"].to_numpy())
+        ties = ties[ties[:, 0] != ties[:, 1]]
+        return pd.DataFrame({"a": ties[:, 0], "b": ties[:, 1]})
+
+    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text; null counts as an empty text."""
     return F.arrow_udf(lambda texts: pa.array(fingerprints(list(texts_of(texts))), pa.string()), "string")(text)
@@ -140,9 +205,15 @@ def near_prints(prints: DataFrame, least: float = 0.8, key: str = "doc_id") -> D
     the component_id of ``near_texts``."""
     rows = stored(prints.withColumn("item", F.when(F.length("fingerprint") > 1, F.xxhash64("fingerprint"))), "fingerprints")
     prints = rows.where("item is not null").groupBy("item").agg(F.min("fingerprint").alias("fingerprint"), F.min(key).alias("key"))
-    keys = F.arrow_udf(lambda x: lists(np.array([k for p in x for k in bands(p.as_py())], np.int64), [2 * BANDS] * len(x), pa.int64()), "array<long>")
+    count, width = shape(prints.count(), least)
+    keys = F.arrow_udf(lambda x: lists(np.array([k for p in x for k in bands(p.as_py(), count, width)], np.int64), [2 * count] * len(x), pa.int64()), "array<long>")
     a, b = (prints.select(F.col("item").alias(side), F.col("fingerprint").alias(f"of_{side}")) for side in "ab")
-    found = bucket_groups(prints.select("item", F.explode(keys("fingerprint")).alias("bucket")), lambda pairs: pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= least).select("a", "b"))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= least).select("a", "b")
+
+    members = prints.select("item", F.explode(keys("fingerprint")).alias("bucket"))
+    found = bucket_groups(members, confirm, lambda rest: tile_links(rest, prints, least))
     groups = prints.join(found, F.col("item") == F.col("node"), "left").select("item", "key", F.coalesce("root", "item").alias("root"))
     named = groups.join(groups.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("item", "component_id")
     group = F.when(F.col("item").isNull(), F.col(key)).otherwise(F.col("component_id"))

@@ -184,7 +184,7 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, block: int, blocks: list
         np.add.at(links, right_at[j], left_n[start + i] @ good)
         # What connects the slice: each row's first partner, and each column's first row.
         has = good.any(axis=1)
-        ties.append(_spanning(good[has], left_at[start + i[has]], right_at[j]))
+        ties.append(spanning(good[has], left_at[start + i[has]], right_at[j]))
     ties = np.concatenate(ties) if ties else np.zeros((0, 2), np.int64)
     while len(ties):
         low = np.minimum(label[ties[:, 0]], label[ties[:, 1]])
@@ -199,7 +199,7 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, block: int, blocks: list
     return pd.DataFrame({"copy": ids[found], "links": links[found], "root": ids[label[found]]})
 
 
-def _spanning(good: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def spanning(good: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Pairs that connect what the true cells of a matrix connect: at most as
     many as it has rows and columns, found by merging rows that share a column."""
     ties, left = [], good.copy()

@@ -1,12 +1,13 @@
 """Near duplicates against brute force over small tables."""
 
+import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import near_copies, near_vectors
+from rillet.llm import fingerprints, near_copies, near_vectors
 from rillet.llm.components import bucket_groups, components
 from tests.conftest import tables_dir
 
@@ -126,3 +127,66 @@ def test_half_alike_documents_are_found(spark):
     assert [near_copies.band_width(p) for p in (100, 80, 60, 50, 8)] == [5, 5, 3, 2, 1]
     with pytest.raises(ValueError):
         near_copies.near_copies(spark.createDataFrame(docs, "doc_id long, text string"), percent=7)
+
+
+def plain_groups(prints, least):
+    """The smallest index that each fingerprint is connected with, from all pairs."""
+    root = list(range(len(prints)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in range(len(prints)):
+        for j in range(i):
+            if len(prints[i]) > 1 and len(prints[j]) > 1 and fingerprints.alike(prints[i], prints[j]) >= least:
+                a, b = sorted((find(i), find(j)))
+                root[b] = a
+    return [find(i) for i in range(len(prints))]
+
+
+def edited_families(families, copies, words, changes, seed=0):
+    """Texts made up for the test: families of edited copies."""
+    draw = random.Random(seed)
+    texts = []
+    for _ in range(families):
+        base = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(3, 9))) for _ in range(words)]
+        for _ in range(copies):
+            text = list(base)
+            for _ in range(changes):
+                text[draw.randrange(words)] = "".join(draw.choices("abcdefghijklmnop", k=5))
+            texts.append(" ".join(text))
+    return texts
+
+
+def test_fingerprint_groups_equal_brute_force(spark, monkeypatch):
+    """Families near the wanted likeness, so that hubs don't settle their buckets; tiles of a few texts."""
+    monkeypatch.setattr(fingerprints, "TILE", 16)
+    texts = [*edited_families(6, 40, 150, 6), *edited_families(20, 3, 40, 1, seed=1), None, "", "", "x", "x"]
+    prints = fingerprints.fingerprints([t or "" for t in texts])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in fingerprints.near_texts(docs, 0.7).collect()}
+    want = plain_groups(prints, 0.7)
+    assert len(set(want)) < len(texts) - 40
+    # Every group is one of the plain version's, and nearly all are whole.
+    assert all(want[i] == want[g] for i, g in got.items())
+    assert sum(got[i] == w for i, w in enumerate(want)) >= 0.98 * len(texts)
+
+
+def test_bands_find_most_pairs_that_are_just_alike_enough():
+    """Pairs between 0.8 and 0.85 alike: nine of ten share a bucket, also with the longer bands of a large corpus."""
+    texts = edited_families(900, 2, 120, 4, seed=2)
+    prints = fingerprints.fingerprints(texts)
+    pairs = [(a, b) for a, b in zip(prints[::2], prints[1::2]) if 0.8 <= fingerprints.alike(a, b) < 0.85]
+    assert len(pairs) > 50
+    for count in (100_000, 10**10):
+        shape = fingerprints.shape(count, 0.8)
+        met = sum(bool(set(fingerprints.bands(a, *shape)) & set(fingerprints.bands(b, *shape))) for a, b in pairs)
+        assert met >= 0.9 * len(pairs)
+
+
+def test_matrix_of_likeness_equals_single_comparisons():
+    prints = [p for p in fingerprints.fingerprints(["", "a", "ab", *edited_families(4, 5, 60, 3), *edited_families(3, 3, 200, 9)]) if len(p) > 1]
+    found = fingerprints.alike_pairs(prints, prints[::-1], 0.6)
+    assert found.tolist() == [[fingerprints.alike(a, b) >= 0.6 for b in prints[::-1]] for a in prints]
