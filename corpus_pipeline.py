@@ -18,7 +18,11 @@ from rillet.plans.tables import table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the severity model doesn't count as toxic."""
+    """Documents that the severity model doesn't count as toxic.
+
+    Null and empty texts are not toxic.  Each row is judged on its text alone, so
+    repeated rows fare alike; without labels, all stay.
+    """
     model = severity.fit(docs, table(spark, sf_dir, "labels"))
     return docs.where(~model.score(F.col("text"))["toxic"])
 
@@ -26,39 +30,49 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word runs.
 
-    Rows that repeat a document's id and text count as one.  Documents without
-    words have no copies and stay, as do groups in which every id is null.
+    It is the one with the smallest id, and of several such texts, that with the
+    smallest hash; null ids come last.  Rows that repeat a document's id and text
+    count as one.  Documents without words have no copies and stay.
     """
-    groups = near_copies.near_copies(docs, words=5, percent=80)
-    gone = groups.where(~F.col("kept")).select("doc_id", "text_key").distinct()
-    return _keyed(docs).join(gone.alias("g"), _same("g"), "left_anti").dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    rows = _packed(docs)
+    gone = near_copies.near_copies(rows, words=5, percent=80, key="id").where(~F.col("kept")).select("id").distinct()
+    return rows.join(gone, "id", "left_anti").dropDuplicates(["id"]).select("doc.*")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents with a hash of their text, which tells apart rows that share an id."""
-    return docs.withColumn("text_key", F.xxhash64("text")).alias("d")
+def _packed(docs: DataFrame) -> DataFrame:
+    """(doc, id, text): whole rows as a struct, so that no column clashes with those
+    of an operator, and an id that tells apart texts with the same doc_id."""
+    return docs.select(F.struct("*").alias("doc"), _id(F.col("doc_id"), F.xxhash64("text")).alias("id"), "text")
 
 
-def _same(other: str) -> Column:
-    return F.col("d.doc_id").eqNullSafe(F.col(f"{other}.doc_id")) & (F.col("d.text_key") == F.col(f"{other}.text_key"))
+def _id(doc_id: Column, text_hash: Column) -> Column:
+    return F.struct(doc_id.isNull().alias("none"), doc_id.alias("doc_id"), text_hash.alias("text"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and n_chars counted anew."""
+    """All documents, with their secrets masked and n_chars counted anew.
+
+    Null texts stay null, with null for n_chars.
+    """
     least = secrets.least_evidence(docs)
-    clean = docs.withColumn("text", secrets.redact(F.col("text"), least))
+    text = secrets.redact(F.col("text"), least)
+    clean = docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of the sources takes it: never, once or twice."""
-    copies = mixing.mix(docs).where("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("copies"))
-    taken = _keyed(docs).join(copies.alias("c"), _same("c")).select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))))
-    return taken.select(docs.columns)
+    """Each document as often as the mix of the sources takes it: never, once or twice.
+
+    Documents without words are never taken.  Rows that repeat a document's id and
+    text are each taken as often as the one that is taken most.
+    """
+    taken = mixing.mix(docs).where("copies > 0").groupBy(_id(F.col("doc_id"), F.col("text_key")).alias("id")).agg(F.max("copies").alias("copies"))
+    rows = _packed(docs).join(taken, "id")
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, source, n_tokens, token_ids) of each document."""
+    """(doc_id, source, n_tokens, token_ids) of each row; null and empty texts have no tokens."""
     ids = bpe.Tokenizer(spark, vocabulary("word_bpe_49k.json")).encode(F.col("text"))
     return docs.select("doc_id", "source", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
 
