@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.common import stored
 
-# Hubs of a bucket in the last pass before ``finish`` takes what is left.
+# Hubs of a bucket in the last pass before ``finish`` takes what is left, by default.
 LAST_HUBS = 4
 
 
@@ -47,7 +47,7 @@ def _checksum(pairs: DataFrame) -> tuple:
     return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], finish: Callable[[DataFrame], DataFrame] | None = None, last_hubs: int = LAST_HUBS) -> DataFrame:
     """(node, root) for every item that confirmed links tie to another, as in ``components``.
 
     ``members`` has the columns item (long) and bucket; ``confirm`` keeps the
@@ -60,14 +60,15 @@ def bucket_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     ties the family together at once.  A hub has met all of its bucket and
     leaves it; a bucket whose items are all connected is done.  What is left
     are items that resemble nothing in their bucket, so the number of hubs
-    doubles from pass to pass.  After a few passes ``finish``, if given, takes
-    all that is left (bucket, item, root) and returns the links that connect it.
+    doubles from pass to pass.  After the pass with ``last_hubs``, ``finish``, if
+    given, takes all that is left (bucket, item, root) and returns the links that
+    connect it.
     """
     members = shared_buckets(members).withColumn("root", F.col("item"))
     groups = compared = None
     hubs = 1
     while not members.isEmpty():
-        if finish and hubs > LAST_HUBS:
+        if finish and hubs > last_hubs:
             found = stored(finish(members.select("bucket", "item", "root")), "confirmed")
             return components(found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         popular = members.groupBy("item").agg(F.sum("size").alias("met"))

@@ -213,7 +213,8 @@ def near_prints(prints: DataFrame, least: float = 0.8, key: str = "doc_id") -> D
         return pairs.join(a, "a").join(b, "b").where(likeness(F.col("of_a"), F.col("of_b")) >= least).select("a", "b")
 
     members = prints.select("item", F.explode(keys("fingerprint")).alias("bucket"))
-    found = bucket_groups(members, confirm, lambda rest: tile_links(rest, prints, least))
+    # One hub ties most of a family; tiles compare the rest faster than more hubs would.
+    found = bucket_groups(members, confirm, lambda rest: tile_links(rest, prints, least), last_hubs=1)
     groups = prints.join(found, F.col("item") == F.col("node"), "left").select("item", "key", F.coalesce("root", "item").alias("root"))
     named = groups.join(groups.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("item", "component_id")
     group = F.when(F.col("item").isNull(), F.col(key)).otherwise(F.col("component_id"))
