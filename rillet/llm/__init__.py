@@ -12,6 +12,9 @@ Each module holds one operator as functions over DataFrames:
 * ``near_copies``   - near-duplicate documents by word shingles
 * ``shards``        - token sequences in training order as fixed-stride files
 * ``near_vectors``  - near-duplicate embeddings by cosine
+* ``manifest``      - a Merkle manifest of a dataset with a proof for every row
+* ``repair``        - faults of conversations and the cheapest edits that mend them
+* ``language``      - the language of a text from character models
 
 ``components`` groups linked items, ``common`` holds helpers, and ``queries``
 has ready-made jobs over a folder of the standard tables.
