@@ -365,10 +365,10 @@ def points_to_database(
 ) -> list[StreamingQuery]:
     """Append each decodable JSON point message as (name, point) to an
     existing table by position, in JDBC batches of at most 1,000 rows with
-    retries; undecodable messages go to a quarantine table with their
-    position and raw text."""
+    retries; a micro-batch that runs again adds no row.  Undecodable messages go
+    to a quarantine table with their position and raw text."""
     from rillet.functions.json_messages import decode_point_message
-    from rillet.sinks.database import append_by_position, target_columns
+    from rillet.sinks.database import append_once, target_columns
 
     target_columns(spark, db, table)
 
@@ -388,7 +388,7 @@ def points_to_database(
     rows = records.where(msg.ok).select(msg.name.alias("name"), msg.point.alias("point"))
     writer = (
         rows.writeStream.option("checkpointLocation", f"{checkpoint}/rows")
-        .foreachBatch(lambda batch, _id: append_by_position(batch, db, table))
+        .foreachBatch(lambda batch, batch_id: append_once(batch, db, table, checkpoint, batch_id))
     )
     return [quarantine, _trigger(writer, once, "200 milliseconds").start()]
 

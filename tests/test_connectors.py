@@ -56,6 +56,28 @@ def test_missing_target_is_an_error_and_is_not_created(spark, db):
         dbsink.target_columns(spark, db, "nowhere")
 
 
+def test_a_batch_is_appended_once(spark, db, monkeypatch):
+    dbsink.execute(spark, db, "CREATE TABLE pts (who VARCHAR(40), pts INTEGER)")
+    rows = spark.createDataFrame([(f"p{i}", i) for i in range(50)], "name string, point int").repartition(4)
+
+    def held():
+        return read_by_position(spark, db, "pts", ["name", "point"], ["string", "int"]).count()
+
+    assert dbsink.append_once(rows, db, "pts", "it's a", 0)
+    assert not dbsink.append_once(rows, db, "pts", "it's a", 0)
+    assert held() == 50
+    # A stop after the rows were staged, and one inside the transaction.
+    execute = dbsink.execute
+    for broken in (lambda *a: 1 / 0, lambda s, d, *statements: execute(s, d, *statements, "SELECT * FROM nowhere")):
+        with monkeypatch.context() as stop:
+            stop.setattr(dbsink, "execute", broken)
+            with pytest.raises(Exception):
+                dbsink.append_once(rows, db, "pts", "it's a", 1, retries=0)
+        assert held() == 50
+    assert dbsink.append_once(rows, db, "pts", "it's a", 1) and dbsink.append_once(rows.limit(5), db, "pts", "b", 0)
+    assert held() == 105
+
+
 def test_upsert_is_exact_and_replayable(spark, db):
     dbsink.execute(spark, db, "CREATE TABLE totals (name VARCHAR(40) NOT NULL, sum_point BIGINT, sum_xp BIGINT)")
     first = spark.createDataFrame([("Maelis", 1, 1), ("Maelis ", 2, 2)], "name string, sum_point bigint, sum_xp bigint")
