@@ -20,8 +20,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def topic_source(tables_dir: str) -> RecordFolder:
-    """The topic records table as a record folder (batch or stream)."""
-    return RecordFolder(tables_dir.rstrip("/"), glob="topic_records.parquet")
+    """The topic records table, one file or a folder of files, as a record folder (batch or stream)."""
+    # Streams take a single file only through a pattern.
+    return RecordFolder(f"{tables_dir.rstrip('/')}/topic_records.parquet*")
 
 
 def topic(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None) -> DataFrame:

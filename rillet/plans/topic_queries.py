@@ -20,6 +20,7 @@ from rillet.plans.tables import (
     PLAYER_TOPIC,
     POINTS_TOPIC,
     SCORE_TOPIC,
+    store,
     store_parsed,
     table,
     topic,
@@ -35,15 +36,20 @@ def player_lines(spark: SparkSession, tables_dir: str, keep=("partition", "offse
     return rec.parse_lines(topic(spark, tables_dir, [PLAYER_TOPIC]), rec.PLAYER_FIELDS, keep=keep)
 
 
-def parse_player_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def parse_player_lines(spark: SparkSession, tables_dir: str, work_dir: str | None = None, fail_fast: bool = False) -> DataFrame:
     """Typed (name, point, xp) rows with the record position and time.
 
     The parsed rows are written to a table and the invalid lines to a
-    quarantine table beside it; the stored parsed table is returned.
+    quarantine table beside it; the stored parsed table is returned.  With
+    ``fail_fast`` an invalid line stops the job instead, with an error that
+    shows it, and no table is left.
     """
     work_dir = work_dir or new_work_dir(spark, "parsed-player-lines")
     keep = ("topic", "partition", "offset", "timestamp")
-    tagged = rec.parse_with_status(topic(spark, tables_dir, [PLAYER_TOPIC]), rec.PLAYER_FIELDS, keep=keep)
+    records = topic(spark, tables_dir, [PLAYER_TOPIC])
+    if fail_fast:
+        return store(rec.parse_lines(records, rec.PLAYER_FIELDS, keep=keep[1:], fail_fast=True), f"{work_dir}/lines")
+    tagged = rec.parse_with_status(records, rec.PLAYER_FIELDS, keep=keep)
     parsed, _rejected = store_parsed(tagged, f"{work_dir}/lines", keep, rec.PLAYER_FIELDS)
     return parsed.drop("topic")
 

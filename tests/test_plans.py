@@ -76,3 +76,24 @@ def test_enrich_leaves_the_join_to_sparks_limit_in_bytes(spark):
         assert "BroadcastHashJoin" not in plan_of(enrich(facts, dim, ["k"]))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_strict_parse_stops_at_an_invalid_line(spark, scratch):
+    """Lines made up for the test; one is deliberately malformed."""
+    import pytest
+
+    from rillet.plans.stream_queries import player_totals_job
+    from rillet.plans.topic_queries import parse_player_lines
+
+    for name, lines in (("good", ["Mina,1,2", "John,3,4,more"]), ("bad", ["Mina,1,2", "John,x,4"])):
+        rows = [(None, line.encode(), "player-lines", 0, i, None, 0) for i, line in enumerate(lines)]
+        schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}/topic_records.parquet")
+    found = parse_player_lines(spark, f"{scratch}/good", f"{scratch}/a", fail_fast=True)
+    assert sorted((r.offset, r.name, r.point, r.xp) for r in found.collect()) == [(0, "Mina", 1, 2), (1, "John", 3, 4)]
+    totals = player_totals_job(spark, f"{scratch}/good")  # as a stream, from a folder of files
+    assert sorted((r.name, r.sum_point) for r in totals.collect()) == [("John", 3), ("Mina", 1)]
+    with pytest.raises(Exception, match="John,x,4"):
+        parse_player_lines(spark, f"{scratch}/bad", f"{scratch}/b", fail_fast=True)
+    with pytest.raises(Exception):
+        spark.read.parquet(f"{scratch}/b/lines")
