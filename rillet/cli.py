@@ -14,6 +14,7 @@ import argparse
 
 from rillet.session import build_session
 from rillet.sources.database import Database
+from rillet.sources.paced import stop_after
 from rillet.sources.topics import KafkaTopics, RecordFolder
 from rillet.streaming import jobs
 
@@ -34,7 +35,7 @@ def _topic_source(text: str, connection: dict[str, str]):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rillet")
     parser.add_argument("job", choices=[
-        "player-totals", "dedup-player-totals", "totals-to-topic", "lines-to-json-topic", "land-topic", "topic-to-text", "score-lines-to-text",
+        "player-totals", "dedup-player-totals", "hourly-player-totals", "daily-summaries", "totals-to-topic", "lines-to-json-topic", "land-topic", "topic-to-text", "score-lines-to-text",
         "names-fan-out", "landed-files-to-table", "landed-files-totals", "totals-changelog",
         "points-to-database", "totals-to-database", "people-to-text", "generate-player-lines",
         "generate-numbered-lines", "generate-points", "generate-people",
@@ -49,9 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--slice-column", help="integer column to read a database table in parallel slices")
     parser.add_argument("--rejects", help="quarantine table folder")
     parser.add_argument("--seed", type=int, default=42)
-    parser.add_argument("--rows", type=int, help="row count for generators (batch)")
+    parser.add_argument("--rows", type=int, help="row count for generators; with --rate, where the stream ends")
     parser.add_argument("--rate", type=int, help="rows per second for generators (stream)")
     parser.add_argument("--starting", default="earliest", choices=["earliest", "latest"])
+    parser.add_argument("--fail-fast", action="store_true", help="stop running totals at an invalid line")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
     args.connection = dict(args.connection)
@@ -59,6 +61,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"rillet-{args.job}")
     queries = _start(spark, args)
     for q in queries:
+        if args.rate and args.rows:
+            stop_after(q, args.rows)
         q.awaitTermination()
 
 
@@ -66,10 +70,14 @@ def _start(spark, args):
     rejects = args.rejects or f"{args.output.rstrip('/')}_rejects"
     ck = args.checkpoint
     once = args.once
-    if args.job in ("player-totals", "dedup-player-totals"):
+    if args.job in ("player-totals", "dedup-player-totals", "hourly-player-totals"):
         return jobs.player_totals(spark, _topic_source(args.source, args.connection), args.output, rejects, ck,
                                   topic=args.topic or jobs.PLAYER_TOPIC,
-                                  dedupe_positions=args.job == "dedup-player-totals", once=once)
+                                  dedupe_positions=args.job == "dedup-player-totals", once=once,
+                                  hourly=args.job == "hourly-player-totals", fail_fast=args.fail_fast)
+    if args.job == "daily-summaries":
+        return [jobs.daily_summaries(spark, _topic_source(args.source, args.connection), args.output, ck,
+                                     topic=args.topic or jobs.PLAYER_TOPIC, once=once)]
     if args.job in ("totals-to-topic", "lines-to-json-topic"):
         from rillet.sinks.topics import batch_publisher
 

@@ -41,8 +41,9 @@ def totals_changelog(
     values: Mapping[str, str] = PLAYER_SUMS,
     carry: Sequence[str] = ("partition", "offset"),
     bucket_seconds: int | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    """The per-record changelog of running totals, as a batch job.
+    """The per-record changelog of running totals.
 
     Rows are applied per ``key`` in ``order``.  By default the ordered scan
     uses range buckets of bounded size (:func:`ranged_running_sums`), so
@@ -53,15 +54,25 @@ def totals_changelog(
     total gives ``-U`` with the totals before it and ``+U`` with the totals
     after it; a row that changes nothing gives no row.  Output columns:
     ``carry`` columns of the causing row, ``op``, ``key`` and the totals.
+
+    ``start`` holds the totals that keys have already (``key`` and the totals, one
+    row per key); the changelog goes on from them.
     """
     outs = list(values)
     ins = [values[o] for o in outs]
     needed = df.select(*dict.fromkeys([*carry, key, *order, *ins]))
+    if start is not None:
+        # The totals so far come as one more row, ahead of a key's others.
+        so_far = start.select(key, *[F.col(o).alias(v) for o, v in zip(outs, ins)], F.lit(False).alias("_new"))
+        needed = needed.withColumn("_new", F.lit(True)).unionByName(so_far, allowMissingColumns=True)
+        order = ["_new", *order]
     if bucket_seconds is None:
         scanned = ranged_running_sums(needed, [key], order, ins)
     else:
         # The input feeds the bucket totals and the scan, so it is computed once.
         scanned = running_sums(materialize(needed), [key], time_bucket(F.col(order[0]), bucket_seconds), order, ins)
+    if start is not None:
+        scanned = scanned.where("_new")
     after = [F.col(f"run_{v}") for v in ins]
     before = [F.col(f"run_{v}") - F.col(v).cast("long") for v in ins]
     changed = F.lit(False)

@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from rillet.functions.lines import decode_utf8
 from rillet.operators import records as rec
+from rillet.operators.summaries import SUMMARY_SCHEMA, merge_days, rolling_activity
 from rillet.operators.totals import group_sums
 from rillet.plans.tables import NAMES_TOPIC, PLAYER_TOPIC, POINTS_TOPIC, table, topic, topic_source
+from rillet.plans.topic_queries import PLAYER
 from rillet.session import new_work_dir
 from rillet.sinks import topics as topic_sink
 from rillet.sinks.batches import latest_per_key, read_batches
 from rillet.sinks.text import read_lines, write_lines
+from rillet.sinks.versions import VersionedTables
 from rillet.sources import generators
+from rillet.sources.paced import stop_after
 from rillet.sources.topics import RecordFolder, read_topic_records
 from rillet.streaming import jobs
 
 DEFAULT_SEED = 42
 POINTS_TARGET_TOPIC = "my-topic-name"
+CHANGELOG_SCHEMA = "partition int, offset bigint, op string, name string, sum_point bigint, sum_xp bigint"
 
 
 def run_to_end(queries) -> None:
@@ -60,6 +65,22 @@ def deduplicated_player_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return latest.select("name", "lines", "sum_point", "sum_xp")
 
 
+def hourly_player_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming totals per name and UTC hour of record time, late records included."""
+    work = new_work_dir(spark, "hourly-totals")
+    run_to_end(jobs.player_totals(spark, topic_source(tables_dir), f"{work}/totals", f"{work}/rejects",
+                                  f"{work}/checkpoint", hourly=True, once=True))
+    latest = latest_per_key(read_batches(spark, f"{work}/totals"), ["name", "hour"])
+    return latest.select("name", "hour", "lines", "sum_point", "sum_xp")
+
+
+def player_totals_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-record changelog of running totals, written by the streaming job and read back."""
+    work = new_work_dir(spark, "totals-changelog")
+    run_to_end([jobs.totals_changelog_stream(spark, topic_source(tables_dir), f"{work}/tables", f"{work}/checkpoint", once=True)])
+    return VersionedTables(spark, f"{work}/tables").read("changes", CHANGELOG_SCHEMA)
+
+
 def totals_json_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changed totals published per micro-batch as JSON keyed by name, read
     back as the latest message per key."""
@@ -134,6 +155,29 @@ def generated_player_lines(spark: SparkSession, tables_dir: str, seed: int = DEF
     return generators.player_records(spark, pool, _load_size(spark, tables_dir), seed)
 
 
+def throttled_generator_stream(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, rows_per_second: int = 100,
+                               rows_per_name: int = 20) -> DataFrame:
+    """Seeded player records streamed into a table at a fixed rate, read back.
+
+    The stream ends after ``rows_per_name`` rows for each name of the pool table.
+    """
+    pool = table(spark, tables_dir, "name_pool")
+    rows = rows_per_name * pool.count()
+    work = new_work_dir(spark, "paced-lines")
+    paced = generators.player_records(spark, pool, rows, seed, rows_per_second=rows_per_second)
+    query = paced.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint").start(f"{work}/lines")
+    stop_after(query, rows)
+    return spark.read.schema(paced.schema).parquet(f"{work}/lines")
+
+
+def rolling_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players active in the last 1, 7 and 28 days and their median point, per day, from stored daily summaries alone."""
+    work = new_work_dir(spark, "daily-summaries")
+    run_to_end([jobs.daily_summaries(spark, topic_source(tables_dir), f"{work}/tables", f"{work}/checkpoint", once=True)])
+    tables = VersionedTables(spark, f"{work}/tables")
+    return rolling_activity(merge_days(tables.read("days", SUMMARY_SCHEMA)))
+
+
 def numbered_lines_to_text(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded 'name,number' lines written to a text folder."""
     pool = table(spark, tables_dir, "name_pool")
@@ -179,6 +223,11 @@ def score_lines_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, f"{work}/text")
 
 
+HOURLY_PLAYER_TOTALS_SQL = f"""WITH {PLAYER}
+SELECT name, date_trunc('hour', "timestamp") AS hour, COUNT(*) AS lines,
+       CAST(SUM(point) AS BIGINT) AS sum_point, CAST(SUM(xp) AS BIGINT) AS sum_xp
+FROM lines GROUP BY ALL"""
+
 DEDUPLICATED_PLAYER_TOTALS_SQL = """WITH t AS (
   SELECT DISTINCT "partition", "offset", try(decode(value)) AS s FROM topic_records WHERE topic = 'player-lines'
 ), sp AS (SELECT string_split(s, ',') AS f FROM t WHERE s IS NOT NULL

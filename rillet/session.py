@@ -24,6 +24,8 @@ def build_session(
     * The session time zone is UTC; day and hour columns are computed from
       epoch microseconds anyway, so results never depend on it.
     * Streaming state lives in RocksDB so that large key sets spill to disk.
+    * Spark deletes its checkpoint files of intermediate tables when nothing refers to
+      them any more, so endless streams don't fill the checkpoint folder.
     * The web UI is off: batch jobs do not need it.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -36,6 +38,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

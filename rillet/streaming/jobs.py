@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.functions.lines import decode_utf8
-from rillet.functions.time import utc_date
+from rillet.functions.time import utc_date, utc_hour
 from rillet.operators import records as rec
-from rillet.operators.totals import INSERT, RETRACT, UPDATE, group_sums
+from rillet.operators.summaries import merge_days, summarize_days
+from rillet.operators.totals import group_sums, totals_changelog
+from rillet.session import materialize
 from rillet.sinks.batches import has_batch, require_new_output, write_batch
 from rillet.sinks.versions import VersionedTables
 from rillet.sources.files import numbered_lines, stream_landed_lines
@@ -54,6 +51,8 @@ def player_totals(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    hourly: bool = False,
+    fail_fast: bool = False,
 ) -> list[StreamingQuery]:
     """Running point and xp totals per name over a topic, from its earliest
     offset.
@@ -64,6 +63,9 @@ def player_totals(
     lines go to ``rejects_path``.  With ``dedupe_positions`` a redelivered
     (partition, offset) counts once, also across batches and restarts, and
     the totals carry a ``lines`` count; the seen positions stay in state as ranges.
+    With ``hourly`` there are totals, and a ``lines`` count, per name and UTC hour
+    of the record's own time; a late record corrects the totals of its hour,
+    however late it comes.  With ``fail_fast`` an invalid line stops the totals.
     ``totals_path`` must be new when ``checkpoint`` is.
     """
     def stream():
@@ -74,12 +76,16 @@ def player_totals(
 
     require_new_output(spark, totals_path, f"{checkpoint}/totals")
     quarantine = quarantine_topic_lines(stream(), rejects_path, f"{checkpoint}/rejects", once=once)
-    parsed = rec.parse_lines(stream(), rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp"))
+    parsed = rec.parse_lines(stream(), rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp"), fail_fast=fail_fast)
     if dedupe_positions:
         # Repeats are identical rows, so dropping repeated lines equals dropping
         # repeated records, and the shuffle carries no payloads.
         parsed = first_deliveries(parsed, ["partition"])
-    totals = group_sums(parsed, count_as="lines" if dedupe_positions else None)
+    keys = ["name"]
+    if hourly:
+        parsed = parsed.withColumn("hour", utc_hour(F.col("timestamp")))
+        keys.append("hour")
+    totals = group_sums(parsed, keys, count_as="lines" if dedupe_positions or hourly else None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         write_batch(rec.add_processing_time(batch), totals_path, batch_id)
@@ -249,37 +255,9 @@ def landed_files_totals(
     return [_trigger(rejects, once, None).start(), _trigger(writer, once, None).start()]
 
 
-CHANGELOG_SCHEMA = "partition int, offset bigint, op string, name string, sum_point bigint, sum_xp bigint"
-TOTALS_STATE_SCHEMA = "sum_point bigint, sum_xp bigint"
-
-
-def _changelog_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per name and micro-batch: apply the batch's records in order to the
-    stored totals and emit the changes (vectorized over the batch)."""
-    (name,) = key
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["timestamp", "partition", "offset"], kind="stable")
-    p0, x0 = state.get if state.exists else (0, 0)
-    points = rows["point"].to_numpy(dtype="int64")
-    xps = rows["xp"].to_numpy(dtype="int64")
-    after_p = p0 + points.cumsum()
-    after_x = x0 + xps.cumsum()
-    first = np.zeros(len(rows), dtype=bool)
-    first[0] = not state.exists
-    changed = ~first & ((points != 0) | (xps != 0))
-    part = rows["partition"].to_numpy()
-    off = rows["offset"].to_numpy()
-    inserts = pd.DataFrame({"partition": part[first], "offset": off[first], "op": INSERT,
-                            "sum_point": after_p[first], "sum_xp": after_x[first], "_k": np.flatnonzero(first) * 2})
-    retracts = pd.DataFrame({"partition": part[changed], "offset": off[changed], "op": RETRACT,
-                             "sum_point": (after_p - points)[changed], "sum_xp": (after_x - xps)[changed],
-                             "_k": np.flatnonzero(changed) * 2})
-    updates = pd.DataFrame({"partition": part[changed], "offset": off[changed], "op": UPDATE,
-                            "sum_point": after_p[changed], "sum_xp": after_x[changed],
-                            "_k": np.flatnonzero(changed) * 2 + 1})
-    out = pd.concat([inserts, retracts, updates], ignore_index=True).sort_values("_k", kind="stable")
-    out.insert(3, "name", name)
-    state.update((int(after_p[-1]), int(after_x[-1])))
-    yield out.drop(columns="_k")
+TOTALS_SCHEMA = "name string, sum_point bigint, sum_xp bigint"
+# Writes of stored totals after which they are merged into one row per name.
+MERGE_AFTER = 50
 
 
 def totals_changelog_stream(
@@ -291,26 +269,67 @@ def totals_changelog_stream(
     once: bool = False,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> StreamingQuery:
     """The per-record changelog of running totals, on a stream.
 
-    Totals per name are kept in checkpointed state, so a restarted stream
-    continues the same changelog.  Within a micro-batch records apply in
-    (timestamp, partition, offset) order; across batches, in arrival order.
-    A name's records of one micro-batch are handled together, so bound the
-    batch size (``max_offsets_per_trigger`` / ``max_files_per_trigger``) for
-    hot names.
+    ``output`` is a folder of :class:`rillet.sinks.versions.VersionedTables` with
+    the tables ``changes`` (the changelog) and ``totals`` (what each micro-batch
+    added per name).  A micro-batch starts from the stored totals of its names and
+    adds to both tables at once, so a restarted stream continues the same
+    changelog and a micro-batch that runs again adds nothing.  Within a micro-batch
+    records apply in (timestamp, partition, offset) order; across batches, in
+    arrival order.  The records of a hot name are spread over many tasks.
     """
+    tables = VersionedTables(spark, output)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = materialize(batch)
+        added = group_sums(lines)
+        so_far = group_sums(
+            tables.read("totals", TOTALS_SCHEMA).join(added, "name", "left_semi"),
+            sums={"sum_point": "sum_point", "sum_xp": "sum_xp"},
+        )
+        tables.append({"changes": totals_changelog(lines, start=so_far), "totals": added}, writer=checkpoint, number=batch_id)
+        if len(tables.folders("totals")) > merge_after:
+            tables.compact("totals", lambda rows: group_sums(rows, sums={"sum_point": "sum_point", "sum_xp": "sum_xp"}))
+
     records = read_topic_records(
         spark, source, [topic], streaming=True,
         max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger,
     )
     parsed = rec.parse_lines(records, rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp"))
-    changes = parsed.groupBy("name").applyInPandasWithState(
-        _changelog_step, CHANGELOG_SCHEMA, TOTALS_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, once, None).start(output)
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return _trigger(writer, once, None).start()
+
+
+def daily_summaries(
+    spark: SparkSession,
+    source: TopicSource,
+    output: str,
+    checkpoint: str,
+    topic: str = PLAYER_TOPIC,
+    once: bool = False,
+    max_files_per_trigger: int | None = None,
+    merge_after: int = MERGE_AFTER,
+) -> StreamingQuery:
+    """Keep one small summary of players and points per UTC day of record time.
+
+    ``output`` is a folder of :class:`rillet.sinks.versions.VersionedTables` with
+    the table ``days``.  Each micro-batch adds summaries of its own records, late
+    ones to their day, and only once; they are merged into one per day from time to
+    time.  :func:`rillet.operators.summaries.rolling_activity` answers from them.
+    """
+    tables = VersionedTables(spark, output)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tables.append({"days": summarize_days(batch)}, writer=checkpoint, number=batch_id)
+        if len(tables.folders("days")) > merge_after:
+            tables.compact("days", merge_days)
+
+    records = read_topic_records(spark, source, [topic], streaming=True, max_files_per_trigger=max_files_per_trigger)
+    lines = rec.parse_lines(records, rec.PLAYER_FIELDS, keep=("timestamp",))
+    return _trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), once, None).start()
 
 
 def score_lines_to_text(

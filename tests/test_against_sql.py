@@ -5,6 +5,7 @@ import pytest
 from rillet.plans import file_queries as fq
 from rillet.plans import history_queries as hq
 from rillet.plans import store_queries as sq
+from rillet.plans import stream_queries as streams
 from rillet.plans import topic_queries as tq
 from tests.compare import assert_same_rows, duck
 from tests.conftest import tables_dir
@@ -22,6 +23,8 @@ CASES = {
     "weighted_point_per_name": (tq.weighted_point_per_name, tq.WEIGHTED_POINT_PER_NAME_SQL),
     "player_first_last_seen": (tq.player_first_last_seen, tq.PLAYER_FIRST_LAST_SEEN_SQL),
     "player_totals_changelog": (tq.player_totals_changelog, tq.PLAYER_TOTALS_CHANGELOG_SQL),
+    "player_totals_changelog_stream": (streams.player_totals_changelog, tq.PLAYER_TOTALS_CHANGELOG_SQL),
+    "hourly_player_totals": (streams.hourly_player_totals, streams.HOURLY_PLAYER_TOTALS_SQL),
     "reshape_player_records": (tq.reshape_player_records, tq.RESHAPE_PLAYER_RECORDS_SQL),
     "export_player_lines_csv": (tq.export_player_lines_csv, tq.EXPORT_PLAYER_LINES_CSV_SQL),
     "score_lines_total_score": (tq.score_lines_total_score, tq.SCORE_LINES_TOTAL_SCORE_SQL),

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import records as rec
+from rillet.operators.scans import in_ranges
 from rillet.operators.totals import group_sums, totals_changelog
+from rillet.plans.stream_queries import HOURLY_PLAYER_TOTALS_SQL
 from rillet.plans.tables import PLAYER_TOPIC, topic
 from rillet.sinks.batches import latest_per_key, read_batches
+from rillet.sinks.versions import VersionedTables
 from rillet.sources.files import read_landed_files
 from rillet.sources.topics import RecordFolder, read_topic_records
 from rillet.streaming import jobs
+from tests.compare import assert_same_rows, duck
 from tests.conftest import tables_dir
 
 
@@ -109,7 +113,7 @@ def test_stream_changelog_equals_batch_when_batches_arrive_in_time_order(spark,
                 os.link(f"{scratch}/d{i:02d}/{f}", f"{flat}/{i:02d}-{f}")
     _run([jobs.totals_changelog_stream(spark, RecordFolder(flat), f"{scratch}/changes", f"{scratch}/ck",
                                        once=True, max_files_per_trigger=1)])
-    got = spark.read.parquet(f"{scratch}/changes")
+    got = VersionedTables(spark, f"{scratch}/changes").read("changes")
     batch = totals_changelog(rec.parse_lines(read_topic_records(spark, RecordFolder(flat), [PLAYER_TOPIC]),
                                              rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp")))
     assert sorted(got.collect()) == sorted(batch.collect())
@@ -282,8 +286,9 @@ def test_stream_changelog_continues_after_restart(spark, scratch):
                 os.link(f"{scratch}/d{i:02d}/{f}", f"{flat}/{i:02d}-{f}")
         if i in (1, 3):
             # Two runs: the second resumes from the checkpointed totals.
-            _run([jobs.totals_changelog_stream(spark, RecordFolder(flat), out, ck, once=True, max_files_per_trigger=1)])
-    got = spark.read.parquet(out)
+            _run([jobs.totals_changelog_stream(spark, RecordFolder(flat), out, ck, once=True, max_files_per_trigger=1,
+                                               merge_after=2)])
+    got = VersionedTables(spark, out).read("changes")
     batch = totals_changelog(rec.parse_lines(read_topic_records(spark, RecordFolder(flat), [PLAYER_TOPIC]),
                                              rec.PLAYER_FIELDS, keep=("partition", "offset", "timestamp")))
     assert sorted(got.collect()) == sorted(batch.collect())
@@ -292,3 +297,46 @@ def test_stream_changelog_continues_after_restart(spark, scratch):
 def test_totals_of_empty_input_are_empty(spark):
     empty = spark.createDataFrame([], "name string, point int, xp int")
     assert group_sums(empty).count() == 0
+
+
+def test_changelog_spreads_a_hot_name_and_goes_on_from_stored_totals(spark):
+    # Half of the records are of one name; "b" has stored totals of zero and "c" has none.
+    rows = [(0, i, i // 50, "a" if i % 2 else "b" if i % 4 else "c", i % 3, i % 5) for i in range(2000)]
+    lines = spark.createDataFrame(rows, "partition int, offset bigint, t int, name string, point int, xp int").withColumn(
+        "timestamp", F.timestamp_seconds("t")).drop("t")
+    start = spark.createDataFrame([("a", 100, 7), ("b", 0, 0)], jobs.TOTALS_SCHEMA)
+    got = totals_changelog(lines, start=start)
+    want, totals = [], {"a": (100, 7), "b": (0, 0)}
+    for part, offset, _, name, point, xp in rows:
+        before = totals.get(name)
+        after = totals[name] = ((before or (0, 0))[0] + point, (before or (0, 0))[1] + xp)
+        if before is None:
+            want.append((part, offset, "+I", name, *after))
+        elif point or xp:
+            want += [(part, offset, "-U", name, *before), (part, offset, "+U", name, *after)]
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    ranges = in_ranges(lines, ["name"], ["timestamp", "offset"], bucket_rows=200)
+    assert ranges.where("name = 'a'").select("_range").distinct().count() >= 4
+    assert ranges.groupBy("_range").count().agg(F.max("count")).first()[0] < 600
+
+
+def test_hourly_totals_take_records_of_any_age(spark, scratch):
+    src = f"{scratch}/topic"
+    _split_topic(spark, src, 3)
+    source = RecordFolder(_as_flat_folder(src))
+    out = f"{scratch}/totals"
+    _run(jobs.player_totals(spark, source, out, f"{scratch}/rejects", f"{scratch}/ck", once=True, max_files_per_trigger=1, hourly=True))
+    got = latest_per_key(read_batches(spark, out), ["name", "hour"]).select("name", "hour", "lines", "sum_point", "sum_xp")
+    assert_same_rows(got, duck(tables_dir("sf0.01"), HOURLY_PLAYER_TOTALS_SQL))
+
+
+def test_fail_fast_totals_stop_at_an_invalid_line(spark, scratch):
+    # "bad line" is made up to be invalid.
+    records = spark.createDataFrame([(b"a,1,2", 0), (b"bad line", 1)], "value binary, offset bigint").selectExpr(
+        "cast(null as binary) as key", "value", f"'{PLAYER_TOPIC}' as topic", "0 as partition", "offset",
+        "timestamp_seconds(offset) as timestamp", "0 as timestampType")
+    records.coalesce(1).write.parquet(f"{scratch}/topic")
+    _, totals = jobs.player_totals(spark, RecordFolder(f"{scratch}/topic"), f"{scratch}/totals", f"{scratch}/rejects",
+                                   f"{scratch}/ck", once=True, fail_fast=True)
+    with pytest.raises(Exception, match="bad line"):
+        totals.awaitTermination()
