@@ -14,6 +14,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
+def utc_week(ts: Column) -> Column:
+    """The Monday of an instant's week in UTC."""
+    return F.trunc(utc_date(ts), "week")
+
+
 def utc_hour(ts: Column) -> Column:
     """An instant truncated to the start of its UTC hour."""
     micros = F.unix_micros(ts)

@@ -57,6 +57,9 @@ CASES = {
     "check_total_changes": (sq.check_total_changes, sq.CHECK_TOTAL_CHANGES_SQL),
     "player_lines_with_stored_totals": (hq.player_lines_with_stored_totals, hq.PLAYER_LINES_WITH_STORED_TOTALS_SQL),
     "player_sessions": (hq.player_sessions, hq.PLAYER_SESSIONS_SQL),
+    "weekly_player_retention": (hq.weekly_player_retention, hq.WEEKLY_PLAYER_RETENTION_SQL),
+    "weekly_standings": (hq.weekly_standings, hq.WEEKLY_STANDINGS_SQL),
+    "replayed_player_totals": (hq.replayed_player_totals, hq.REPLAYED_PLAYER_TOTALS_SQL),
     "consumer_lag": (hq.consumer_lag, hq.CONSUMER_LAG_SQL),
     "people_conflicting_ages": (sq.people_conflicting_ages, sq.PEOPLE_CONFLICTING_AGES_SQL),
 }
