@@ -46,7 +46,8 @@ def store_parsed(tagged: DataFrame, path: str, keep, int_fields) -> tuple[DataFr
     in one write, partitioned by status, and return the parsed table and the
     quarantine table (``status=parsed`` and ``status=rejected``)."""
     tagged.write.partitionBy("status").parquet(path)
-    spark = tagged.sparkSession
-    parsed = spark.read.parquet(f"{path}/status=parsed").select(*keep, "name", *int_fields)
-    rejected = spark.read.parquet(f"{path}/status=rejected").select(*keep, "raw", "reason")
+    # With its schema, a table without parsed or without rejected lines can be read too.
+    stored = tagged.sparkSession.read.schema(tagged.schema).parquet(path)
+    parsed = stored.where("status = 'parsed'").select(*keep, "name", *int_fields)
+    rejected = stored.where("status = 'rejected'").select(*keep, "raw", "reason")
     return parsed, rejected

@@ -26,7 +26,7 @@ from rillet.plans.tables import (
     topic,
 )
 from rillet.session import materialize, new_work_dir
-from rillet.sinks.text import read_lines
+from rillet.sinks.text import read_lines, write_lines
 
 POSITION = ("partition", "offset")
 
@@ -170,9 +170,18 @@ def score_lines(spark: SparkSession, tables_dir: str, keep=POSITION) -> DataFram
     return rec.parse_lines(topic(spark, tables_dir, [SCORE_TOPIC]), rec.SCORE_FIELDS, keep=keep)
 
 
-def score_lines_total_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per valid score line: name and score x level as a 64-bit integer."""
-    return rec.multiply(score_lines(spark, tables_dir), "score", "level", "total_score")
+def score_lines_total_score(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per valid score line: name and score x level as a 64-bit integer.
+
+    ``work_dir`` gets them as '(name,total_score)' lines in ``text``, and in
+    ``lines`` the parsed lines beside the invalid ones with their position.
+    """
+    work_dir = work_dir or new_work_dir(spark, "total-scores")
+    tagged = rec.parse_with_status(topic(spark, tables_dir, [SCORE_TOPIC]), rec.SCORE_FIELDS, keep=POSITION)
+    parsed, _rejected = store_parsed(tagged, f"{work_dir}/lines", POSITION, rec.SCORE_FIELDS)
+    scored = rec.multiply(parsed, "score", "level", "total_score")
+    write_lines(rec.encode_tuple_text(scored, ["name", "total_score"]), f"{work_dir}/text")
+    return scored
 
 
 def score_level_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

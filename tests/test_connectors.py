@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rillet.sinks import database as dbsink
 from rillet.sinks import topics as topic_sink
 from rillet.sinks.batches import latest_per_key, read_batches, write_batch
-from rillet.sources.database import Database, read_by_position
+from rillet.sources.database import Database, key_ranges, read_by_position
 from rillet.sources.topics import KafkaTopics, RecordFolder
 
 
@@ -40,6 +40,17 @@ def test_slices_stay_even_with_an_extreme_value(spark, db):
     assert len(sizes) == 4 and max(sizes) <= 12
 
 
+def test_key_ranges_of_few_or_no_values(spark, db):
+    dbsink.execute(spark, db, "CREATE TABLE few (nm VARCHAR(40), yrs INTEGER)")
+    assert key_ranges(spark, db, "few", "yrs", 4) == ["1 = 1"]
+    # One value holds most rows; some rows have none.
+    ages = [7] * 30 + [1, 9, None, None]
+    dbsink.append_by_position(spark.createDataFrame([("p", a) for a in ages], "name string, age int"), db, "few")
+    assert key_ranges(spark, db, "few", "yrs", 4) == ["yrs < 7 OR yrs IS NULL", "yrs >= 7"]
+    got = read_by_position(spark, db, "few", ["name", "age"], ["string", "int"], zero_nulls=False, slice_column="yrs")
+    assert sorted(str(r.age) for r in got.collect()) == sorted(map(str, ages))
+
+
 def test_append_by_position_ignores_column_names(spark, db):
     dbsink.execute(spark, db, "CREATE TABLE target (who VARCHAR(40), pts INTEGER)")
     df = spark.createDataFrame([("Mina", 3), ("John", 4)], "name string, point int")

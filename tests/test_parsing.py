@@ -161,3 +161,13 @@ def test_parser_matches_plain_rules(spark, lines):
         want, reason = python_rules(line)
         assert parsed.get(i) == want, (line, parsed.get(i), want)
         assert reasons.get(i) == reason, (line, reasons.get(i), reason)
+
+
+def test_lines_are_stored_when_all_or_none_are_valid(spark, scratch):
+    from rillet.plans.tables import store_parsed
+
+    # "bad line" is made up to be invalid.
+    for i, (lines, counts) in enumerate([(["a,1,2"], (1, 0)), (["bad line"], (0, 1)), ([], (0, 0))]):
+        df = spark.createDataFrame([(line,) for line in lines], "value string")
+        tables = store_parsed(rec.parse_with_status(df, rec.PLAYER_FIELDS), f"{scratch}/{i}", (), rec.PLAYER_FIELDS)
+        assert tuple(t.count() for t in tables) == counts

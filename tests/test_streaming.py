@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rillet.operators import records as rec
 from rillet.operators.scans import in_ranges
 from rillet.operators.totals import group_sums, totals_changelog
-from rillet.plans.stream_queries import HOURLY_PLAYER_TOTALS_SQL
-from rillet.plans.tables import PLAYER_TOPIC, topic
+from rillet.plans.stream_queries import DEFAULT_SEED, HOURLY_PLAYER_TOTALS_SQL, names_fan_out
+from rillet.plans.tables import PLAYER_TOPIC, topic, topic_source
+from rillet.plans.topic_queries import score_lines_total_score
 from rillet.sinks.batches import latest_per_key, read_batches
+from rillet.sinks.text import read_lines
 from rillet.sinks.versions import VersionedTables
 from rillet.sources.files import read_landed_files
 from rillet.sources.topics import RecordFolder, read_topic_records
@@ -340,3 +342,22 @@ def test_fail_fast_totals_stop_at_an_invalid_line(spark, scratch):
                                    f"{scratch}/ck", once=True, fail_fast=True)
     with pytest.raises(Exception, match="bad line"):
         totals.awaitTermination()
+
+
+def test_total_scores_are_written_beside_the_rejected_lines(spark, scratch):
+    folder = tables_dir("odd")
+    scored = score_lines_total_score(spark, folder, f"{scratch}/scores")
+    want = sorted(f"({r.name},{r.total_score})" for r in scored.collect())
+    assert want and sorted(r.value for r in read_lines(spark, f"{scratch}/scores/text").collect()) == want
+    rejected = spark.read.parquet(f"{scratch}/scores/lines/status=rejected").select("partition", "offset", "raw")
+    plain = rec.line_rejects(topic(spark, folder, ["score-lines"]), 2, keep=("partition", "offset")).drop("reason")
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_fanned_out_names_are_written_as_text(spark, scratch):
+    folder = tables_dir("sf0.001")
+    _run([jobs.names_fan_out_to_text(spark, topic_source(folder), f"{scratch}/text", f"{scratch}/ck", DEFAULT_SEED, once=True)])
+    want = sorted(f"({r.name},{r.point},{r.xp})" for r in names_fan_out(spark, folder).collect())
+    text = "\n".join(r.value for r in read_lines(spark, f"{scratch}/text").collect())
+    # A name may hold line breaks, so whole texts are compared by their parts.
+    assert sorted(text.split("\n")) == sorted("\n".join(want).split("\n"))
