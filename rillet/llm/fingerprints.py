@@ -36,6 +36,8 @@ DIGITS = 128
 WIDTH, FOUND = 10, 0.95
 # Texts of a bucket on one side of a tile, and rows of it compared at once.
 TILE, ROWS = 2048, 32
+# Buckets with so many texts at most share a tile with others.
+FEW = 16
 COINS = np.random.default_rng(7).integers(0, 2, (512, 256))
 COINS[:, 0] = 0  # 0 stands for the end of the text, where a walk stays
 
@@ -118,6 +120,12 @@ def orders(bands: int, width: int) -> np.ndarray:
     return np.random.default_rng(8).permuted(places, axis=1).T.copy()
 
 
+@cache
+def first_places(length: int, bands: int, width: int) -> np.ndarray:
+    """For each digit of each band, the first in its order of so many places without a gap."""
+    return orders(bands, width)[:length].argmin(axis=0)
+
+
 def bands(print_: str, count: int, width: int) -> list[int]:
     """Bucket keys: bands of sampled digits, at the fingerprint's own distance and the next wider one.
 
@@ -131,7 +139,8 @@ def bands(print_: str, count: int, width: int) -> list[int]:
     for gap in (ord(print_[0]) - 97, ord(print_[0]) - 96):
         digits = np.frombuffer(coarser(print_, gap).encode(), np.uint8)[: len(order)]
         places = np.flatnonzero(digits != 48)
-        chosen = places[order[places].argmin(axis=0)]
+        whole = places[-1] == len(places) - 1
+        chosen = first_places(len(places), count, width) if whole else places[order[places].argmin(axis=0)]
         for band, marks in enumerate((chosen << 8 | digits[chosen]).reshape(count, width)):
             keys.append(xxhash.xxh3_64_intdigest(f"{gap}/{band}/".encode() + marks.tobytes()) - (1 << 63))
     return keys
@@ -157,25 +166,68 @@ def alike_pairs(a: list[str], b: list[str], least: float) -> np.ndarray:
     return good
 
 
-def tile_links(rest: DataFrame, prints: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that connect what is alike among the buckets' items (bucket, item).
+def alike_rows(prints: list[str], a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """:func:`alike_pairs` for single pairs, given by their places in ``prints``."""
+    good = np.zeros(len(a), bool)
+    starts = np.array([ord(p[0]) for p in prints])
+    wider = np.maximum(starts[a], starts[b])
+    for gap in np.unique(wider):
+        pairs = np.flatnonzero(wider == gap)
+        used, at = np.unique(np.concatenate([a[pairs], b[pairs]]), return_inverse=True)
+        digits = [coarser(prints[k], gap - 97).encode() for k in used]
+        size = max(map(len, digits))
+        table = np.frombuffer(b"".join(d.ljust(size, b"0") for d in digits), np.uint8).reshape(-1, size)
+        u, v = table[at[: len(pairs)]], table[at[len(pairs) :]]
+        same = ((u == v) & (u != 48)).sum(axis=1)
+        good[pairs] = same >= least * ((u != 48) | (v != 48)).sum(axis=1)
+    return good
+
+
+def in_tiles(rest: DataFrame) -> DataFrame:
+    """The buckets' items (bucket, item) dealt to tiles (few, tile, low, high) of bounded size.
 
-    All items of a bucket are compared with one another, in tiles of bounded size;
-    a tile returns no more links than it takes to connect its items.
+    A large bucket has a tile for each two of its parts.  Most buckets are small,
+    so many of them share a tile (few).
     """
-    sizes = rest.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    rows = rest.select("bucket", "item").join(sizes, "bucket").join(prints.select("item", "fingerprint"), "item")
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
+    sizes = rest.groupBy("bucket").agg(F.count("*").alias("size"))
+    few = F.col("size") <= FEW
+    tile = F.when(few, F.pmod(F.xxhash64("bucket"), F.lit(rest.count() // TILE + 1))).otherwise(F.col("bucket"))
+    sizes = sizes.select("bucket", F.ceil(F.col("size") / TILE).cast("int").alias("parts"), few.alias("few"), tile.alias("tile"))
+    rows = rest.select("bucket", "item").join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = rows.select("*", other.alias("other")).select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "item", "fingerprint")
+    return rows.select("*", other.alias("other")).select("few", "tile", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "bucket", "item")
 
+
+def tile_links(rest: DataFrame, prints: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect what is alike among the buckets' items (bucket, item).
+
+    All items of a bucket are compared with one another, in the tiles of
+    :func:`in_tiles`; a large bucket's tile returns no more links than it takes to
+    connect its items.
+    """
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        if tile["few"].iloc[0]:
+            return compare_few(tile.sort_values("bucket"))
         low, high = (tile[tile["part"] == tile[side].iloc[0]] for side in ("low", "high"))
         ties = spanning(alike_pairs(low["fingerprint"].tolist(), high["fingerprint"].tolist(), least), low["item"].to_numpy(), high["item"].to_numpy())
         ties = ties[ties[:, 0] != ties[:, 1]]
         return pd.DataFrame({"a": ties[:, 0], "b": ties[:, 1]})
 
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+    def compare_few(tile: pd.DataFrame) -> pd.DataFrame:
+        bucket, item, prints_ = tile["bucket"].to_numpy(), tile["item"].to_numpy(), tile["fingerprint"].tolist()
+        found = []
+        # Rows of a bucket are neighbours, at most so far apart.
+        for apart in range(1, min(FEW, len(tile))):
+            a = np.flatnonzero(bucket[apart:] == bucket[:-apart])
+            if not len(a):
+                break
+            a = a[alike_rows(prints_, a, a + apart, least)]
+            found.append(np.stack([item[a], item[a + apart]], axis=1))
+        ties = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        return pd.DataFrame({"a": ties[:, 0], "b": ties[:, 1]})
+
+    dealt = in_tiles(rest).join(prints.select("item", "fingerprint"), "item")
+    return dealt.groupBy("few", "tile", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def fingerprint(text: Column) -> Column:
@@ -204,7 +256,7 @@ def near_prints(prints: DataFrame, least: float = 0.8, key: str = "doc_id") -> D
     """The rows of ``prints``, which has a key and the column fingerprint, with
     the component_id of ``near_texts``."""
     rows = stored(prints.withColumn("item", F.when(F.length("fingerprint") > 1, F.xxhash64("fingerprint"))), "fingerprints")
-    prints = rows.where("item is not null").groupBy("item").agg(F.min("fingerprint").alias("fingerprint"), F.min(key).alias("key"))
+    prints = stored(rows.where("item is not null").groupBy("item").agg(F.min("fingerprint").alias("fingerprint"), F.min(key).alias("key")), "prints")
     count, width = shape(prints.count(), least)
     keys = F.arrow_udf(lambda x: lists(np.array([k for p in x for k in bands(p.as_py(), count, width)], np.int64), [2 * count] * len(x), pa.int64()), "array<long>")
     a, b = (prints.select(F.col("item").alias(side), F.col("fingerprint").alias(f"of_{side}")) for side in "ab")

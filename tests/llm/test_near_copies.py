@@ -190,3 +190,20 @@ def test_matrix_of_likeness_equals_single_comparisons():
     prints = [p for p in fingerprints.fingerprints(["", "a", "ab", *edited_families(4, 5, 60, 3), *edited_families(3, 3, 200, 9)]) if len(p) > 1]
     found = fingerprints.alike_pairs(prints, prints[::-1], 0.6)
     assert found.tolist() == [[fingerprints.alike(a, b) >= 0.6 for b in prints[::-1]] for a in prints]
+
+
+def test_small_buckets_share_tiles(spark):
+    members = spark.range(6000).selectExpr("id div 3 as bucket", "id as item")
+    tiles = fingerprints.in_tiles(members).groupBy("few", "tile", "low", "high").agg(F.count("*").alias("n")).collect()
+    assert len(tiles) <= 3 and sum(t.n for t in tiles) == 6000
+
+
+def test_tiles_of_small_and_large_buckets_find_all_that_is_alike(spark):
+    texts = [*edited_families(12, 5, 60, 3), *edited_families(8, 4, 300, 9)]
+    prints = sorted({p for p in fingerprints.fingerprints(texts) if len(p) > 1})
+    buckets = [(b, i) for i in range(len(prints)) for b in (i % 9, 100 + i % 2)]
+    members = spark.createDataFrame(buckets, "bucket long, item long")
+    known = spark.createDataFrame(list(enumerate(prints)), "item long, fingerprint string")
+    links = [(r.a, r.b) for r in fingerprints.tile_links(members, known, 0.7).collect()]
+    alike = [(i, j) for i in range(len(prints)) for j in range(i) if (i % 9 == j % 9 or i % 2 == j % 2) and fingerprints.alike(prints[i], prints[j]) >= 0.7]
+    assert alike and smallest(range(len(prints)), links) == smallest(range(len(prints)), alike)
