@@ -138,6 +138,26 @@ def test_landed_files_stream_skips_processed_files_after_restart(spark, scratch)
     assert rejects == {("dt=2026-03-01/a.csv", 1, "not_integer"), ("dt=2026-03-01/b.csv", 2, "too_few_fields")}
 
 
+def test_landed_files_totals_keep_state_per_core(spark, scratch):
+    # Landed files made up for the test.
+    root, ck, setting = f"{scratch}/landing", f"{scratch}/ck", "spark.sql.shuffle.partitions"
+    os.makedirs(root)
+    for i in range(2):
+        with open(f"{root}/{i}.csv", "w") as f:
+            f.write(f"Mina,{i},2\nplayer {i},3,4\n")
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        _run(jobs.landed_files_totals(spark, root, f"{scratch}/totals", f"{scratch}/rejects", ck, once=True, max_files_per_trigger=1))
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    parts = [p for p in os.listdir(f"{ck}/totals/state/0") if p.isdigit()]
+    assert len(parts) == max(8, spark.sparkContext.defaultParallelism)
+    got = {r.name: (r.lines, r.sum_point) for r in latest_per_key(read_batches(spark, f"{scratch}/totals"), ["name"]).collect()}
+    assert got == {"Mina": (2, 1), "player 0": (1, 3), "player 1": (1, 3)}
+
+
 def test_landed_files_keep_line_numbers(spark, scratch):
     root = f"{scratch}/landing"
     os.makedirs(f"{root}/x")
