@@ -56,11 +56,13 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """Lines with their number in their file, from 1, in place of their split.
 
     ``lines`` must come straight from the files, where one task reads a split from
-    start to end: then ids rise by one from line to line.
+    start to end: then ids rise by one from line to line.  They may have been parsed
+    meanwhile, but none dropped; their further columns stay.
     """
+    further = [c for c in lines.columns if c not in ("file_path", "file_modified", "split")]
     lines = lines.withColumn("id", F.monotonically_increasing_id())
     splits = lines.groupBy("file_path", "split").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
     earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("file_path", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
     numbered = lines.join(splits, ["file_path", "split"])
-    return numbered.select("file_path", "file_modified", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "value")
+    return numbered.select("file_path", "file_modified", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), *further)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rillet.operators.changelogs import recent_and_latest
 from rillet.operators.loads import load_whole_files
+from rillet.operators.records import parse_with_status
 from rillet.sinks.versions import Versions, VersionedTables
-from rillet.sources.files import read_landed_files
+from rillet.sources.files import numbered_lines, read_landed_files
 from rillet.streaming import jobs
 
 LINES = "file_path string, line_no int, value string"
@@ -100,6 +101,17 @@ def test_a_file_loads_whole_or_not_at_all(spark, scratch, monkeypatch):
     assert load_whole_files(first.limit(0), VersionedTables(spark, f"{scratch}/none")).count() == 0
 
 
+def test_parsed_lines_get_numbers_too(spark, scratch):
+    # A landed file made up for the test.
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write("Mina,1,2\nbad line\nJohn,3,4\n")
+    lines = spark.read.text(f"{scratch}/a.csv").select(
+        F.lit("a.csv").alias("file_path"), F.lit(None).cast("timestamp").alias("file_modified"), F.lit(0).alias("split"), "value")
+    parsed = parse_with_status(lines, keep=("file_path", "file_modified", "split"))
+    got = sorted((r.line_no, r.status, r.name, r.raw) for r in numbered_lines(parsed).collect())
+    assert got == [(1, "parsed", "Mina", None), (2, "rejected", None, "bad line"), (3, "parsed", "John", None)]
+
+
 @pytest.fixture()
 def small_splits(spark):
     """Splits of a few kilobytes, so that small files span several tasks."""
