@@ -101,6 +101,19 @@ def test_a_file_loads_whole_or_not_at_all(spark, scratch, monkeypatch):
     assert load_whole_files(first.limit(0), VersionedTables(spark, f"{scratch}/none")).count() == 0
 
 
+def test_tables_of_one_change_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    both, write = threading.Barrier(2, timeout=60), VersionedTables._write
+
+    def meet(self, name, rows):
+        both.wait()
+        return write(self, name, rows)
+
+    monkeypatch.setattr(VersionedTables, "_write", meet)
+    tables = VersionedTables(spark, f"{scratch}/tables")
+    assert tables.append({"a": spark.range(3), "b": spark.range(5)})
+    assert (tables.read("a").count(), tables.read("b").count()) == (3, 5)
+
+
 def test_parsed_lines_get_numbers_too(spark, scratch):
     # A landed file made up for the test.
     with open(f"{scratch}/a.csv", "w") as f:
