@@ -8,12 +8,16 @@ carry the state between buckets from a small per-bucket aggregate:
 
 1. aggregate per (key, bucket) - partial aggregation before the shuffle;
 2. scan those aggregates per key - one row per bucket, not per record;
-3. join the carry back on (key, bucket) and scan within each bucket.
+3. scan within each bucket and join the carry back on (key, bucket).
 
 The join and the in-bucket window share one hash partitioning on
 (key, bucket), so the rows are shuffled once.  When the carry table is small,
 adaptive execution turns the join into a broadcast at run time.  The bucket
 width bounds how many rows of one key share a task.
+
+Hashing may still put several full buckets into one task.  Where the buckets are
+the ranges of :func:`in_ranges`, each range therefore gets a task of its own,
+whatever the number of shuffle partitions.
 """
 
 from __future__ import annotations
@@ -28,6 +32,20 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _scan_places(rows: DataFrame, bucket: str, ranges: int | None) -> DataFrame:
+    """``rows`` with each of the ``ranges`` in a task of its own; as they are without ranges."""
+    return rows.repartitionById(ranges, bucket) if ranges else rows
+
+
+def _with_carry(scanned: DataFrame, carry: DataFrame, carried: str, bucket: str, ranges: int | None) -> DataFrame:
+    """``scanned`` with what each key carries into a bucket; ``carried`` is NULL where nothing came before."""
+    if not ranges:
+        return scanned.join(carry, [KEY, bucket])
+    # Only the first key of a range can have begun in an earlier one, so there is
+    # at most one carry for each range and every task can take them all.
+    return scanned.join(F.broadcast(carry.where(F.col(carried).isNotNull())), [KEY, bucket], "left")
+
+
 # The key columns packed in one struct: never NULL itself, and equal when all
 # fields are equal, NULL fields included, so NULL keys group and join like
 # any other key while the join stays a plain equi-join.
@@ -40,13 +58,15 @@ def running_sums(
     bucket: Column,
     order: Sequence[str],
     values: Sequence[str],
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add, per row, the running sums of ``values`` per ``keys`` in ``order``.
 
     For each value column ``v`` the output has ``run_v`` (the sum over rows up
     to and including this one) and ``run_n``, the row's 1-based position in
     its key.  ``bucket`` must be non-decreasing in ``order`` within a key.
-    Sums are 64-bit.
+    Sums are 64-bit.  ``ranges`` is the :func:`range_count` if the buckets are
+    the ranges of :func:`in_ranges`.
     """
     keys = list(keys)
     b = "_bucket"
@@ -59,21 +79,24 @@ def running_sums(
     carry = per_bucket.select(
         KEY,
         b,
-        *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_base_{v}") for v in values],
-        F.coalesce(F.sum("_bt_n").over(before), F.lit(0)).alias("_base_n"),
+        *[F.sum(f"_bt_{v}").over(before).alias(f"_base_{v}") for v in values],
+        F.sum("_bt_n").over(before).alias("_base_n"),
     )
     inside = (
         Window.partitionBy(KEY, b)
         .orderBy(*_cols(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = rows.join(carry, [KEY, b])
-    out = joined.select(
-        *df.columns,
-        *[(F.col(f"_base_{v}") + F.sum(F.col(v).cast("long")).over(inside)).alias(f"run_{v}") for v in values],
-        (F.col("_base_n") + F.row_number().over(inside)).alias("run_n"),
+    scanned = _scan_places(rows, b, ranges).select(
+        "*",
+        *[F.sum(F.col(v).cast("long")).over(inside).alias(f"_in_{v}") for v in values],
+        F.row_number().over(inside).alias("_in_n"),
     )
-    return out
+
+    def total(v: str) -> Column:
+        return (F.coalesce(F.col(f"_base_{v}"), F.lit(0)) + F.col(f"_in_{v}")).alias(f"run_{v}")
+
+    return _with_carry(scanned, carry, "_base_n", b, ranges).select(*df.columns, *[total(v) for v in [*values, "n"]])
 
 
 def prior_value(
@@ -84,12 +107,14 @@ def prior_value(
     value: Column,
     candidate: Column | None = None,
     out: str = "prior",
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the latest strictly earlier row of the key.
 
     Only rows where ``candidate`` holds are considered (all rows when None).
     ``order`` must be a total order within a key for the result to be
-    deterministic; ``bucket`` must be non-decreasing in ``order``.
+    deterministic; ``bucket`` must be non-decreasing in ``order``.  ``ranges`` is
+    as in :func:`running_sums`.
     """
     keys = list(keys)
     b = "_bucket"
@@ -111,8 +136,8 @@ def prior_value(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     earlier = F.last(F.when(F.col("_cand"), F.col("_val")), ignorenulls=True).over(inside)
-    joined = rows.join(carry, [KEY, b])
-    return joined.select(*df.columns, F.coalesce(earlier, F.col("_carry")).alias(out))
+    scanned = _scan_places(rows, b, ranges).withColumn("_earlier", earlier)
+    return _with_carry(scanned, carry, "_carry", b, ranges).select(*df.columns, F.coalesce("_earlier", "_carry").alias(out))
 
 
 def time_bucket(ts: Column, width_seconds: int) -> Column:
@@ -148,7 +173,7 @@ def prior_max(
     return joined.select(*df.columns, F.greatest(earlier, F.col("_carry")).alias(out))
 
 
-# Rows of one key that may share a task in a scan over ranges.
+# Rows that may share a task in a scan over ranges.
 BUCKET_ROWS = 2_000_000
 
 
@@ -168,7 +193,12 @@ def in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_r
     cores = df.sparkSession.sparkContext.defaultParallelism
     ranges = max(cores, -(-rows_total // bucket_rows))
     ranged = with_id.repartitionByRange(ranges, *keys, *order, "_rid")
-    return materialize(ranged.withColumn("_range", F.spark_partition_id().cast("long")))
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
+def range_count(ranged: DataFrame) -> int:
+    """The number of ranges of a table that :func:`in_ranges` returned."""
+    return ranged.rdd.getNumPartitions()
 
 
 def ranged_running_sums(
@@ -180,5 +210,5 @@ def ranged_running_sums(
 ) -> DataFrame:
     """:func:`running_sums` with the ranges of :func:`in_ranges` as buckets."""
     bucketed = in_ranges(df, keys, order, bucket_rows)
-    out = running_sums(bucketed, keys, F.col("_range"), [*order, "_rid"], values)
+    out = running_sums(bucketed, keys, F.col("_range"), [*order, "_rid"], values, range_count(bucketed))
     return out.drop("_rid", "_range")

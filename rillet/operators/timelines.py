@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.scans import BUCKET_ROWS, KEY, in_ranges, prior_value, range_bucket
+from rillet.operators.scans import BUCKET_ROWS, KEY, in_ranges, prior_value, range_bucket, range_count
 
 
 def as_of_join(
@@ -42,7 +42,7 @@ def as_of_join(
     asked = left.select(F.struct(*on).alias("key"), F.col(left_time).alias("at"), F.lit(1).alias("side"), F.struct(*left.columns).alias("row"))
     line = in_ranges(asked.unionByName(found, allowMissingColumns=True), ["key"], ["at", "side", "tie"], range_rows)
     places = [F.col(c) for c in ("at", "side", "tie", "_rid")]
-    matched = prior_value(line, ["key"], F.col("_range"), places, F.col("found"), F.col("side") == 0, out="match")
+    matched = prior_value(line, ["key"], F.col("_range"), places, F.col("found"), F.col("side") == 0, out="match", ranges=range_count(line))
     return matched.where("side = 1").select("row.*", "match.*")
 
 

@@ -149,3 +149,31 @@ def test_ranged_running_sums_split_bursts_and_copies(spark):
         assert (g["run_point"].diff().fillna(g["run_point"].iloc[0]) == g["point"]).all()
         keys = list(zip(g["timestamp"], g["partition"], g["offset"]))
         assert keys == sorted(keys)
+
+
+def test_each_range_has_a_task_of_its_own(spark):
+    from rillet.operators.scans import in_ranges, prior_value, range_count, ranged_running_sums
+    from rillet.session import materialize
+
+    def largest_task(df):
+        # Stored first: a count alone would leave the scan out.
+        return materialize(df).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    # Far more ranges than shuffle partitions; one name holds half of the rows, one is NULL.
+    name = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 10 != 1, F.concat(F.lit("n"), F.col("id") % 7))
+    df = spark.range(8000).select(name.alias("name"), "id", (F.col("id") % 3).alias("point"))
+    sums = ranged_running_sums(df, ["name"], ["id"], ["point"], bucket_rows=200)
+    assert largest_task(sums) < 600
+    ranged = in_ranges(df, ["name"], ["id"], bucket_rows=200)
+    prior = prior_value(ranged, ["name"], F.col("_range"), [F.col("id")], F.col("id"), ranges=range_count(ranged))
+    assert largest_task(prior) < 600
+
+    total, last = {}, {}
+    want = []
+    for r in df.orderBy("id").collect():
+        n, before = total.get(r.name, (0, 0))
+        total[r.name] = (n + 1, before + r.point)
+        want.append((r.id, *total[r.name], last.get(r.name)))
+        last[r.name] = r.id
+    got = sums.select("id", "run_n", "run_point").join(prior.select("id", "prior"), "id")
+    assert sorted(map(tuple, got.collect())) == want
