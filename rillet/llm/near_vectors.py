op10_near_embeddings: tiles are compared by products that fit a core's cache

Symptom: Comparing near embeddings took most of the job's CPU: 1208 Python CPU seconds per input GB, 26 task seconds in the comparing stage.
Evidence: For every 256 rows, a tile built two 16 MB matrices and multiplied nearly all rows and columns a second time in double precision, since almost each had some candidate. Tiles of one side also compared each pair twice.
Fix: Products cover 256 x 2048 vectors, the distance bound is part of the product, only rows with a candidate are looked at again, and pairs of one side are met once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 253 s, shuffle 1.12 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 7919 -> 2421 s, shuffle 69.38 -> 37.24 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 206 -> 120 s, peak JVM execution memory of a task 705 -> 386 MB; with hot keys, at 0.6 GB of input CPU 275 -> 248 s, shuffle 0.66 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -25,8 +25,10 @@ from rillet.llm.common import stored
 from rillet.llm.components import components
 
 BLOCKS = 4
-# Vectors on either side of a tile, and of one matrix product within it.
-TILE, SLICE = 16384, 256
+# Vectors on either side of a tile.
+TILE = 16384
+# Rows and columns of one matrix product within it, which stays in a core's cache.
+SLICE, WIDTH = 256, 2048
 SLACK = 1e-5  # for single precision in the search; links are confirmed in double
 
 
@@ -156,35 +158,39 @@ def tile_links(left: pd.DataFrame, right: pd.DataFrame, block: int, blocks: list
     if left.empty or right.empty:
         return pd.DataFrame({"copy": [], "links": [], "root": []}).astype(np.int64)
     x, y = (np.frombuffer(b"".join(side["turned"]), np.float64).reshape(len(side), -1) for side in (left, right))
-    near = blocks[block]
-    a, b = x[:, near].astype(np.float32), y[:, near].astype(np.float32)
-    a_size, b_size = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    a, b = (side[:, blocks[block]].astype(np.float32) for side in (x, y))
+    # With the sizes as two more columns, the product is minus half the squared distance.
+    a = np.column_stack([a, (a * a).sum(axis=1) / -2, np.ones(len(a), np.float32)])
+    b = np.column_stack([b, np.ones(len(b), np.float32), (b * b).sum(axis=1) / -2])
+    least = np.float32((budgets[block] + SLACK) / -2)
     copies = np.concatenate([left["copy"], right["copy"]])
     ids, at = np.unique(copies, return_inverse=True)
     left_at, right_at = at[: len(left)], at[len(left) :]
     links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
     left_n, right_n = left["n"].to_numpy(), right["n"].to_numpy()
     ties = []
-    for start in range(0, len(x), SLICE):
-        rows = slice(start, start + SLICE)
-        reach = (a_size[rows, None] - budgets[block] - SLACK) / 2 + b_size / 2
-        close = a[rows] @ b.T >= reach
-        i, j = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    # Within one side, each pair is met once: columns before the row's slice are left out.
+    for start, other in ((r, c) for r in range(0, len(x), SLICE) for c in range(r if same else 0, len(y), WIDTH)):
+        nearness = a[start : start + SLICE] @ b[other : other + WIDTH].T
+        i = np.flatnonzero(nearness.max(axis=1) >= least)
         if not len(i):
             continue
-        u, v = x[rows][i], y[j]
-        good = close[np.ix_(i, j)] & (u @ v.T >= cosine)
+        close = nearness[i] >= least
+        j = np.flatnonzero(close.any(axis=0))
+        close, i, j = close[:, j], start + i, other + j
+        u, v = x[i], y[j]
+        good = close & (u @ v.T >= cosine)
         if same:
-            good &= (start + i)[:, None] < j
+            good &= i[:, None] < j
         for k in range(block + 1):
             p, q = u[:, blocks[k]], v[:, blocks[k]]
             kept = (p * p).sum(axis=1)[:, None] + (q * q).sum(axis=1) - 2 * p @ q.T <= budgets[k]
             good &= kept if k == block else ~kept
-        np.add.at(links, left_at[start + i], good @ right_n[j])
-        np.add.at(links, right_at[j], left_n[start + i] @ good)
+        np.add.at(links, left_at[i], good @ right_n[j])
+        np.add.at(links, right_at[j], left_n[i] @ good)
         # What connects the slice: each row's first partner, and each column's first row.
         has = good.any(axis=1)
-        ties.append(spanning(good[has], left_at[start + i[has]], right_at[j]))
+        ties.append(spanning(good[has], left_at[i[has]], right_at[j]))
     ties = np.concatenate(ties) if ties else np.zeros((0, 2), np.int64)
     while len(ties):
         low = np.minimum(label[ties[:, 0]], label[ties[:, 1]])

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,28 @@ def test_tiles_connect_what_is_similar(spark, monkeypatch):
     assert smallest(sets, got) == smallest(sets, alike)
 
 
+@pytest.mark.parametrize("same", [True, False])
+def test_products_of_a_tile_find_each_link_once(monkeypatch, same):
+    """Groups that cross the borders of rows and columns, copies that count as several, and a side that ends within a slice."""
+    monkeypatch.setattr(near_vectors, "SLICE", 8)
+    monkeypatch.setattr(near_vectors, "WIDTH", 20)
+    draw = np.random.default_rng(5)
+    unit = np.repeat(draw.normal(size=(30, 12)), 4, axis=0) + 0.15 * draw.normal(size=(120, 12))
+    unit = draw.permutation(unit / np.linalg.norm(unit, axis=1, keepdims=True))
+    side = pd.DataFrame({"copy": np.arange(120), "n": 1 + np.arange(120) % 3, "turned": [x.tobytes() for x in unit]})
+    left, right = (side, side) if same else (side[:70], side[70:])
+    blocks, budgets = [np.arange(b, 12, 2) for b in (0, 1)], np.array([0.1, 0.1]) + near_vectors.SLACK
+    found = pd.concat([near_vectors.tile_links(left, right, b, blocks, budgets, 0.9, same) for b in (0, 1)])
+    near = np.argwhere(np.triu(unit @ unit.T >= 0.9, 1))
+    near = near if same else near[(near[:, 0] < 70) & (near[:, 1] >= 70)]
+    want = np.zeros(120, int)
+    for i, j in near:
+        want[i] += side["n"][j]
+        want[j] += side["n"][i]
+    assert len(near) > 40 and found.groupby("copy")["links"].sum().to_dict() == {i: n for i, n in enumerate(want) if n}
+    assert smallest(range(120), found[["copy", "root"]].to_numpy().tolist()) == smallest(range(120), near.tolist())
+
+
 def test_near_vectors_link_within_every_length(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [0.0, 0.0, 1.0]), (7, [1.0]), (8, [1.0]), (9, [0.0, 0.0])]
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
