op10_near_embeddings: vectors are compared in two blocks of axes instead of four

Symptom: The search for near embeddings shuffled 558 MB for 51,282 vectors, and its tasks took 1120 seconds per input GB.
Evidence: Each vector was sent to every tile of its own and both next strips in each of four blocks: 1,003,985 rows. With a quarter of the allowed distance per block, strips were half as wide, but vectors spread over many axes still met nearly all others, four times.
Fix: Two blocks. The allowed distance is shared between fewer blocks, which still finds every link, and strips widen by less than the number of blocks shrinks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 253 s, shuffle 1.12 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 105 -> 69 MB; at 6 GB of input CPU 7919 -> 2421 s, shuffle 69.38 -> 37.24 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 206 -> 120 s, peak JVM execution memory of a task 705 -> 386 MB; with hot keys, at 0.6 GB of input CPU 275 -> 248 s, shuffle 0.66 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from rillet.llm.common import stored
 from rillet.llm.components import components
 
-BLOCKS = 4
+# Every vector is sent out, and compared, once for each block.  More blocks don't
+# narrow their strips enough to make up for that.
+BLOCKS = 2
 # Vectors on either side of a tile.
 TILE = 16384
 # Rows and columns of one matrix product within it, which stays in a core's cache.

@@ -134,6 +134,14 @@ def test_products_of_a_tile_find_each_link_once(monkeypatch, same):
     assert smallest(range(120), found[["copy", "root"]].to_numpy().tolist()) == smallest(range(120), near.tolist())
 
 
+def test_a_vector_meets_three_strips_in_each_of_two_blocks(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 24))
+    distinct = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "copy long, n long, vector array<double>")
+    comparing = near_vectors._links(distinct, 24, 0.9)._jdf.queryExecution().analyzed()
+    dealt = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, comparing.children().head())
+    assert 400 < dealt.count() <= 6 * 400
+
+
 def test_near_vectors_link_within_every_length(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [0.0, 0.0, 1.0]), (7, [1.0]), (8, [1.0]), (9, [0.0, 0.0])]
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
